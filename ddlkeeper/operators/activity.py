@@ -25,6 +25,7 @@ def _keyed(accepted: DataFrame) -> DataFrame:
 
 
 def _object_pair():
+    """The (name key, type) pair of an object; a pair with a NULL part still counts."""
     return F.struct("name_key", "object_type")
 
 
@@ -33,7 +34,7 @@ def changes_by_day(accepted: DataFrame) -> DataFrame:
     return (_keyed(accepted)
             .groupBy("source_name", F.to_date("change_time").alias("change_date"), "operation")
             .agg(F.count(F.lit(1)).alias("n_events"),
-                 F.count_distinct("name_key", "object_type").alias("n_objects")))
+                 F.count_distinct(_object_pair()).alias("n_objects")))
 
 
 def approx_changed_objects(accepted: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -50,7 +51,7 @@ def login_activity(accepted: DataFrame) -> DataFrame:
     return (_keyed(accepted)
             .groupBy("source_name", "login_name")
             .agg(F.count(F.lit(1)).alias("n_events"),
-                 F.count_distinct("name_key", "object_type").alias("n_objects"),
+                 F.count_distinct(_object_pair()).alias("n_objects"),
                  F.count(F.when(F.col("operation") == "DROP", F.lit(1))).alias("n_drops"),
                  F.min("change_time").alias("first_change"),
                  F.max("change_time").alias("last_change")))
@@ -103,9 +104,13 @@ def dropped_objects(summary: DataFrame, objects: DataFrame) -> DataFrame:
 
 
 def file_name_collisions(finalized: DataFrame) -> DataFrame:
-    """Script file names that several change rows of one source would share."""
+    """Script file names that several change rows of one source would share.
+
+    Rows without a name have no file name and never collide.
+    """
     return (finalized.withColumn("file_name", text.file_name(F.col("object_type"),
                                                              F.col("obj_name")))
+            .where(F.col("file_name").isNotNull())
             .groupBy("source_name", "file_name")
             .agg(F.count(F.lit(1)).alias("n_rows"),
                  F.array_sort(F.collect_set("name_key")).alias("name_keys"))

@@ -77,7 +77,10 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, catalog:
                  tag=tag)
     touched = (store.read_latest(spark, events_dir(root), "accepted", ACCEPTED, tag=tag)
                .select(*GROUP_KEY).distinct())
-    events = stored_events(spark, root).join(touched, GROUP_KEY, "left_semi")
+    stored = stored_events(spark, root)
+    # Null-safe: events without a name still form (and refresh) their own group.
+    events = stored.join(touched, [stored[c].eqNullSafe(touched[c]) for c in GROUP_KEY],
+                         "left_semi")
     rows = ev.change_summary(ev.change_groups(events.drop("name_key")))
     out = ch.finalize_change_set(scripts.with_source_code(rows, catalog, eol))
     store.commit(spark, changes_dir(root),
