@@ -69,8 +69,13 @@ def collect_changes(events: DataFrame, catalog: Catalog,
     Columns: ``source_name, db_name, name_key, obj_name, object_type,
     object_id, last_change_time, last_operation, operation_text,
     source_code``.  Rows of one source never depend on another source.
+
+    The grouped change rows (one per object, far fewer than the events) are
+    checkpointed to the session's reliable checkpoint folder: scripting uses
+    them several times (to pick the tables to script and to join the
+    scripts back), and the checkpoint also cuts the lineage back to the scan.
     """
-    rows = changed_rows(events, catalog, since, init, min_since)
+    rows = changed_rows(events, catalog, since, init, min_since).checkpoint(eager=True)
     return finalize_change_set(scripts.with_source_code(rows, catalog, eol)).select(
         *CHANGE_SET_COLUMNS)
 
