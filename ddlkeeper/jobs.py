@@ -38,13 +38,15 @@ def _events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "ddl_events", dedupe=False)
 
 
-def _accepted(spark, data_dir, prefilter=None):
+def _accepted(spark, data_dir, prefilter=None, keep=None):
     cat = read_catalog(spark, data_dir)
-    return ev.accepted_events(_events(spark, data_dir), cat.databases, cat.objects, prefilter)
+    return ev.accepted_events(_events(spark, data_dir), cat.databases, cat.objects, prefilter,
+                              keep)
 
 
 def _groups(spark, data_dir, since=REPORT_SINCE, init=False):
-    return ev.change_groups(ev.changes_since(_accepted(spark, data_dir), since, init))
+    accepted = _accepted(spark, data_dir, keep=ev.GROUP_INPUTS)
+    return ev.change_groups(ev.changes_since(accepted, since, init))
 
 
 # ---- decoding and change detection -------------------------------------------------------
@@ -77,7 +79,7 @@ def decoded_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def qualify_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ev.qualify_names(_accepted(spark, data_dir))
+    return ev.qualify_names(_accepted(spark, data_dir, keep=[]))
 
 
 def changes_since(spark: SparkSession, data_dir: str, since=REPORT_SINCE,
@@ -86,7 +88,7 @@ def changes_since(spark: SparkSession, data_dir: str, since=REPORT_SINCE,
 
 
 def format_audit_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ev.format_audit_lines(_accepted(spark, data_dir))
+    return ev.format_audit_lines(_accepted(spark, data_dir, keep=ev.GROUP_INPUTS))
 
 
 def summarize_changes(spark: SparkSession, data_dir: str, since=REPORT_SINCE,
@@ -214,15 +216,15 @@ def next_watermark(spark: SparkSession, data_dir: str, since=REPORT_SINCE, init:
 # ---- reports over events ---------------------------------------------------------------
 
 def changes_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    return activity.changes_by_day(_accepted(spark, data_dir))
+    return activity.changes_by_day(_accepted(spark, data_dir, keep=[]))
 
 
 def approx_changed_objects(spark: SparkSession, data_dir: str) -> DataFrame:
-    return activity.approx_changed_objects(_accepted(spark, data_dir))
+    return activity.approx_changed_objects(_accepted(spark, data_dir, keep=[]))
 
 
 def login_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return activity.login_activity(_accepted(spark, data_dir))
+    return activity.login_activity(_accepted(spark, data_dir, keep=["login_name"]))
 
 
 def top_changed_objects(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
@@ -230,11 +232,11 @@ def top_changed_objects(spark: SparkSession, data_dir: str, k: int = 10) -> Data
 
 
 def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    return activity.spelling_variants(_accepted(spark, data_dir))
+    return activity.spelling_variants(_accepted(spark, data_dir, keep=[]))
 
 
 def recreated_objects(spark: SparkSession, data_dir: str) -> DataFrame:
-    return activity.recreated_objects(_accepted(spark, data_dir),
+    return activity.recreated_objects(_accepted(spark, data_dir, keep=[]),
                                       read_table(spark, data_dir, "catalog_objects"))
 
 
@@ -248,7 +250,7 @@ def file_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def out_of_order_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return activity.out_of_order_events(_accepted(spark, data_dir))
+    return activity.out_of_order_events(_accepted(spark, data_dir, keep=[]))
 
 
 def untracked_sources(spark: SparkSession, data_dir: str) -> DataFrame:

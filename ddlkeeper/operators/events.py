@@ -34,17 +34,28 @@ def gate_capture(databases: DataFrame) -> DataFrame:
             .select("source_name", "database_id", "db_name"))
 
 
-def _tracked_records(events: DataFrame) -> DataFrame:
+# Pass-through columns that the per-object change groups read.
+GROUP_INPUTS = ["server_name", "login_name"]
+
+# Raw columns an accepted event is built from, and the pass-through ones a caller may drop.
+_CORE_COLUMNS = ["event_seq", "source_name", "database_id", "object_id", "object_name",
+                 "object_type_code", "event_class", "event_subclass", "start_time"]
+PASS_THROUGH = ["server_name", "login_name", "application_name"]
+
+
+def _tracked_records(events: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Begin records of CREATE / DROP / ALTER on the tracked kinds, each event once.
 
     The predicates are on raw columns, so they are pushed to the scan; the
     de-duplication runs on what survives them.  Copies are identical rows, so
     ``distinct`` is exact and plans as a map-side combined hash aggregate.
     """
+    keep = PASS_THROUGH if keep is None else keep
     return (events
             .where(F.col("event_class").isin(list(codes.EVENT_CLASSES))
                    & (F.col("event_subclass") == codes.BEGIN_SUBCLASS)
                    & F.col("object_type_code").isin(list(codes.OBJECT_TYPE_CODES)))
+            .select(*_CORE_COLUMNS, *keep)
             .distinct())
 
 
@@ -98,14 +109,18 @@ def decode_operation(events: DataFrame) -> DataFrame:
 
 
 def accepted_events(events: DataFrame, databases: DataFrame, objects: DataFrame,
-                    prefilter: Column | None = None) -> DataFrame:
+                    prefilter: Column | None = None, keep: list[str] | None = None) -> DataFrame:
     """Decodes the raw trace into accepted change events, one row per event.
 
     ``prefilter`` is an optional predicate on raw event columns (for example a
-    time bound) applied before anything else, so it reaches the scan.
+    time bound) applied before anything else, so it reaches the scan.  ``keep``
+    names the pass-through columns to carry (default: server, login and
+    application name); the de-duplication cannot prune columns by itself, so
+    callers that need fewer say so and the scan reads less.
     """
+    keep = PASS_THROUGH if keep is None else keep
     raw = events if prefilter is None else events.where(prefilter)
-    ev = _own_database(_tracked_records(raw), gate_capture(databases))
+    ev = _own_database(_tracked_records(raw, keep), gate_capture(databases))
     ev = _without_system_objects(ev, objects)
     return ev.select(
         "source_name", "event_seq", "db_name",
@@ -114,7 +129,7 @@ def accepted_events(events: DataFrame, databases: DataFrame, objects: DataFrame,
         "object_id",
         F.col("start_time").alias("change_time"),
         codes.decode_operation_expr(F.col("event_class")).alias("operation"),
-        "server_name", "login_name", "application_name",
+        *keep,
     )
 
 

@@ -103,27 +103,29 @@ def max_log_id(log: DataFrame) -> DataFrame:
     return log.agg(F.coalesce(F.max("id"), F.lit(0)).cast("long").alias("_base"))
 
 
-def assign_log_ids(rows: DataFrame, log: DataFrame) -> DataFrame:
+def assign_log_ids(rows: DataFrame, log: DataFrame | None = None,
+                   base_id: int | None = None) -> DataFrame:
     """Identity values for new log rows, continuing after the stored log.
 
     ``id = max(stored id) + n`` where ``n`` numbers the new rows 1, 2, … in
     ``run_seq`` (call) order across all sources, as an identity column would.
     The numbering is a segmented prefix count, not a global ``row_number``,
-    so no task holds all rows; the stored maximum is a scalar subquery.
-    Running twice on the same inputs gives the same ids.
+    so no task holds all rows.  The stored maximum is ``base_id`` when the
+    caller knows it (a store keeps it with each commit), else a scalar
+    subquery over ``log``.  Running twice on the same inputs gives the same ids.
     """
-    base = max_log_id(log).scalar()
+    base = F.lit(base_id).cast("long") if base_id is not None else max_log_id(log).scalar()
     numbered = dense_sequence(rows, F.col("run_seq"), RUN_SEQ_SEGMENT_BITS, [], "_n")
     return numbered.withColumn("id", base + F.col("_n")).drop("_n")
 
 
-def append_run_log(results: DataFrame, settings: DataFrame, log: DataFrame
-                   ) -> tuple[DataFrame, DataFrame]:
+def append_run_log(results: DataFrame, settings: DataFrame, log: DataFrame | None = None,
+                   base_id: int | None = None) -> tuple[DataFrame, DataFrame]:
     """New run-log rows (failed runs included) and the runs the log rejects, with a reason."""
     resolved = with_rejection_reason(resolve_source_ids(results, settings))
     accepted = resolved.where(F.col("reason").isNull())
     rejected = resolved.where(F.col("reason").isNotNull())
-    rows = assign_log_ids(accepted, log).select(
+    rows = assign_log_ids(accepted, log, base_id).select(
         "run_seq", "id", "source_id", "is_success", "time_use", "update_count", "error_count",
         "error_desc", "last_change_time", F.col("run_time").alias("update_time"))
     return rows, rejected

@@ -49,7 +49,8 @@ def changed_rows(events: DataFrame, catalog: Catalog,
     pre = _time_prefilter(since, init)
     if pre is None and min_since is not None:
         pre = F.col("start_time") > ts_lit(min_since)
-    accepted = ev.accepted_events(events, catalog.databases, catalog.objects, pre)
+    accepted = ev.accepted_events(events, catalog.databases, catalog.objects, pre,
+                                  keep=ev.GROUP_INPUTS)
     groups = ev.change_summary(ev.change_groups(ev.changes_since(accepted, since, init)))
     if isinstance(since, DataFrame):
         init_sources = since.where(F.coalesce(F.col("init"), F.lit(False))).select("source_name")

@@ -81,9 +81,9 @@ def round_results(work: DataFrame, databases: DataFrame, written: DataFrame,
 
 def number_runs(spark: SparkSession, root: str, results: DataFrame) -> DataFrame:
     """Gives a round's results ``run_seq`` values after every run the store has seen."""
-    seen = store.read_frame(spark, runs_dir(root), "seen", run_store.SEEN,
-                            store.list_commits(spark, runs_dir(root)))
-    base = seen.agg(F.coalesce(F.max("run_seq"), F.lit(0)).cast("long")).scalar()
+    commits = store.list_commits(spark, runs_dir(root))
+    last = store.latest_meta(commits, "max_run_seq") or 0
+    base = F.lit(int(last)).cast("long")
     numbered = dense_sequence(results, F.xxhash64("source_name"), ROUND_SEGMENT_BITS,
                               ["source_name"], "_n")
     return numbered.withColumn("run_seq", base + F.col("_n")).drop("_n")
@@ -105,7 +105,8 @@ def poll_cycle(spark: SparkSession, events: DataFrame, catalog: Catalog, root: s
     sinks.write_change_set(spark, changes, changes_dir(root), tag)
     written = sinks.read_change_set(spark, changes_dir(root), tag)
     results = number_runs(spark, root, round_results(work, catalog.databases, written, now))
-    run_store.record_runs(spark, runs_dir(root), results, tag=tag)
+    run_store.record_runs(spark, runs_dir(root), results, tag=tag,
+                          extra_meta={"max_run_seq": results.agg(F.max("run_seq")).first()[0]})
     return results.select(*RESULT_COLUMNS)
 
 

@@ -4,7 +4,8 @@ The store (see :mod:`ddlkeeper.sources.store`) holds, per commit:
 
 * ``log``: the run-log rows appended by that commit (all parts together are the log);
 * ``seen``: the ``run_seq`` of every run the commit processed, so a batch
-  that is recorded again logs nothing twice;
+  that is recorded again logs nothing twice (partitioned by ``run_seq``
+  range, so a batch reads only the ranges it touches);
 * ``rejected``: runs the log cannot hold, with a reason (quarantine);
 * ``state``: per source, the last run and the last success so far, merged
   across commits by ``run_seq`` so runs that arrive late still apply in call
@@ -17,6 +18,7 @@ current settings are always ``base`` with the merged state applied.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,7 +36,12 @@ RUN_STATE = T.StructType([
         T.StructField("run_seq", T.LongType()), T.StructField("run_time", T.TimestampNTZType()),
         T.StructField("last_change_time", T.TimestampNTZType())])),
 ])
-SEEN = T.StructType([T.StructField("run_seq", T.LongType())])
+SEEN = T.StructType([T.StructField("run_seq", T.LongType()),
+                     T.StructField("seq_bucket", T.LongType())])
+
+# ``seen`` is partitioned by run_seq >> SEEN_BUCKET_BITS, so a batch reads only
+# the buckets its own run_seq values fall in, not every run ever recorded.
+SEEN_BUCKET_BITS = 20
 REJECTED = T.StructType(list(schemas.RUN_RESULTS.fields) + [
     T.StructField("reason", T.StringType())])
 OUTCOME = T.StructType([
@@ -44,15 +51,45 @@ OUTCOME = T.StructType([
 ])
 
 
+def _max_id_of(spark: SparkSession, root: str):
+    def meta(attempt: str) -> dict:
+        part = spark.read.schema(schemas.RUN_LOG).parquet(store.frame_path(root, "log", attempt))
+        return {"max_log_id": part.agg(F.max("id")).first()[0]}
+    return meta
+
+
+def _seq_bucket(col):
+    return F.shiftright(col, SEEN_BUCKET_BITS)
+
+
 def init_store(spark: SparkSession, root: str, settings: DataFrame, log: DataFrame) -> None:
-    """Loads the settings and the existing run log as the store's first version."""
+    """Loads the settings and the existing run log as the store's first version.
+
+    The greatest log id is kept in the commit marker, so later batches number
+    their rows without scanning the log.
+    """
     if store.latest_commit(spark, root) is not None:
         return
     store.commit(spark, root, {
         "base": settings.select(*runs.SETTINGS_COLUMNS),
         "settings": settings.select(*runs.SETTINGS_COLUMNS),
         "log": log.select(*runs.LOG_COLUMNS),
-    }, tag="init")
+    }, tag="init", meta_from_written=_max_id_of(spark, root))
+
+
+def base_log_id(commits: list[store.Commit]) -> int:
+    """The greatest log id recorded so far (0 for an empty log)."""
+    ids = [c.meta.get("max_log_id") for c in commits if c.meta.get("max_log_id") is not None]
+    return max(ids, default=0)
+
+
+def seen_runs(spark: SparkSession, root: str, commits: list[store.Commit],
+              buckets: list[int] | None = None) -> DataFrame:
+    """``run_seq`` values already recorded, read only from the given buckets when known."""
+    seen = store.read_frame(spark, root, "seen", SEEN, commits)
+    if buckets is not None:
+        seen = seen.where(F.col("seq_bucket").isin(buckets))
+    return seen
 
 
 def current_settings(spark: SparkSession, root: str) -> DataFrame:
@@ -69,7 +106,7 @@ def current_state(spark: SparkSession, root: str) -> DataFrame:
 
 
 def record_runs(spark: SparkSession, root: str, results: DataFrame,
-                tag: str | None = None) -> DataFrame:
+                tag: str | None = None, extra_meta: dict | None = None) -> DataFrame:
     """Logs a batch of runs, updates source state, and commits both as one version.
 
     Runs already processed by an earlier commit are skipped.  Returns, per
@@ -80,14 +117,19 @@ def record_runs(spark: SparkSession, root: str, results: DataFrame,
     base = store.read_latest(spark, root, "base", schemas.SOURCE_SETTINGS)
     settings = store.read_frame(spark, root, "settings", schemas.SOURCE_SETTINGS,
                                 [c for c in commits if "settings" in c.frames][-1:])
-    log = store.read_frame(spark, root, "log", schemas.RUN_LOG, commits)
-    seen = store.read_frame(spark, root, "seen", SEEN, commits)
     state = store.read_frame(spark, root, "state", RUN_STATE,
                              [c for c in commits if "state" in c.frames][-1:])
 
-    batch = results.select(*schemas.RUN_RESULTS.fieldNames()).distinct()
-    fresh = batch.join(seen, "run_seq", "left_anti")
-    rows, rejected = runs.append_run_log(fresh, settings, log)
+    batch = (results.select(*schemas.RUN_RESULTS.fieldNames()).distinct()
+             .withColumn("seq_bucket", _seq_bucket(F.col("run_seq"))))
+    # The batch's run_seq ranges: a handful of values, used as a partition filter.
+    buckets = [r.seq_bucket for r in batch.select("seq_bucket").distinct().collect()]
+    seen = seen_runs(spark, root, commits, buckets)
+    # Every committed frame derives from the fresh runs; keep them for the
+    # duration of the commit (a lost block is recomputed from its lineage).
+    fresh = (batch.join(seen, ["seq_bucket", "run_seq"], "left_anti").drop("seq_bucket")
+             .persist(StorageLevel.MEMORY_AND_DISK))
+    rows, rejected = runs.append_run_log(fresh, settings, base_id=base_log_id(commits))
     new_state = runs.merge_run_state(state, runs.run_state(fresh))
     new_settings = runs.apply_run_state(base, new_state)
     known = settings.select("source_name", F.lit(True).alias("_known"))
@@ -98,10 +140,12 @@ def record_runs(spark: SparkSession, root: str, results: DataFrame,
                        .alias("state_updated")))
     c = store.commit(spark, root, {
         "log": rows.select(*runs.LOG_COLUMNS),
-        "seen": fresh.select("run_seq"),
+        "seen": fresh.select("run_seq", _seq_bucket(F.col("run_seq")).alias("seq_bucket")),
         "rejected": rejected.select(*REJECTED.fieldNames()),
         "state": new_state,
         "settings": new_settings,
         "outcome": outcome,
-    }, tag=tag)
+    }, tag=tag, meta=extra_meta, partition_by={"seen": ["seq_bucket"]},
+        meta_from_written=_max_id_of(spark, root))
+    fresh.unpersist()
     return store.read_frame(spark, root, "outcome", OUTCOME, [c])

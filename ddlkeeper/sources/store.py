@@ -21,6 +21,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -73,8 +74,13 @@ def latest_commit(spark: SparkSession, root: str, tag: str | None = None) -> Com
 
 def commit(spark: SparkSession, root: str, frames: dict[str, DataFrame],
            tag: str | None = None, meta: dict | None = None,
-           partition_by: dict[str, list[str]] | None = None) -> Commit:
-    """Writes every frame to a fresh attempt folder, then publishes them as one version."""
+           partition_by: dict[str, list[str]] | None = None,
+           meta_from_written: Callable[[str], dict] | None = None) -> Commit:
+    """Writes every frame to a fresh attempt folder, then publishes them as one version.
+
+    ``meta_from_written`` may derive more metadata from the written frames
+    (it gets the attempt id) before the marker is written.
+    """
     attempt = uuid.uuid4().hex
     partition_by = partition_by or {}
     for name, df in frames.items():
@@ -82,23 +88,41 @@ def commit(spark: SparkSession, root: str, frames: dict[str, DataFrame],
         if partition_by.get(name):
             w = w.partitionBy(*partition_by[name])
         w.parquet(frame_path(root, name, attempt))
+    meta = dict(meta or {})
+    if meta_from_written is not None:
+        meta.update(meta_from_written(attempt))
     previous = latest_commit(spark, root)
     version = 0 if previous is None else previous.version + 1
     marker = spark.createDataFrame(
-        [(version, attempt, tag, sorted(frames), json.dumps(meta or {}, default=str),
+        [(version, attempt, tag, sorted(frames), json.dumps(meta, default=str),
           dt.datetime.now(dt.timezone.utc).isoformat())], COMMIT_SCHEMA)
     marker.coalesce(1).write.mode("errorifexists").json(
         f"{_commits_dir(root)}/version={version}")
-    return Commit(version, attempt, tag, sorted(frames), meta or {})
+    return Commit(version, attempt, tag, sorted(frames), meta)
 
 
 def read_frame(spark: SparkSession, root: str, name: str, schema: T.StructType,
                commits: list[Commit]) -> DataFrame:
-    """The union of frame ``name`` over the given commits (typed and empty when none)."""
+    """The union of frame ``name`` over the given commits (typed and empty when none).
+
+    Partition columns of a frame written with ``partition_by`` are part of
+    ``schema``; filters on them prune folders.
+    """
     paths = [frame_path(root, name, c.attempt) for c in commits if name in c.frames]
     if not paths:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths).select(*schema.fieldNames())
+    # All attempts share one base folder, so ``attempt`` is one more partition
+    # level and any number of attempts reads as a single scan.
+    return (spark.read.schema(schema).option("basePath", f"{root.rstrip('/')}/{name}")
+            .parquet(*paths).select(*schema.fieldNames()))
+
+
+def latest_meta(commits: list[Commit], key: str):
+    """The value of ``key`` in the newest commit whose metadata has it, or None."""
+    for c in reversed(commits):
+        if key in c.meta:
+            return c.meta[key]
+    return None
 
 
 def read_latest(spark: SparkSession, root: str, name: str, schema: T.StructType,

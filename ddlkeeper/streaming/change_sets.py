@@ -43,8 +43,13 @@ ACCEPTED = T.StructType([
     T.StructField("login_name", T.StringType()),
     T.StructField("application_name", T.StringType()),
     T.StructField("name_key", T.StringType()),
+    T.StructField("key_bucket", T.IntegerType()),
 ])
 
+# The event store is partitioned by a hash of the group key, so a batch
+# re-reads only the buckets of the keys it touched.
+KEY_BUCKETS = 256
+
 
 def events_dir(root: str) -> str:
     return f"{root.rstrip('/')}/events"
@@ -61,10 +66,17 @@ def _latest_per_tag(commits: list[store.Commit]) -> list[store.Commit]:
     return sorted(last.values(), key=lambda c: c.version)
 
 
-def stored_events(spark: SparkSession, root: str) -> DataFrame:
-    """All accepted events stored so far, each event once."""
+def key_bucket(source_name, name_key, object_type):
+    return F.pmod(F.xxhash64(source_name, name_key, object_type), F.lit(KEY_BUCKETS)).cast("int")
+
+
+def stored_events(spark: SparkSession, root: str, buckets: list[int] | None = None) -> DataFrame:
+    """Accepted events stored so far (only those buckets when given), each event once."""
     commits = _latest_per_tag(store.list_commits(spark, events_dir(root)))
-    return store.read_frame(spark, events_dir(root), "accepted", ACCEPTED, commits).distinct()
+    df = store.read_frame(spark, events_dir(root), "accepted", ACCEPTED, commits)
+    if buckets is not None:
+        df = df.where(F.col("key_bucket").isin(buckets))
+    return df.distinct()
 
 
 def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, catalog: Catalog,
@@ -72,16 +84,20 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, catalog:
     """Stores one micro-batch of raw events and commits the change rows it affects."""
     tag = f"batch-{batch_id}"
     accepted = (ev.accepted_events(batch, catalog.databases, catalog.objects)
-                .withColumn("name_key", text.name_key(F.col("obj_name"))))
+                .withColumn("name_key", text.name_key(F.col("obj_name")))
+                .withColumn("key_bucket", key_bucket(F.col("source_name"), F.col("name_key"),
+                                                     F.col("object_type"))))
     store.commit(spark, events_dir(root), {"accepted": accepted.select(*ACCEPTED.fieldNames())},
-                 tag=tag)
+                 tag=tag, partition_by={"accepted": ["key_bucket"]})
     touched = (store.read_latest(spark, events_dir(root), "accepted", ACCEPTED, tag=tag)
-               .select(*GROUP_KEY).distinct())
-    stored = stored_events(spark, root)
+               .select(*GROUP_KEY, "key_bucket").distinct())
+    # At most KEY_BUCKETS values: the partition filter of the re-read.
+    buckets = [r.key_bucket for r in touched.select("key_bucket").distinct().collect()]
+    stored = stored_events(spark, root, buckets)
     # Null-safe: events without a name still form (and refresh) their own group.
     events = stored.join(touched, [stored[c].eqNullSafe(touched[c]) for c in GROUP_KEY],
                          "left_semi")
-    rows = ev.change_summary(ev.change_groups(events.drop("name_key")))
+    rows = ev.change_summary(ev.change_groups(events.drop("name_key", "key_bucket")))
     out = ch.finalize_change_set(scripts.with_source_code(rows, catalog, eol))
     store.commit(spark, changes_dir(root),
                  {"changes": out.select(*ch.CHANGE_SET_COLUMNS).hint("rebalance", "source_name")},
