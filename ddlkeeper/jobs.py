@@ -428,3 +428,7 @@ def record_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_run_dir(spark, "record_runs")
     run_store.init_store(spark, root, _settings(spark, data_dir), _log(spark, data_dir))
     return run_store.record_runs(spark, root, _results(spark, data_dir), tag="batch")
+
+
+def pending_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.pending_changes(_accepted(spark, data_dir, keep=[]), _settings(spark, data_dir))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ddlkeeper.functions import text
+from ddlkeeper.functions import codes, text
 from ddlkeeper.operators.events import GROUP_KEY
 from ddlkeeper.operators.scripts import name_index
 
@@ -253,3 +253,26 @@ def run_results_daily(results: DataFrame, settings: DataFrame) -> DataFrame:
                  F.count(F.when(F.col("_known").isNull(), F.lit(1))).alias("n_unknown"),
                  F.coalesce(F.sum(F.col("update_count").cast("long")), F.lit(0))
                  .alias("total_updates")))
+
+
+def pending_changes(accepted: DataFrame, settings: DataFrame) -> DataFrame:
+    """Per enabled source: the accepted events after its stored watermark.
+
+    Shows how far collection lags: events, distinct objects, and the oldest
+    and newest pending change.  A never-run source counts from 1900-01-01;
+    sources with nothing pending report 0 and NULL times.
+    """
+    marks = settings.where(F.col("is_enabled")).select(
+        "source_name", F.coalesce("last_change_time", codes.baseline_time()).alias("watermark"))
+    pending = (_keyed(accepted).join(marks, "source_name", "inner")
+               .where(F.col("change_time") > F.col("watermark"))
+               .groupBy("source_name")
+               .agg(F.count(F.lit(1)).alias("n_events"),
+                    F.count_distinct(_object_pair()).alias("n_objects"),
+                    F.min("change_time").alias("oldest_pending"),
+                    F.max("change_time").alias("newest_pending")))
+    return (marks.join(pending, "source_name", "left")
+            .select("source_name", "watermark",
+                    F.coalesce("n_events", F.lit(0)).cast("long").alias("n_events"),
+                    F.coalesce("n_objects", F.lit(0)).cast("long").alias("n_objects"),
+                    "oldest_pending", "newest_pending"))
