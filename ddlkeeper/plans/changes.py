@@ -12,6 +12,7 @@ from ddlkeeper.functions.times import minus_minutes, ts_lit
 from ddlkeeper.operators import events as ev
 from ddlkeeper.operators import inventory as inv
 from ddlkeeper.operators import scripts
+from ddlkeeper.session import materialize
 from ddlkeeper.sources.tables import Catalog
 
 CHANGE_SET_COLUMNS = [
@@ -72,11 +73,11 @@ def collect_changes(events: DataFrame, catalog: Catalog,
     source_code``.  Rows of one source never depend on another source.
 
     The grouped change rows (one per object, far fewer than the events) are
-    checkpointed to the session's reliable checkpoint folder: scripting uses
+    written once to the shared work folder and read back: scripting uses
     them several times (to pick the tables to script and to join the
-    scripts back), and the checkpoint also cuts the lineage back to the scan.
+    scripts back), and the written table also cuts the lineage to the scan.
     """
-    rows = changed_rows(events, catalog, since, init, min_since).checkpoint(eager=True)
+    rows = materialize(changed_rows(events, catalog, since, init, min_since), "change_rows")
     return finalize_change_set(scripts.with_source_code(rows, catalog, eol)).select(
         *CHANGE_SET_COLUMNS)
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job expects: zone-less times stay in UTC, AQE re-plans joins
 # and shuffle sizes from runtime statistics and splits skewed partitions.
@@ -43,3 +43,15 @@ def work_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder under the work root for one run of ``job``."""
     return f"{work_root(spark)}/ddlkeeper/{job}/{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Writes ``df`` once to a fresh Parquet folder under the work root and reads it back.
+
+    Cuts the lineage (a lost executor no longer recomputes the plan above)
+    and computes the input exactly once, which a reliable RDD checkpoint
+    does not guarantee.
+    """
+    path = new_run_dir(df.sparkSession, name)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -18,7 +18,7 @@ def frame(spark: SparkSession, schema, rows) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
-def catalog(spark: SparkSession, source="s1", db_name="SourceSafe", database_id=5, capture=1,
+def catalog(spark: SparkSession, source="s1", db_name="Inventory", database_id=5, capture=1,
             objects=(), table_types=(), texts=(), columns=(), indexes=(), index_keys=(),
             types=None) -> Catalog:
     """A one-source catalog; rows are given without the ``source_name`` column."""

@@ -85,7 +85,7 @@ def test_recreated_module_reports_highest_id_and_may_lose_its_body(spark):
            event(2, 4, "p", P, CREATE, "2026-05-02 00:00:01")]
     row = changes(spark, evs, cat)[("p", "P")]
     assert row.object_id == 9 and row.last_operation == "CREATE"
-    assert row.source_code == "USE SourceSafe\nGO\n"
+    assert row.source_code == "USE Inventory\nGO\n"
 
 
 def test_ties_at_the_latest_instant_go_to_the_later_logged_event(spark):
@@ -101,8 +101,8 @@ def test_table_types_and_null_definitions_get_the_header_alone(spark):
     evs = [event(1, 1, "t", TT, CREATE, "2026-05-02 00:00:00"),
            event(2, 2, "v", V, ALTER, "2026-05-02 00:00:00")]
     got = changes(spark, evs, cat)
-    assert got[("t", "TT")].source_code == "USE SourceSafe\nGO\n"
-    assert got[("v", "V")].source_code == "USE SourceSafe\nGO\n"
+    assert got[("t", "TT")].source_code == "USE Inventory\nGO\n"
+    assert got[("v", "V")].source_code == "USE Inventory\nGO\n"
 
 
 def test_tables_resolve_by_name_or_are_marked_dropped(spark):
@@ -160,7 +160,7 @@ def test_long_quoted_table_names_are_scripted(spark):
     cat = catalog(spark, objects=[(1, "dbo", name, "U ", None)], columns=[column(1, 1, "a", 56)])
     evs = [event(1, 1, name, U, CREATE, "2026-05-02 00:00:00")]
     code = changes(spark, evs, cat)[(name, "U")].source_code
-    assert code.startswith(f"USE SourceSafe\nGO\n\nCREATE TABLE {name}\n(\n       [a] [int]")
+    assert code.startswith(f"USE Inventory\nGO\n\nCREATE TABLE {name}\n(\n       [a] [int]")
 
 
 def test_watermark_of_an_empty_poll_and_of_a_baseline_only_run(spark):

@@ -44,7 +44,9 @@ def _golden_catalog(spark):
         cols.append(column(3, i, n, t, p, nul))
     indexes = [(1, 0, None), (2, 1, "PK_SourceSafeLog"), (3, 1, "PK_SourceSafeSetting")]
     keys = [(2, 1, 1, 1), (3, 1, 2, 1)]
-    return catalog(spark, objects=objects, columns=cols, indexes=indexes, index_keys=keys)
+    # The database the three expected scripts were generated in.
+    return catalog(spark, db_name="SourceSafe", objects=objects, columns=cols, indexes=indexes,
+                   index_keys=keys)
 
 
 def test_table_scripts_match_golden_digests(spark):
