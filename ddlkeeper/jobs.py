@@ -190,20 +190,35 @@ def mark_dropped_tables(spark: SparkSession, data_dir: str, since=REPORT_SINCE,
 
 
 def script_all_objects(spark: SparkSession, data_dir: str, eol: str = text.LF) -> DataFrame:
-    return ch.script_all_objects(read_catalog(spark, data_dir), eol)
+    """Exports one script per tracked object, partitioned by source, and reads it back."""
+    scripts_df = ch.script_all_objects(read_catalog(spark, data_dir), eol)
+    out = sinks.write_script_export(spark, scripts_df, new_run_dir(spark, "script_all_objects"))
+    return out.select(*scripts_df.columns)
 
 
 # ---- the change set --------------------------------------------------------------------
 
+def _published(spark, data_dir, since, init, eol, now, job):
+    """Collects, commits the change set per source with its watermarks, and reads it back."""
+    cat = read_catalog(spark, data_dir)
+    changes = ch.collect_changes(_events(spark, data_dir), cat, since, init, eol)
+    root = new_run_dir(spark, job)
+    poll_id = f"{job}@{since}"
+    sinks.publish_change_set(spark, changes, ch.next_watermark(changes, cat.databases, now),
+                             root, poll_id)
+    return sinks.read_change_set(spark, root, poll_id).select(*ch.CHANGE_SET_COLUMNS)
+
+
 def collect_changes(spark: SparkSession, data_dir: str, since=REPORT_SINCE,
-                    eol: str = text.LF) -> DataFrame:
-    return ch.collect_changes(_events(spark, data_dir), read_catalog(spark, data_dir),
-                              since, False, eol)
+                    eol: str = text.LF, now=REPORT_NOW) -> DataFrame:
+    """The incremental change set, committed per source with the next watermarks."""
+    return _published(spark, data_dir, since, False, eol, now, "collect_changes")
 
 
-def collect_changes_init(spark: SparkSession, data_dir: str, eol: str = text.LF) -> DataFrame:
-    return ch.collect_changes(_events(spark, data_dir), read_catalog(spark, data_dir),
-                              None, True, eol)
+def collect_changes_init(spark: SparkSession, data_dir: str, eol: str = text.LF,
+                         now=REPORT_NOW) -> DataFrame:
+    """The first-run change set (every event plus the baseline), committed the same way."""
+    return _published(spark, data_dir, None, True, eol, now, "collect_changes_init")
 
 
 def next_watermark(spark: SparkSession, data_dir: str, since=REPORT_SINCE, init: bool = False,
@@ -297,9 +312,11 @@ def resolve_source_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def append_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows, _ = runs.append_run_log(_results(spark, data_dir), _settings(spark, data_dir),
-                                  _log(spark, data_dir))
-    return rows
+    """Appends the reported runs to a stored copy of the log; rejects go to quarantine."""
+    root = new_run_dir(spark, "append_run_log")
+    run_store.init_store(spark, root, _settings(spark, data_dir), _log(spark, data_dir))
+    out = run_store.append_runs(spark, root, _results(spark, data_dir), tag="batch")
+    return out.select("run_seq", *runs.LOG_COLUMNS)
 
 
 def assign_log_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -344,7 +361,8 @@ def check_settings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_change_set(spark: SparkSession, data_dir: str, since=REPORT_SINCE) -> DataFrame:
     """Rejections of the change set; valid rows and rejections go to a committed table."""
-    valid, rejected = checks.check_change_set(collect_changes(spark, data_dir, since))
+    changes = ch.collect_changes(_events(spark, data_dir), read_catalog(spark, data_dir), since)
+    valid, rejected = checks.check_change_set(changes)
     root = new_run_dir(spark, "check_change_set")
     store.commit(spark, root, {"valid": valid, "rejected": rejected})
     return store.read_latest(spark, root, "rejected", checks.REJECTION_SCHEMAS["change_set"])
@@ -369,7 +387,9 @@ def write_change_set(spark: SparkSession, data_dir: str, since=REPORT_SINCE,
                      eol: str = text.LF) -> DataFrame:
     root = new_run_dir(spark, "write_change_set")
     poll_id = f"since@{since}"
-    sinks.write_change_set(spark, collect_changes(spark, data_dir, since, eol), root, poll_id)
+    changes = ch.collect_changes(_events(spark, data_dir), read_catalog(spark, data_dir), since,
+                                 False, eol)
+    sinks.write_change_set(spark, changes, root, poll_id)
     return sinks.read_change_set(spark, root, poll_id)
 
 

@@ -105,6 +105,36 @@ def current_state(spark: SparkSession, root: str) -> DataFrame:
     return store.read_latest(spark, root, "state", RUN_STATE)
 
 
+APPENDED = T.StructType([T.StructField("run_seq", T.LongType())] + list(schemas.RUN_LOG.fields))
+
+
+def append_runs(spark: SparkSession, root: str, results: DataFrame,
+                tag: str | None = None) -> DataFrame:
+    """Appends a batch of runs to the stored log (no state update); rejects are quarantined.
+
+    Runs already processed are skipped.  Returns the appended rows with their
+    ``run_seq``, as stored.
+    """
+    commits = store.list_commits(spark, root)
+    settings = store.read_frame(spark, root, "settings", schemas.SOURCE_SETTINGS,
+                                [c for c in commits if "settings" in c.frames][-1:])
+    batch = (results.select(*schemas.RUN_RESULTS.fieldNames()).distinct()
+             .withColumn("seq_bucket", _seq_bucket(F.col("run_seq"))))
+    buckets = [r.seq_bucket for r in batch.select("seq_bucket").distinct().collect()]
+    fresh = (batch.join(seen_runs(spark, root, commits, buckets), ["seq_bucket", "run_seq"],
+                        "left_anti").drop("seq_bucket")
+             .persist(StorageLevel.MEMORY_AND_DISK))
+    rows, rejected = runs.append_run_log(fresh, settings, base_id=base_log_id(commits))
+    c = store.commit(spark, root, {
+        "log": rows.select(*runs.LOG_COLUMNS),
+        "appended": rows.select(*APPENDED.fieldNames()),
+        "seen": fresh.select("run_seq", _seq_bucket(F.col("run_seq")).alias("seq_bucket")),
+        "rejected": rejected.select(*REJECTED.fieldNames()),
+    }, tag=tag, partition_by={"seen": ["seq_bucket"]}, meta_from_written=_max_id_of(spark, root))
+    fresh.unpersist()
+    return store.read_frame(spark, root, "appended", APPENDED, [c])
+
+
 def record_runs(spark: SparkSession, root: str, results: DataFrame,
                 tag: str | None = None, extra_meta: dict | None = None) -> DataFrame:
     """Logs a batch of runs, updates source state, and commits both as one version.

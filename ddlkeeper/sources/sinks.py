@@ -41,6 +41,41 @@ def write_change_set(spark: SparkSession, changes: DataFrame, root: str,
                         partition_by={"change_set": ["source_name"]})
 
 
+WATERMARKS = T.StructType([
+    T.StructField("source_name", T.StringType()),
+    T.StructField("capture_enabled", T.IntegerType()),
+    T.StructField("next_watermark", T.TimestampNTZType()),
+])
+
+
+def publish_change_set(spark: SparkSession, changes: DataFrame, watermarks: DataFrame,
+                       root: str, poll_id: str) -> store.Commit:
+    """Commits a poll's change set (partitioned by source) and its watermarks together."""
+    out = balanced_by_source(with_file_name(changes).select(*CHANGE_SET_FILES.fieldNames()))
+    return store.commit(spark, root, {"change_set": out,
+                                      "watermarks": watermarks.select(*WATERMARKS.fieldNames())},
+                        tag=poll_id, partition_by={"change_set": ["source_name"]})
+
+
+def read_watermarks(spark: SparkSession, root: str, poll_id: str | None = None) -> DataFrame:
+    return store.read_latest(spark, root, "watermarks", WATERMARKS, tag=poll_id)
+
+
+SCRIPT_EXPORT = T.StructType([
+    T.StructField("source_name", T.StringType()), T.StructField("object_id", T.IntegerType()),
+    T.StructField("db_name", T.StringType()), T.StructField("name_key", T.StringType()),
+    T.StructField("obj_name", T.StringType()), T.StructField("object_type", T.StringType()),
+    T.StructField("source_code", T.StringType()), T.StructField("file_name", T.StringType()),
+])
+
+
+def write_script_export(spark: SparkSession, scripts: DataFrame, root: str) -> DataFrame:
+    """Commits one script per object, partitioned by source, and returns what was stored."""
+    out = balanced_by_source(with_file_name(scripts).select(*SCRIPT_EXPORT.fieldNames()))
+    c = store.commit(spark, root, {"scripts": out}, partition_by={"scripts": ["source_name"]})
+    return store.read_frame(spark, root, "scripts", SCRIPT_EXPORT, [c])
+
+
 def read_change_set(spark: SparkSession, root: str, poll_id: str | None = None) -> DataFrame:
     """The committed change set of a poll (the newest poll when ``poll_id`` is None)."""
     return store.read_latest(spark, root, "change_set", CHANGE_SET_FILES, tag=poll_id)
