@@ -80,8 +80,10 @@ def index_key_columns(catalog: Catalog, wanted: DataFrame | None = None) -> Data
     keys = _restrict(catalog.index_keys.where(F.col("index_id") != 0), wanted, TABLE_KEY)
     idx = catalog.indexes.where(F.col("index_id") != 0).select(
         "source_name", "object_id", "index_id", F.col("name").alias("index_name"))
-    tables = catalog.objects.select(*TABLE_KEY, F.col("name").alias("table_name"))
-    cols = catalog.columns.select(*TABLE_KEY, "column_id", F.col("name").alias("column_name"))
+    tables = _restrict(catalog.objects, wanted, TABLE_KEY).select(
+        *TABLE_KEY, F.col("name").alias("table_name"))
+    cols = _restrict(catalog.columns, wanted, TABLE_KEY).select(
+        *TABLE_KEY, "column_id", F.col("name").alias("column_name"))
     return (keys.join(idx, ["source_name", "object_id", "index_id"], "inner")
             .join(tables, TABLE_KEY, "left")
             .join(cols, ["source_name", "object_id", "column_id"], "left")
@@ -152,16 +154,19 @@ def default_constraints(catalog: Catalog, wanted: DataFrame | None = None) -> Da
     d = catalog.objects.where(F.rtrim("type") == "D").select(
         "source_name", F.col("object_id").alias("constraint_id"),
         F.col("name").alias("constraint_name"), F.col("parent_object_id").alias("table_id"))
+    t = catalog.texts.select("source_name", F.col("object_id").alias("constraint_id"),
+                             F.col("definition").alias("default_text"))
+    c = _restrict(catalog.columns, wanted, TABLE_KEY).select(
+        "source_name", F.col("object_id").alias("table_id"),
+        F.col("default_object_id").alias("constraint_id"), "column_id",
+        F.col("name").alias("column_name"))
+    tn = _restrict(catalog.objects, wanted, TABLE_KEY).select(
+        "source_name", F.col("object_id").alias("table_id"), F.col("name").alias("table_name"))
     if wanted is not None:
         d = d.join(wanted.select("source_name", F.col("object_id").alias("table_id")),
                    ["source_name", "table_id"], "left_semi")
-    t = catalog.texts.select("source_name", F.col("object_id").alias("constraint_id"),
-                             F.col("definition").alias("default_text"))
-    c = catalog.columns.select("source_name", F.col("object_id").alias("table_id"),
-                               F.col("default_object_id").alias("constraint_id"), "column_id",
-                               F.col("name").alias("column_name"))
-    tn = catalog.objects.select("source_name", F.col("object_id").alias("table_id"),
-                                F.col("name").alias("table_name"))
+        t = t.join(d.select("source_name", "constraint_id"), ["source_name", "constraint_id"],
+                   "left_semi")
     return (d.join(t, ["source_name", "constraint_id"], "inner")
             .join(c, ["source_name", "table_id", "constraint_id"], "inner")
             .join(tn, ["source_name", "table_id"], "left")
@@ -220,27 +225,47 @@ def module_script(db_name: Column, definition: Column, eol: str) -> Column:
     return F.concat(text.module_header(db_name, eol), F.coalesce(definition, F.lit("")))
 
 
+def _definitions_of(texts: DataFrame, ids: DataFrame, id_col: str) -> DataFrame:
+    """Stored definitions of the wanted ids only.
+
+    The semi-join builds on the small set of wanted ids (broadcast when its
+    measured size allows), so the definitions are filtered where they are
+    scanned instead of being shuffled whole for a left join.
+    """
+    defs = texts.select("source_name", F.col("object_id").alias(id_col), "definition")
+    return defs.join(ids.select("source_name", id_col).distinct(), ["source_name", id_col],
+                     "left_semi")
+
+
 def module_scripts(changes: DataFrame, texts: DataFrame, eol: str = text.LF) -> DataFrame:
     """Script of each changed non-table object from the definition of its reported id."""
-    defs = texts.select("source_name", "object_id", "definition")
-    return (changes.where(F.col("object_type") != "U")
-            .join(defs, ["source_name", "object_id"], "left")
+    modules = changes.where(F.col("object_type") != "U")
+    defs = _definitions_of(texts, modules, "object_id")
+    return (modules.join(defs, ["source_name", "object_id"], "left")
             .select("source_name", "name_key", "object_type",
                     module_script(F.col("db_name"), F.col("definition"), eol)
                     .alias("source_code")))
 
 
-def name_index(objects: DataFrame) -> DataFrame:
-    """Highest object id per source and qualified-name key, over objects of any type."""
+def name_index(objects: DataFrame, keys: DataFrame | None = None) -> DataFrame:
+    """Highest object id per source and qualified-name key, over objects of any type.
+
+    With ``keys`` (``source_name, name_key``) only those names are indexed:
+    the catalog is semi-joined to the (small) wanted names before grouping.
+    """
     qn = text.qualified_name(F.col("schema_name"), F.col("name"))
-    return (objects.groupBy("source_name", text.name_key(qn).alias("name_key"))
-            .agg(F.max("object_id").alias("resolved_id")))
+    named = objects.select("source_name", text.name_key(qn).alias("name_key"), "object_id")
+    if keys is not None:
+        named = named.join(keys.select("source_name", "name_key").distinct(),
+                           ["source_name", "name_key"], "left_semi")
+    return named.groupBy("source_name", "name_key").agg(F.max("object_id").alias("resolved_id"))
 
 
 def mark_dropped_tables(changes: DataFrame, catalog: Catalog, eol: str = text.LF) -> DataFrame:
     """Changed tables resolved by name to a live object and scripted, or marked dropped."""
-    tables = (changes.where(F.col("object_type") == "U")
-              .join(name_index(catalog.objects), ["source_name", "name_key"], "left"))
+    changed = changes.where(F.col("object_type") == "U")
+    tables = changed.join(name_index(catalog.objects, changed), ["source_name", "name_key"],
+                          "left")
     wanted = (tables.where(F.col("resolved_id").isNotNull())
               .select("source_name", F.col("resolved_id").alias("object_id")))
     bodies = table_bodies(catalog, wanted, eol).withColumnRenamed("object_id", "resolved_id")
@@ -255,17 +280,21 @@ def mark_dropped_tables(changes: DataFrame, catalog: Catalog, eol: str = text.LF
 def with_source_code(rows: DataFrame, catalog: Catalog, eol: str = text.LF) -> DataFrame:
     """Adds ``source_code`` to change rows: module rules for non-tables, table rules for ``U``.
 
-    One linear plan of left joins: the definition is looked up only for
-    non-table rows, the name only for table rows (the other key is NULL and
-    never matches).
+    Left joins on the (materialized) rows: the definition is looked up only
+    for non-table rows, the name only for table rows (the other key is NULL
+    and never matches).  Definitions, names and table parts are first
+    semi-joined to what the rows need.
     """
-    defs = catalog.texts.select("source_name", F.col("object_id").alias("_text_id"),
-                                "definition")
-    names = name_index(catalog.objects).withColumnRenamed("name_key", "_table_key")
     keyed = (rows
              .withColumn("_text_id", F.when(F.col("object_type") != "U", F.col("object_id")))
-             .withColumn("_table_key", F.when(F.col("object_type") == "U", F.col("name_key")))
-             .join(defs, ["source_name", "_text_id"], "left")
+             .withColumn("_table_key", F.when(F.col("object_type") == "U", F.col("name_key"))))
+    defs = _definitions_of(catalog.texts, keyed.where(F.col("_text_id").isNotNull()),
+                           "_text_id")
+    wanted_names = keyed.where(F.col("_table_key").isNotNull()).select(
+        "source_name", F.col("_table_key").alias("name_key"))
+    names = (name_index(catalog.objects, wanted_names)
+             .withColumnRenamed("name_key", "_table_key"))
+    keyed = (keyed.join(defs, ["source_name", "_text_id"], "left")
              .join(names, ["source_name", "_table_key"], "left"))
     wanted = (keyed.where(F.col("resolved_id").isNotNull())
               .select("source_name", F.col("resolved_id").alias("object_id")))
