@@ -30,11 +30,15 @@ def finalize_change_set(rows: DataFrame) -> DataFrame:
             .withColumn("object_type", F.rtrim("object_type")))
 
 
-def _time_prefilter(since: str | dt.datetime | DataFrame | None, init: bool):
-    """A scan-level bound on ``start_time`` implied by the watermark(s), if any."""
-    if isinstance(since, DataFrame) or init or since is None:
+def _time_prefilter(events: DataFrame, bound: str | dt.datetime | None):
+    """A scan-level bound implied by a watermark: rows after it, and, on an event
+    table partitioned by ``event_date``, only the date folders that can hold them."""
+    if bound is None:
         return None
-    return F.col("start_time") > ts_lit(since)
+    pred = F.col("start_time") > ts_lit(bound)
+    if "event_date" in events.columns:
+        pred = pred & (F.col("event_date") >= F.to_date(ts_lit(bound)))
+    return pred
 
 
 def changed_rows(events: DataFrame, catalog: Catalog,
@@ -47,9 +51,8 @@ def changed_rows(events: DataFrame, catalog: Catalog,
     ``min_since`` is an optional lower bound on every source's watermark,
     used only to prune the scan.
     """
-    pre = _time_prefilter(since, init)
-    if pre is None and min_since is not None:
-        pre = F.col("start_time") > ts_lit(min_since)
+    scalar = not isinstance(since, DataFrame) and not init and since is not None
+    pre = _time_prefilter(events, since if scalar else min_since)
     accepted = ev.accepted_events(events, catalog.databases, catalog.objects, pre,
                                   keep=ev.GROUP_INPUTS)
     groups = ev.change_summary(ev.change_groups(ev.changes_since(accepted, since, init)))
