@@ -1 +1 @@
-"""ddlkeeper: schema-change collection for many databases on Spark."""
+"""Column expressions: code tables, text rendering and zone-less time arithmetic."""

@@ -1 +1 @@
-"""ddlkeeper: schema-change collection for many databases on Spark."""
+"""DataFrame-to-DataFrame operators: events, baseline, scripts, runs, checks and reports."""

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ddlkeeper.functions import codes
@@ -52,7 +52,7 @@ def active_sources(settings: DataFrame) -> DataFrame:
     return _enabled(settings).select(*_work_list_columns())
 
 
-def first_run_flag(last_success, now: str | dt.datetime):
+def first_run_flag(last_success: Column, now: str | dt.datetime) -> Column:
     """0 when the last success is under an hour before ``now`` (or after it), else 1."""
     d = second_boundaries(last_success, ts_lit(now))
     return (F.when(last_success.isNotNull() & (d < FIRST_RUN_THRESHOLD_SECONDS), F.lit(0))
@@ -84,7 +84,8 @@ def resolve_source_ids(results: DataFrame, settings: DataFrame) -> DataFrame:
             .withColumn("known", F.coalesce(F.col("known"), F.lit(False))))
 
 
-def run_rejection_reason(known, source_id, is_success, error_desc, last_change_time):
+def run_rejection_reason(known: Column, source_id: Column, is_success: Column,
+                         error_desc: Column, last_change_time: Column) -> Column:
     """Why the run log cannot hold a run, or NULL when it can."""
     return (F.when(~known, F.lit("unknown_source"))
             .when(source_id.isNull(), F.lit("null_source_id"))

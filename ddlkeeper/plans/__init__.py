@@ -1 +1 @@
-"""ddlkeeper: schema-change collection for many databases on Spark."""
+"""Compositions of operators: the change set, collection rounds, run and script stores."""

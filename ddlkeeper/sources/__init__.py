@@ -1 +1 @@
-"""ddlkeeper: schema-change collection for many databases on Spark."""
+"""Typed scans, loading, committed versioned tables and sinks."""

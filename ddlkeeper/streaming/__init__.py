@@ -1 +1 @@
-"""ddlkeeper: schema-change collection for many databases on Spark."""
+"""Structured Streaming jobs over trace exports and reported run results."""
