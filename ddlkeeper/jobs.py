@@ -204,9 +204,9 @@ def _published(spark, data_dir, since, init, eol, now, job):
     changes = ch.collect_changes(_events(spark, data_dir), cat, since, init, eol)
     root = new_run_dir(spark, job)
     poll_id = f"{job}@{since}"
-    sinks.publish_change_set(spark, changes, ch.next_watermark(changes, cat.databases, now),
-                             root, poll_id)
-    return sinks.read_change_set(spark, root, poll_id).select(*ch.CHANGE_SET_COLUMNS)
+    c = sinks.publish_change_set(spark, changes, ch.next_watermark(changes, cat.databases, now),
+                                 root, poll_id)
+    return sinks.read_committed_change_set(spark, root, c).select(*ch.CHANGE_SET_COLUMNS)
 
 
 def collect_changes(spark: SparkSession, data_dir: str, since=REPORT_SINCE,
@@ -389,8 +389,8 @@ def write_change_set(spark: SparkSession, data_dir: str, since=REPORT_SINCE,
     poll_id = f"since@{since}"
     changes = ch.collect_changes(_events(spark, data_dir), read_catalog(spark, data_dir), since,
                                  False, eol)
-    sinks.write_change_set(spark, changes, root, poll_id)
-    return sinks.read_change_set(spark, root, poll_id)
+    c = sinks.write_change_set(spark, changes, root, poll_id)
+    return sinks.read_committed_change_set(spark, root, c)
 
 
 def merge_script_store(spark: SparkSession, data_dir: str, cutoff=REPORT_SINCE,

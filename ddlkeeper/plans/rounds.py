@@ -102,8 +102,8 @@ def poll_cycle(spark: SparkSession, events: DataFrame, catalog: Catalog, root: s
     marks = work.select("source_name", F.col("last_change_time").alias("since"),
                         (F.col("is_first_run") == 1).alias("init"))
     changes = ch.collect_changes(events, catalog, marks, eol=eol, min_since=_scan_bound(marks))
-    sinks.write_change_set(spark, changes, changes_dir(root), tag)
-    written = sinks.read_change_set(spark, changes_dir(root), tag)
+    c = sinks.write_change_set(spark, changes, changes_dir(root), tag)
+    written = sinks.read_committed_change_set(spark, changes_dir(root), c)
     results = number_runs(spark, root, round_results(work, catalog.databases, written, now))
     run_store.record_runs(spark, runs_dir(root), results, tag=tag,
                           extra_meta={"max_run_seq": results.agg(F.max("run_seq")).first()[0]})

@@ -144,7 +144,8 @@ def record_runs(spark: SparkSession, root: str, results: DataFrame,
     state was updated.
     """
     commits = store.list_commits(spark, root)
-    base = store.read_latest(spark, root, "base", schemas.SOURCE_SETTINGS)
+    base = store.read_frame(spark, root, "base", schemas.SOURCE_SETTINGS,
+                            [c for c in commits if "base" in c.frames][-1:])
     settings = store.read_frame(spark, root, "settings", schemas.SOURCE_SETTINGS,
                                 [c for c in commits if "settings" in c.frames][-1:])
     state = store.read_frame(spark, root, "state", RUN_STATE,

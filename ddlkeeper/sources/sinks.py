@@ -76,6 +76,11 @@ def write_script_export(spark: SparkSession, scripts: DataFrame, root: str) -> D
     return store.read_frame(spark, root, "scripts", SCRIPT_EXPORT, [c])
 
 
+def read_committed_change_set(spark: SparkSession, root: str, c: store.Commit) -> DataFrame:
+    """The change set of one known commit."""
+    return store.read_frame(spark, root, "change_set", CHANGE_SET_FILES, [c])
+
+
 def read_change_set(spark: SparkSession, root: str, poll_id: str | None = None) -> DataFrame:
     """The committed change set of a poll (the newest poll when ``poll_id`` is None)."""
     return store.read_latest(spark, root, "change_set", CHANGE_SET_FILES, tag=poll_id)

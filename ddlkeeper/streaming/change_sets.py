@@ -87,10 +87,11 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, catalog:
                 .withColumn("name_key", text.name_key(F.col("obj_name")))
                 .withColumn("key_bucket", key_bucket(F.col("source_name"), F.col("name_key"),
                                                      F.col("object_type"))))
-    store.commit(spark, events_dir(root),
-                 {"accepted": accepted.select(*ACCEPTED.fieldNames()).hint("rebalance", "key_bucket")},
-                 tag=tag, partition_by={"accepted": ["key_bucket"]})
-    touched = (store.read_latest(spark, events_dir(root), "accepted", ACCEPTED, tag=tag)
+    c = store.commit(spark, events_dir(root),
+                     {"accepted": accepted.select(*ACCEPTED.fieldNames())
+                      .hint("rebalance", "key_bucket")},
+                     tag=tag, partition_by={"accepted": ["key_bucket"]})
+    touched = (store.read_frame(spark, events_dir(root), "accepted", ACCEPTED, [c])
                .select(*GROUP_KEY, "key_bucket").distinct())
     # At most KEY_BUCKETS values: the partition filter of the re-read.
     buckets = [r.key_bucket for r in touched.select("key_bucket").distinct().collect()]
