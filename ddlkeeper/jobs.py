@@ -52,88 +52,106 @@ def _groups(spark, data_dir, since=REPORT_SINCE, init=False):
 # ---- decoding and change detection -------------------------------------------------------
 
 def gate_capture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sources whose change capture is on."""
     return ev.gate_capture(read_table(spark, data_dir, "source_databases"))
 
 
 def filter_ddl_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tracked DDL begin records in each source's own database."""
     return ev.filter_ddl_events(_events(spark, data_dir),
                                 read_table(spark, data_dir, "source_databases"))
 
 
 def decode_object_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each event's trace type code with its catalog type letters."""
     return ev.decode_object_type(_events(spark, data_dir))
 
 
 def decode_operation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each event's class with its DDL operation name."""
     return ev.decode_operation(_events(spark, data_dir))
 
 
 def exclude_system_objects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tracked events not on system tables, flagging ids missing from the catalog."""
     return ev.exclude_system_objects(_events(spark, data_dir),
                                      read_table(spark, data_dir, "source_databases"),
                                      read_table(spark, data_dir, "catalog_objects"))
 
 
 def decoded_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted change events with database, qualified name, type and operation."""
     return _accepted(spark, data_dir)
 
 
 def qualify_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each accepted event's qualified name and case-insensitive match key."""
     return ev.qualify_names(_accepted(spark, data_dir, keep=[]))
 
 
 def changes_since(spark: SparkSession, data_dir: str, since=REPORT_SINCE,
                   init: bool = False) -> DataFrame:
+    """Accepted events after the watermark (all of them with ``init``)."""
     return ev.changes_since(_accepted(spark, data_dir), since, init)
 
 
 def format_audit_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One audit line per accepted event."""
     return ev.format_audit_lines(_accepted(spark, data_dir, keep=ev.GROUP_INPUTS))
 
 
 def summarize_changes(spark: SparkSession, data_dir: str, since=REPORT_SINCE,
                       init: bool = False) -> DataFrame:
+    """Per changed object: highest id, latest time and event count."""
     return ev.summarize_changes(_groups(spark, data_dir, since, init))
 
 
 def audit_trail(spark: SparkSession, data_dir: str, since=REPORT_SINCE,
                 init: bool = False) -> DataFrame:
+    """Per changed object: the ordered, escaped audit trail."""
     return ev.audit_trail(_groups(spark, data_dir, since, init))
 
 
 def last_operation(spark: SparkSession, data_dir: str, since=REPORT_SINCE,
                    init: bool = False) -> DataFrame:
+    """Per changed object: the operation and spelling of its latest event."""
     return ev.last_operation(_groups(spark, data_dir, since, init))
 
 
 def change_summary(spark: SparkSession, data_dir: str, since=REPORT_SINCE,
                    init: bool = False) -> DataFrame:
+    """Per changed object: what happened last, when and who did it (no scripts)."""
     return ev.change_summary(_groups(spark, data_dir, since, init))
 
 
 def finalize_change_set(spark: SparkSession, data_dir: str, since=REPORT_SINCE,
                         init: bool = False) -> DataFrame:
+    """Change rows with the published name and type spelling."""
     return ch.finalize_change_set(change_summary(spark, data_dir, since, init))
 
 
 # ---- baseline --------------------------------------------------------------------------
 
 def resolve_table_type_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog objects with table types under their declared names."""
     cat = read_catalog(spark, data_dir)
     return inv.resolve_table_type_names(cat.objects, cat.table_types)
 
 
 def catalog_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every tracked object of every captured source as a baseline row."""
     cat = read_catalog(spark, data_dir)
     return inv.catalog_inventory(cat.objects, cat.table_types, cat.databases)
 
 
 def unchanged_objects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Baseline objects no accepted event touched (matched by name and type)."""
     return inv.unchanged_objects(catalog_inventory(spark, data_dir),
                                  change_summary(spark, data_dir, None, True))
 
 
 def add_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First-run rows: every change plus every unchanged baseline object."""
     return inv.add_baseline(change_summary(spark, data_dir, None, True),
                             catalog_inventory(spark, data_dir))
 
@@ -141,50 +159,61 @@ def add_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- scripts ---------------------------------------------------------------------------
 
 def column_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """User-table columns with their type names."""
     cat = read_catalog(spark, data_dir)
     return scripts.column_types(cat.columns, cat.types)
 
 
 def render_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One script line per user-table column."""
     return scripts.render_columns(column_types(spark, data_dir))
 
 
 def create_table_ddl(spark: SparkSession, data_dir: str, eol: str = text.LF) -> DataFrame:
+    """``CREATE TABLE`` of every live user table."""
     return scripts.create_table_ddl(read_catalog(spark, data_dir), eol)
 
 
 def index_key_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Key columns of every non-heap index with table and column names."""
     return scripts.index_key_columns(read_catalog(spark, data_dir))
 
 
 def classify_indexes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each index as primary key, unique constraint or plain index."""
     return scripts.classify_indexes(read_catalog(spark, data_dir))
 
 
 def index_ddl(spark: SparkSession, data_dir: str, eol: str = text.LF) -> DataFrame:
+    """The index and key-constraint block of each table."""
     return scripts.index_ddl(read_catalog(spark, data_dir), eol)
 
 
 def default_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each default constraint with its expression and column."""
     return scripts.default_constraints(read_catalog(spark, data_dir))
 
 
 def default_ddl(spark: SparkSession, data_dir: str, eol: str = text.LF) -> DataFrame:
+    """The default-constraint statements of each table."""
     return scripts.default_ddl(read_catalog(spark, data_dir), eol)
 
 
 def table_scripts(spark: SparkSession, data_dir: str, eol: str = text.LF) -> DataFrame:
+    """Full script of every live user table."""
     return scripts.table_scripts(read_catalog(spark, data_dir), eol)
 
 
 def module_scripts(spark: SparkSession, data_dir: str, since=REPORT_SINCE,
                    eol: str = text.LF) -> DataFrame:
+    """Scripts of changed procedures, functions, views and table types."""
     cat = read_catalog(spark, data_dir)
     return scripts.module_scripts(change_summary(spark, data_dir, since), cat.texts, eol)
 
 
 def mark_dropped_tables(spark: SparkSession, data_dir: str, since=REPORT_SINCE,
                         eol: str = text.LF) -> DataFrame:
+    """Changed tables scripted from their live namesake, or marked dropped."""
     return scripts.mark_dropped_tables(change_summary(spark, data_dir, since),
                                        read_catalog(spark, data_dir), eol)
 
@@ -223,6 +252,7 @@ def collect_changes_init(spark: SparkSession, data_dir: str, eol: str = text.LF,
 
 def next_watermark(spark: SparkSession, data_dir: str, since=REPORT_SINCE, init: bool = False,
                    now=REPORT_NOW) -> DataFrame:
+    """Per source: the capture flag and where the next poll starts."""
     cat = read_catalog(spark, data_dir)
     rows = ch.changed_rows(_events(spark, data_dir), cat, since, init)
     return ch.next_watermark(rows, cat.databases, now)
@@ -231,50 +261,61 @@ def next_watermark(spark: SparkSession, data_dir: str, since=REPORT_SINCE, init:
 # ---- reports over events ---------------------------------------------------------------
 
 def changes_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily accepted events and distinct objects per source and operation."""
     return activity.changes_by_day(_accepted(spark, data_dir, keep=[]))
 
 
 def approx_changed_objects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct objects changed per source and day."""
     return activity.approx_changed_objects(_accepted(spark, data_dir, keep=[]))
 
 
 def login_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source and login: events, objects, drops and active span."""
     return activity.login_activity(_accepted(spark, data_dir, keep=["login_name"]))
 
 
 def top_changed_objects(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The most changed objects of each source."""
     return activity.top_changed_objects(_groups(spark, data_dir, None, True), k)
 
 
 def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Changed objects whose events spelled the name several ways."""
     return activity.spelling_variants(_accepted(spark, data_dir, keep=[]))
 
 
 def recreated_objects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Changed objects whose events carry several object ids."""
     return activity.recreated_objects(_accepted(spark, data_dir, keep=[]),
                                       read_table(spark, data_dir, "catalog_objects"))
 
 
 def dropped_objects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Objects last dropped, and whether a namesake is live."""
     return activity.dropped_objects(change_summary(spark, data_dir, None, True),
                                     read_table(spark, data_dir, "catalog_objects"))
 
 
 def file_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Script file names several change rows of a source would share."""
     return activity.file_name_collisions(finalize_change_set(spark, data_dir, None, True))
 
 
 def out_of_order_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted events logged after a later-timestamped event of their source."""
     return activity.out_of_order_events(_accepted(spark, data_dir, keep=[]))
 
 
 def untracked_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sources with snapshots or events but no settings row."""
     return activity.untracked_sources(read_table(spark, data_dir, "source_databases"),
                                       _events(spark, data_dir),
                                       read_table(spark, data_dir, "source_settings"))
 
 
 def unsnapshotted_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enabled sources a round cannot serve."""
     return activity.unsnapshotted_sources(read_table(spark, data_dir, "source_settings"),
                                           read_table(spark, data_dir, "source_databases"),
                                           _events(spark, data_dir))
@@ -295,18 +336,22 @@ def _log(spark, data_dir):
 
 
 def active_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enabled sources with their stored state."""
     return runs.active_sources(_settings(spark, data_dir))
 
 
 def flag_first_run(spark: SparkSession, data_dir: str, now=REPORT_NOW) -> DataFrame:
+    """Per enabled source: whether the next poll must be a full first run."""
     return runs.flag_first_run(_settings(spark, data_dir), now)
 
 
 def get_settings(spark: SparkSession, data_dir: str, now=REPORT_NOW) -> DataFrame:
+    """The collector's work list."""
     return runs.get_settings(_settings(spark, data_dir), now)
 
 
 def resolve_source_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The settings id of each reported run."""
     return runs.resolve_source_ids(_results(spark, data_dir), _settings(spark, data_dir)).select(
         "run_seq", "source_name", "source_id", "known")
 
@@ -320,34 +365,42 @@ def append_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def assign_log_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log ids the reported runs receive."""
     return append_run_log(spark, data_dir).select("run_seq", "id")
 
 
 def apply_run_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Source state after applying the reported runs in call order."""
     return runs.apply_run_results(_settings(spark, data_dir), _results(spark, data_dir))
 
 
 def run_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The run log with source names."""
     return runs.run_history(_log(spark, data_dir), _settings(spark, data_dir))
 
 
 def run_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source id: run counts, time used and the latest outcome."""
     return activity.run_stats(_log(spark, data_dir))
 
 
 def run_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source id: approximate median and 95th percentile of run time."""
     return activity.run_time_quantiles(_log(spark, data_dir))
 
 
 def failing_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Source ids whose latest run failed, with the failure streak."""
     return activity.failing_sources(_log(spark, data_dir), _settings(spark, data_dir))
 
 
 def orphan_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run-log source ids that match no configured source."""
     return activity.orphan_run_log(_log(spark, data_dir), _settings(spark, data_dir))
 
 
 def run_results_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily totals of reported runs."""
     return activity.run_results_daily(_results(spark, data_dir), _settings(spark, data_dir))
 
 
@@ -385,6 +438,7 @@ def load_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_change_set(spark: SparkSession, data_dir: str, since=REPORT_SINCE,
                      eol: str = text.LF) -> DataFrame:
+    """Commits the change set with script file names and reads it back."""
     root = new_run_dir(spark, "write_change_set")
     poll_id = f"since@{since}"
     changes = ch.collect_changes(_events(spark, data_dir), read_catalog(spark, data_dir), since,
@@ -416,6 +470,7 @@ def _round_store(spark, data_dir):
 
 def poll_cycle(spark: SparkSession, data_dir: str, now=REPORT_NOW,
                eol: str = text.LF) -> DataFrame:
+    """One collection round for all enabled sources; returns its run results."""
     root = _round_store(spark, data_dir)
     return rounds.poll_cycle(spark, _events(spark, data_dir), read_catalog(spark, data_dir),
                              root, now, eol)
@@ -423,6 +478,7 @@ def poll_cycle(spark: SparkSession, data_dir: str, now=REPORT_NOW,
 
 def poll_rounds(spark: SparkSession, data_dir: str,
                 nows=("2026-05-15 00:00:00", REPORT_NOW), eol: str = text.LF) -> DataFrame:
+    """Successive rounds, each from the watermarks the last one stored."""
     root = _round_store(spark, data_dir)
     return rounds.poll_rounds(spark, _events(spark, data_dir), read_catalog(spark, data_dir),
                               root, list(nows), eol)
@@ -430,6 +486,7 @@ def poll_rounds(spark: SparkSession, data_dir: str,
 
 def stream_change_sets(spark: SparkSession, data_dir: str, eol: str = text.LF,
                        max_files_per_trigger: int = 1) -> DataFrame:
+    """The change table after streaming the whole trace export."""
     root = new_run_dir(spark, "stream_change_sets")
     return stream_changes.run_to_end(spark, data_dir, read_catalog(spark, data_dir), root, eol,
                                      max_files_per_trigger,
@@ -438,6 +495,7 @@ def stream_change_sets(spark: SparkSession, data_dir: str, eol: str = text.LF,
 
 def stream_run_results(spark: SparkSession, data_dir: str,
                        max_files_per_trigger: int = 1) -> DataFrame:
+    """Source state after streaming every reported run."""
     root = new_run_dir(spark, "stream_run_results")
     run_store.init_store(spark, root, _settings(spark, data_dir), _log(spark, data_dir))
     return stream_runs.run_to_end(spark, data_dir, root, max_files_per_trigger,
@@ -445,10 +503,12 @@ def stream_run_results(spark: SparkSession, data_dir: str,
 
 
 def record_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records the reported runs in a run store; returns each run's outcome."""
     root = new_run_dir(spark, "record_runs")
     run_store.init_store(spark, root, _settings(spark, data_dir), _log(spark, data_dir))
     return run_store.record_runs(spark, root, _results(spark, data_dir), tag="batch")
 
 
 def pending_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per enabled source: accepted events after its stored watermark."""
     return activity.pending_changes(_accepted(spark, data_dir, keep=[]), _settings(spark, data_dir))
