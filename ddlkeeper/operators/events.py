@@ -6,8 +6,9 @@ removed by a map-side combined ``distinct`` (its shuffle hashes whole rows,
 so a hot object cannot skew it); the small per-source dimension joins are left to
 Catalyst and AQE, which broadcast them when their measured size allows and
 split skewed partitions otherwise; and every per-object result (latest id and
-time, count, last operation, audit trail) comes from ONE partially aggregated
-grouping on ``(source_name, name_key, object_type)``.
+time, count, last operation, audit trail) comes from one two-level, partially
+aggregated grouping on ``(source_name, name_key, object_type)``: first per
+hour of change time, then per object.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ddlkeeper.functions import codes, text
-from ddlkeeper.functions.times import ts_lit
+from ddlkeeper.functions.times import epoch_micros, ts_lit
 
 GROUP_KEY = ["source_name", "name_key", "object_type"]
 
@@ -169,8 +170,12 @@ def format_audit_lines(accepted: DataFrame) -> DataFrame:
                         F.col("server_name")).alias("audit_line"))
 
 
-def change_groups(accepted: DataFrame) -> DataFrame:
-    """Everything known per changed object, from one grouping of the accepted events.
+# Width of the time slices an object's audit lines are first gathered in.
+TRAIL_SLICE_SECONDS = 3600
+
+
+def change_groups(accepted: DataFrame, slice_seconds: int = TRAIL_SLICE_SECONDS) -> DataFrame:
+    """Everything known per changed object, from the accepted events.
 
     Columns: ``source_name, db_name, name_key, object_type, object_id`` (highest
     id), ``last_change_time`` (latest time, independent of the id),
@@ -178,22 +183,41 @@ def change_groups(accepted: DataFrame) -> DataFrame:
     (by time, then ``event_seq``), and ``operation_text``, the XML-escaped audit
     lines in (time, ``event_seq``) order, each followed by LF; NULL when every
     line is NULL.  Unused outputs are pruned by Catalyst.
+
+    Two partially aggregated levels: per object and time slice, lines are
+    collected, sorted and joined into one chunk, and the other values are
+    reduced; per object, the chunks are joined in slice order and the values
+    merged.  Slices partition time, so chunk order is line order, and no task
+    collects or sorts more than one slice of an object's lines; only the
+    finished trail, which is one string by definition, meets in one row.
     """
     line = text.audit_line(F.col("change_time"), F.col("login_name"), F.col("operation"),
                            F.col("server_name"))
     latest = F.struct("change_time", "event_seq")
-    g = (accepted
-         .withColumn("name_key", text.name_key(F.col("obj_name")))
-         .groupBy("source_name", "db_name", "name_key", "object_type")
-         .agg(F.max("object_id").alias("object_id"),
-              F.max("change_time").alias("last_change_time"),
-              F.count(F.lit(1)).alias("event_count"),
-              F.max_by(F.struct("operation", "obj_name"), latest).alias("_last"),
-              F.collect_list(F.when(line.isNotNull(), F.struct(
-                  F.col("change_time"), F.col("event_seq"),
-                  text.xml_escape(line).alias("line")))).alias("_lines")))
-    trail = F.when(F.size("_lines") > 0,
-                   F.concat(text.ordered_join(F.col("_lines"), "line", text.LF), F.lit(text.LF)))
+    keyed = (accepted
+             .withColumn("name_key", text.name_key(F.col("obj_name")))
+             .withColumn("_slice", F.floor(epoch_micros(F.col("change_time"))
+                                           / (slice_seconds * 1_000_000))))
+    key = ["source_name", "db_name", "name_key", "object_type"]
+    sliced = (keyed.groupBy(*key, "_slice")
+              .agg(F.max("object_id").alias("_id"),
+                   F.max("change_time").alias("_time"),
+                   F.count(F.lit(1)).alias("_n"),
+                   F.max(latest).alias("_latest"),
+                   F.max_by(F.struct("operation", "obj_name"), latest).alias("_last"),
+                   F.collect_list(F.when(line.isNotNull(), F.struct(
+                       F.col("change_time"), F.col("event_seq"),
+                       text.xml_escape(line).alias("line")))).alias("_lines"))
+              .withColumn("_chunk", F.when(F.size("_lines") > 0, F.concat(
+                  text.ordered_join(F.col("_lines"), "line", text.LF), F.lit(text.LF)))))
+    g = (sliced.groupBy(*key)
+         .agg(F.max("_id").alias("object_id"),
+              F.max("_time").alias("last_change_time"),
+              F.sum("_n").alias("event_count"),
+              F.max_by("_last", "_latest").alias("_last"),
+              F.collect_list(F.when(F.col("_chunk").isNotNull(),
+                                    F.struct("_slice", "_chunk"))).alias("_chunks")))
+    trail = F.when(F.size("_chunks") > 0, text.ordered_join(F.col("_chunks"), "_chunk", ""))
     return g.select(
         "source_name", "db_name", "name_key", "object_type", "object_id",
         "last_change_time", "event_count",
