@@ -512,3 +512,8 @@ def record_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def pending_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per enabled source: accepted events after its stored watermark."""
     return activity.pending_changes(_accepted(spark, data_dir, keep=[]), _settings(spark, data_dir))
+
+
+def contested_objects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Changed objects that two or more logins changed."""
+    return activity.contested_objects(_accepted(spark, data_dir, keep=["login_name"]))

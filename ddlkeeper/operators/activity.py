@@ -276,3 +276,20 @@ def pending_changes(accepted: DataFrame, settings: DataFrame) -> DataFrame:
                     F.coalesce("n_events", F.lit(0)).cast("long").alias("n_events"),
                     F.coalesce("n_objects", F.lit(0)).cast("long").alias("n_objects"),
                     "oldest_pending", "newest_pending"))
+
+
+def contested_objects(accepted: DataFrame) -> DataFrame:
+    """Changed objects that two or more logins changed, with those logins.
+
+    ``logins`` lists the distinct non-NULL logins in ascending order;
+    ``last_login`` is the login of the object's latest event (by time, then
+    ``event_seq``), NULL when that event has none.
+    """
+    latest = F.struct("change_time", "event_seq")
+    return (_keyed(accepted)
+            .groupBy(*GROUP_KEY)
+            .agg(F.array_sort(F.collect_set("login_name")).alias("logins"),
+                 F.max_by("login_name", latest).alias("last_login"))
+            .withColumn("n_logins", F.size("logins").cast("long"))
+            .where(F.col("n_logins") >= 2)
+            .select(*GROUP_KEY, "n_logins", "logins", "last_login"))

@@ -107,8 +107,13 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, catalog:
 
 
 def current_change_table(spark: SparkSession, root: str) -> DataFrame:
-    """The change table after every committed batch: the newest row of each key."""
+    """The change table after every committed batch: the newest row of each key.
+
+    Segments older than the newest compacted base are skipped.
+    """
     commits = _latest_per_tag(store.list_commits(spark, changes_dir(root)))
+    bases = [i for i, c in enumerate(commits) if c.meta.get("base")]
+    commits = commits[bases[-1]:] if bases else commits
     if not commits:
         return spark.createDataFrame([], schemas.CHANGE_SET)
     parts = [store.read_frame(spark, changes_dir(root), "changes", schemas.CHANGE_SET, [c])
@@ -121,6 +126,13 @@ def current_change_table(spark: SparkSession, root: str) -> DataFrame:
             .select(*ch.CHANGE_SET_COLUMNS))
 
 
+def compact_change_table(spark: SparkSession, root: str) -> store.Commit:
+    """Rewrites the current change table as one base segment, so reads stop growing."""
+    table = current_change_table(spark, root).hint("rebalance", "source_name")
+    return store.commit(spark, changes_dir(root), {"changes": table}, tag="compacted",
+                        meta={"base": True}, partition_by={"changes": ["source_name"]})
+
+
 def start(spark: SparkSession, events_path: str, catalog: Catalog, root: str,
           eol: str = text.LF, max_files_per_trigger: int | None = None,
           available_now: bool = True, fmt: str = "parquet",

@@ -162,3 +162,16 @@ def test_approximate_reports_stay_within_five_percent(spark, folder):
         assert r.n_runs == exact_q[k][1]
         assert abs(r.p50 - exact_q[k][2]) <= 0.05 * abs(exact_q[k][2])
         assert abs(r.p95 - exact_q[k][3]) <= 0.05 * abs(exact_q[k][3])
+
+
+def test_compacting_the_stream_change_table_keeps_its_rows(spark, scratch):
+    events = read_table(spark, _data(), "ddl_events", dedupe=False)
+    cat = read_catalog(spark, _data())
+    root = f"{scratch}/compact"
+    change_sets.process_batch(spark, events.where("event_seq % 2 = 0"), 0, cat, root)
+    change_sets.process_batch(spark, events.where("event_seq % 2 = 1"), 1, cat, root)
+    before = rows_of_spark(change_sets.current_change_table(spark, root))
+    change_sets.compact_change_table(spark, root)
+    assert rows_of_spark(change_sets.current_change_table(spark, root)) == before
+    change_sets.process_batch(spark, events.where("event_seq % 5 = 0"), 2, cat, root)
+    assert rows_of_spark(change_sets.current_change_table(spark, root)) == before
