@@ -87,7 +87,8 @@ def _without_system_objects(df: DataFrame, objects: DataFrame) -> DataFrame:
             .where(~F.coalesce(F.col("is_system"), F.lit(False))))
 
 
-def exclude_system_objects(events: DataFrame, databases: DataFrame, objects: DataFrame) -> DataFrame:
+def exclude_system_objects(events: DataFrame, databases: DataFrame,
+                           objects: DataFrame) -> DataFrame:
     """Events of ``filter_ddl_events`` not on system tables; ``is_dropped`` marks unknown ids."""
     facts = _object_facts(objects).withColumn("in_catalog", F.lit(True))
     return (filter_ddl_events(events, databases)

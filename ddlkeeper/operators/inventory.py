@@ -18,7 +18,8 @@ def resolve_table_type_names(objects: DataFrame, table_types: DataFrame) -> Data
                     F.coalesce("_declared", "name").alias("resolved_name")))
 
 
-def catalog_inventory(objects: DataFrame, table_types: DataFrame, databases: DataFrame) -> DataFrame:
+def catalog_inventory(objects: DataFrame, table_types: DataFrame,
+                      databases: DataFrame) -> DataFrame:
     """Every tracked object of every captured source as a baseline change row."""
     resolved = resolve_table_type_names(objects, table_types)
     obj_name = text.qualified_name(F.col("schema_name"), F.col("resolved_name"))

@@ -67,7 +67,8 @@ def merge_changes(spark: SparkSession, root: str, changes: DataFrame, watermarks
     rows = sinks.balanced_by_source(
         sinks.with_file_name(changes).select(*STORE_SCHEMA.fieldNames()))
     return store.commit(spark, root,
-                        {"scripts": rows, "watermarks": watermarks.select(*WATERMARKS.fieldNames())},
+                        {"scripts": rows,
+                         "watermarks": watermarks.select(*WATERMARKS.fieldNames())},
                         meta={"base": base}, partition_by={"scripts": ["source_name"]})
 
 

@@ -17,7 +17,8 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for name in schemas.ALL_TABLES:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{table_path(data_dir, name)}')")
+        path = table_path(data_dir, name)
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con
 
 
@@ -44,4 +45,6 @@ def rows_of_sql(con, sql: str, ndigits=6) -> Counter:
 def diff(a: Counter, b: Counter, limit: int = 3) -> str:
     only_a = list((a - b).elements())[:limit]
     only_b = list((b - a).elements())[:limit]
-    return f"spark-only {len(list((a - b).elements()))}: {only_a}\nsql-only {len(list((b - a).elements()))}: {only_b}"
+    n_a = len(list((a - b).elements()))
+    n_b = len(list((b - a).elements()))
+    return f"spark-only {n_a}: {only_a}\nsql-only {n_b}: {only_b}"

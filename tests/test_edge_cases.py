@@ -2,10 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
-from pyspark.sql import functions as F
-
 from ddlkeeper import schemas
 from ddlkeeper.operators import runs, scripts
 from ddlkeeper.plans import changes as ch

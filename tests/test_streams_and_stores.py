@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from ddlkeeper import jobs, oracle, schemas
+from ddlkeeper import jobs, oracle
 from ddlkeeper.operators import runs
 from ddlkeeper.plans import changes as ch
 from ddlkeeper.plans import run_store, script_store
@@ -150,7 +150,8 @@ def test_approximate_reports_stay_within_five_percent(spark, folder):
     con = duck(data_dir)
     sql = oracle.all_sql()
     exact = {r[:2]: r for r in con.execute(sql["exact_changed_objects"]).fetchall()}
-    got = {(r.source_name, r.change_date): r for r in jobs.approx_changed_objects(spark, data_dir).collect()}
+    got = {(r.source_name, r.change_date): r
+           for r in jobs.approx_changed_objects(spark, data_dir).collect()}
     assert set(got) == set(exact)
     for k, r in got.items():
         assert r.n_events == exact[k][3]
