@@ -44,6 +44,11 @@ _CORE_COLUMNS = ["event_seq", "source_name", "database_id", "object_id", "object
 PASS_THROUGH = ["server_name", "login_name", "application_name"]
 
 
+def keep_captured(df: DataFrame, databases: DataFrame) -> DataFrame:
+    """Rows of any per-source frame whose source has change capture on."""
+    return df.join(gate_capture(databases).select("source_name"), "source_name", "left_semi")
+
+
 def _tracked_records(events: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Begin records of CREATE / DROP / ALTER on the tracked kinds, each event once.
 

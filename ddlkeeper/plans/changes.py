@@ -85,6 +85,19 @@ def collect_changes(events: DataFrame, catalog: Catalog,
         *CHANGE_SET_COLUMNS)
 
 
+def collect_changes_and_watermarks(events: DataFrame, catalog: Catalog,
+                                   since: str | dt.datetime | DataFrame | None = None,
+                                   init: bool = False, now: str | dt.datetime | None = None,
+                                   eol: str = text.LF) -> tuple[DataFrame, DataFrame]:
+    """The change set and, per source, the capture flag and the next watermark.
+
+    ``now`` defaults to the session's current local time.
+    """
+    changes = collect_changes(events, catalog, since, init, eol)
+    now = now if now is not None else dt.datetime.now()
+    return changes, next_watermark(changes, catalog.databases, now)
+
+
 def next_watermark(changes: DataFrame, databases: DataFrame,
                    now: str | dt.datetime) -> DataFrame:
     """Per source: the capture flag and where the next poll starts.

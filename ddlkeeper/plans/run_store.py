@@ -101,6 +101,11 @@ def current_log(spark: SparkSession, root: str) -> DataFrame:
     return store.read_frame(spark, root, "log", schemas.RUN_LOG, store.list_commits(spark, root))
 
 
+def current_rejected(spark: SparkSession, root: str) -> DataFrame:
+    """Every run the log rejected so far, with its reason (the quarantine)."""
+    return store.read_frame(spark, root, "rejected", REJECTED, store.list_commits(spark, root))
+
+
 def current_state(spark: SparkSession, root: str) -> DataFrame:
     return store.read_latest(spark, root, "state", RUN_STATE)
 

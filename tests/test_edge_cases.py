@@ -230,3 +230,11 @@ def test_history_fans_out_over_shared_ids(spark):
         (2, 9, True, 0, 0, 0, "", ts("2026-05-01 00:00:00"), ts("2026-05-01 00:00:00"))])
     got = sorted((x.id, x.source_name) for x in runs.run_history(log, s).collect())
     assert got == [(1, "a"), (1, "b"), (2, None)]
+
+
+def test_change_set_and_watermarks_together(spark):
+    cat = catalog(spark, objects=[(1, "dbo", "p1", "P ", None)])
+    evs = [event(1, 1, "p1", P, CREATE, "2026-05-02 00:00:00")]
+    changes, marks = ch.collect_changes_and_watermarks(events(spark, evs), cat, SINCE, now=NOW)
+    assert changes.count() == 1
+    assert marks.first().next_watermark == ts("2026-05-02 00:00:00")
