@@ -44,6 +44,18 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{work_root(spark)}/ddlkeeper/{job}/{uuid.uuid4().hex}"
 
 
+def rebalanced(df: DataFrame, *cols: str) -> DataFrame:
+    """Rebalances rows by ``cols`` before a partitioned write.
+
+    Rows of one key value go to one partition, so each output folder gets few
+    files; the partition count starts at the cluster's parallelism (writes use
+    every core even when the data is small) and AQE splits any partition
+    larger than its advisory size, so a key holding a large share of the rows
+    is written by several tasks.
+    """
+    return df.hint("rebalance", df.sparkSession.sparkContext.defaultParallelism, *cols)
+
+
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Writes ``df`` once to a fresh Parquet folder under the work root and reads it back.
 

@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from ddlkeeper import schemas
 from ddlkeeper.functions import text
+from ddlkeeper.session import rebalanced
 from ddlkeeper.sources import store
 
 CHANGE_SET_FILES = T.StructType(
@@ -26,7 +27,7 @@ def balanced_by_source(df: DataFrame) -> DataFrame:
     AQE splits a source that holds a large share of the rows into several
     tasks and merges small ones, so file sizes stay even.
     """
-    return df.hint("rebalance", "source_name")
+    return rebalanced(df, "source_name")
 
 
 def write_change_set(spark: SparkSession, changes: DataFrame, root: str,

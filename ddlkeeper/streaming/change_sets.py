@@ -31,6 +31,7 @@ from ddlkeeper.operators import events as ev
 from ddlkeeper.operators import scripts
 from ddlkeeper.operators.events import GROUP_KEY
 from ddlkeeper.plans import changes as ch
+from ddlkeeper.session import rebalanced
 from ddlkeeper.sources import store
 from ddlkeeper.sources.tables import Catalog
 
@@ -88,8 +89,8 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, catalog:
                 .withColumn("key_bucket", key_bucket(F.col("source_name"), F.col("name_key"),
                                                      F.col("object_type"))))
     c = store.commit(spark, events_dir(root),
-                     {"accepted": accepted.select(*ACCEPTED.fieldNames())
-                      .hint("rebalance", "key_bucket")},
+                     {"accepted": rebalanced(accepted.select(*ACCEPTED.fieldNames()),
+                                             "key_bucket")},
                      tag=tag, partition_by={"accepted": ["key_bucket"]})
     touched = (store.read_frame(spark, events_dir(root), "accepted", ACCEPTED, [c])
                .select(*GROUP_KEY, "key_bucket").distinct())
@@ -102,7 +103,7 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, catalog:
     rows = ev.change_summary(ev.change_groups(events.drop("name_key", "key_bucket")))
     out = ch.finalize_change_set(scripts.with_source_code(rows, catalog, eol))
     store.commit(spark, changes_dir(root),
-                 {"changes": out.select(*ch.CHANGE_SET_COLUMNS).hint("rebalance", "source_name")},
+                 {"changes": rebalanced(out.select(*ch.CHANGE_SET_COLUMNS), "source_name")},
                  tag=tag, partition_by={"changes": ["source_name"]})
 
 
@@ -128,7 +129,7 @@ def current_change_table(spark: SparkSession, root: str) -> DataFrame:
 
 def compact_change_table(spark: SparkSession, root: str) -> store.Commit:
     """Rewrites the current change table as one base segment, so reads stop growing."""
-    table = current_change_table(spark, root).hint("rebalance", "source_name")
+    table = rebalanced(current_change_table(spark, root), "source_name")
     return store.commit(spark, changes_dir(root), {"changes": table}, tag="compacted",
                         meta={"base": True}, partition_by={"changes": ["source_name"]})
 
