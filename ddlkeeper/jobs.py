@@ -517,3 +517,8 @@ def pending_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def contested_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Changed objects that two or more logins changed."""
     return activity.contested_objects(_accepted(spark, data_dir, keep=["login_name"]))
+
+
+def object_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every accepted event per changed object, in order, with the event before it."""
+    return activity.object_timeline(_accepted(spark, data_dir, keep=["login_name"]))

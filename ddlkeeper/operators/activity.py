@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ddlkeeper.functions import codes, text
-from ddlkeeper.operators.events import GROUP_KEY
+from ddlkeeper.functions.times import epoch_micros
+from ddlkeeper.operators.events import GROUP_KEY, TRAIL_SLICE_SECONDS
 from ddlkeeper.operators.scripts import name_index
 
 # Width of one event_seq segment of the out-of-order scan; bounds the rows a
@@ -293,3 +294,52 @@ def contested_objects(accepted: DataFrame) -> DataFrame:
             .withColumn("n_logins", F.size("logins").cast("long"))
             .where(F.col("n_logins") >= 2)
             .select(*GROUP_KEY, "n_logins", "logins", "last_login"))
+
+
+def object_timeline(accepted: DataFrame, slice_seconds: int = TRAIL_SLICE_SECONDS) -> DataFrame:
+    """Every accepted event of every changed object, numbered in object order.
+
+    ``step`` counts an object's events 1, 2, … in (time, ``event_seq``) order;
+    ``prev_operation``, ``prev_login`` and ``gap_ms`` describe the object's
+    event just before (NULL for its first event).
+
+    An object's events are cut into time slices, as for the audit trail: the
+    step and the preceding event are taken inside a slice, and the first row
+    of a slice gets both from a small per-slice table (event count and last
+    event per slice, prefix-summed over the object's slices).  So no window
+    partition holds more than one slice of one object, however busy it is.
+    """
+    order = ["change_time", "event_seq"]
+    tail = F.struct("change_time", "operation", "login_name")
+    ev = (_keyed(accepted)
+          .select(*GROUP_KEY, "event_seq", "change_time", "operation", "login_name",
+                  F.floor(epoch_micros(F.col("change_time"))
+                          / (slice_seconds * 1_000_000)).alias("_slice")))
+    slices = (ev.groupBy(*GROUP_KEY, "_slice")
+              .agg(F.count(F.lit(1)).alias("_n"),
+                   F.max_by(tail, F.struct(*order)).alias("_tail")))
+    by_slice = Window.partitionBy(*GROUP_KEY).orderBy("_slice")
+    carried = slices.select(
+        *GROUP_KEY, "_slice",
+        F.coalesce(F.sum("_n").over(by_slice.rowsBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0)).alias("_offset"),
+        F.lag("_tail").over(by_slice).alias("_before"))
+    inside = Window.partitionBy(*GROUP_KEY, "_slice").orderBy(*order)
+    local = (ev.withColumn("_pos", F.row_number().over(inside))
+             .withColumn("_prev", F.lag(tail).over(inside))
+             .alias("l"))
+    c = carried.alias("c")
+    on = ([F.col(f"l.{k}").eqNullSafe(F.col(f"c.{k}")) for k in GROUP_KEY]
+          + [F.col("l._slice") == F.col("c._slice")])
+    prev = F.when(F.col("l._pos") == 1, F.col("c._before")).otherwise(F.col("l._prev"))
+    return (local.join(c, on, "inner")
+            .select(*[F.col(f"l.{k}") for k in GROUP_KEY],
+                    (F.col("c._offset") + F.col("l._pos")).cast("long").alias("step"),
+                    "l.event_seq", "l.change_time", "l.operation", "l.login_name",
+                    prev.alias("_p"))
+            .select(*GROUP_KEY, "step", "event_seq", "change_time", "operation", "login_name",
+                    F.col("_p.operation").alias("prev_operation"),
+                    F.col("_p.login_name").alias("prev_login"),
+                    F.floor(F.timestamp_diff("MICROSECOND", F.col("_p.change_time"),
+                                             F.col("change_time")) / 1000).cast("long")
+                    .alias("gap_ms")))
