@@ -311,31 +311,35 @@ def object_timeline(accepted: DataFrame, slice_seconds: int = TRAIL_SLICE_SECOND
     """
     order = ["change_time", "event_seq"]
     tail = F.struct("change_time", "operation", "login_name")
+    # One struct key: struct equality treats NULL parts as equal, so objects
+    # with a NULL name keep their own group, and the final join reuses the
+    # partitioning of the in-slice window instead of shuffling the events again.
+    # Both join keys are non-NULL, so the optimizer infers no filter for one
+    # side only, and the two branches share one scan and de-duplication.  A
+    # NULL time goes to the lowest slice, as it sorts first.
+    slice_no = F.coalesce(F.floor(epoch_micros(F.col("change_time"))
+                                  / (slice_seconds * 1_000_000)),
+                          F.lit(-(1 << 63)).cast("long"))
     ev = (_keyed(accepted)
-          .select(*GROUP_KEY, "event_seq", "change_time", "operation", "login_name",
-                  F.floor(epoch_micros(F.col("change_time"))
-                          / (slice_seconds * 1_000_000)).alias("_slice")))
-    slices = (ev.groupBy(*GROUP_KEY, "_slice")
-              .agg(F.count(F.lit(1)).alias("_n"),
+          .select(F.struct(*GROUP_KEY).alias("_k"), "event_seq", "change_time", "operation",
+                  "login_name", slice_no.alias("_slice")))
+    inside = Window.partitionBy("_k", "_slice").orderBy(*order)
+    local = (ev.withColumn("_pos", F.row_number().over(inside))
+             .withColumn("_prev", F.lag(tail).over(inside)))
+    slices = (local.groupBy("_k", "_slice")
+              .agg(F.max("_pos").alias("_n"),
                    F.max_by(tail, F.struct(*order)).alias("_tail")))
-    by_slice = Window.partitionBy(*GROUP_KEY).orderBy("_slice")
+    by_slice = Window.partitionBy("_k").orderBy("_slice")
     carried = slices.select(
-        *GROUP_KEY, "_slice",
+        "_k", "_slice",
         F.coalesce(F.sum("_n").over(by_slice.rowsBetween(Window.unboundedPreceding, -1)),
                    F.lit(0)).alias("_offset"),
         F.lag("_tail").over(by_slice).alias("_before"))
-    inside = Window.partitionBy(*GROUP_KEY, "_slice").orderBy(*order)
-    local = (ev.withColumn("_pos", F.row_number().over(inside))
-             .withColumn("_prev", F.lag(tail).over(inside))
-             .alias("l"))
-    c = carried.alias("c")
-    on = ([F.col(f"l.{k}").eqNullSafe(F.col(f"c.{k}")) for k in GROUP_KEY]
-          + [F.col("l._slice") == F.col("c._slice")])
-    prev = F.when(F.col("l._pos") == 1, F.col("c._before")).otherwise(F.col("l._prev"))
-    return (local.join(c, on, "inner")
-            .select(*[F.col(f"l.{k}") for k in GROUP_KEY],
-                    (F.col("c._offset") + F.col("l._pos")).cast("long").alias("step"),
-                    "l.event_seq", "l.change_time", "l.operation", "l.login_name",
+    prev = F.when(F.col("_pos") == 1, F.col("_before")).otherwise(F.col("_prev"))
+    return (local.join(carried, ["_k", "_slice"], "inner")
+            .select(*[F.col(f"_k.{k}").alias(k) for k in GROUP_KEY],
+                    (F.col("_offset") + F.col("_pos")).cast("long").alias("step"),
+                    "event_seq", "change_time", "operation", "login_name",
                     prev.alias("_p"))
             .select(*GROUP_KEY, "step", "event_seq", "change_time", "operation", "login_name",
                     F.col("_p.operation").alias("prev_operation"),

@@ -58,3 +58,13 @@ def test_top_k_per_source_uses_a_partial_group_limit(spark):
 def test_repeated_exports_are_removed_by_a_hash_aggregate(spark):
     events = read_table(spark, f"{data_root()}/sf0.01", "ddl_events")
     assert "SortAggregate" not in _plan(events)
+
+
+def test_object_timeline_shuffles_the_events_once(spark):
+    df = jobs.object_timeline(spark, f"{data_root()}/sf0.01")
+    df.collect()
+    plan = _plan(df).split("== Initial Plan ==")[0]
+    assert "SinglePartition" not in plan
+    assert "ReusedExchange" in plan
+    scans = [line for line in plan.split("\n") if "FileScan" in line and "ddl_events" in line]
+    assert len(scans) == 1, plan
