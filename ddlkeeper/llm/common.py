@@ -6,6 +6,7 @@ import os
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,7 +43,7 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
            chars: int = SLICE_CHARS) -> Iterator[pa.RecordBatch]:
     """Cuts record batches so that each holds about ``chars`` bytes of text, or one row."""
     for batch in batches:
-        sizes = pa.compute.fill_null(pa.compute.binary_length(batch.column(column)), 0).to_numpy()
+        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy()
         start = total = 0
         for i, size in enumerate(sizes.tolist()):
             if total and total + size > chars:

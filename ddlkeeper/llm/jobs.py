@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ddlkeeper.llm import decontaminate, packing, quality, token_counts, token_files, urls
+from ddlkeeper.llm import (decontaminate, packing, quality, simhash, token_counts, token_files,
+                            urls)
 from ddlkeeper.llm.common import table, tokenizer_file
 from ddlkeeper.session import new_run_dir
 
@@ -57,3 +58,10 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size(of["items"]).cast("long").alias("n_items"),
         F.sha2(F.array_join(of["items"], ","), 256).alias("items_sha256"),
         (of["n_hit"] > 0).alias("contaminated"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's SimHash fingerprint and the first document of its near-duplicate group."""
+    found = simhash.near_duplicates(table(spark, data_dir, "documents"))
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
+                        "component_id")

@@ -10,6 +10,7 @@ from itertools import pairwise
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -128,7 +129,7 @@ def prefix_counts(docs: DataFrame, tokenizer: str, budget: int, key: str = "doc_
             totals = [tokens_at(s) for s in steps]
             yield pa.RecordBatch.from_arrays([
                 batch.column(key).cast(schema[0].type),
-                pa.compute.fill_null(pa.compute.binary_length(batch.column("text")), 0).cast(
+                pc.fill_null(pc.binary_length(batch.column("text")), 0).cast(
                     pa.int64()),
                 pa.array(totals, pa.int64()),
                 pa.array([len(s) if n <= budget else characters_within(s, budget)
