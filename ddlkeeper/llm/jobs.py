@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ddlkeeper.llm import (decontaminate, packing, quality, simhash, token_counts, token_files,
-                            urls)
+from ddlkeeper.llm import (decontaminate, packing, quality, repeats, simhash, token_counts,
+                            token_files, urls)
 from ddlkeeper.llm.common import table, tokenizer_file
 from ddlkeeper.session import new_run_dir
 
@@ -65,3 +65,9 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     found = simhash.near_duplicates(table(spark, data_dir, "documents"))
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
                         "component_id")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many bytes of every document lie in passages that the corpus holds earlier, and what is left."""
+    cleaned = repeats.remove_repeats(table(spark, data_dir, "documents").select("doc_id", "text"))
+    return cleaned.select("doc_id", "removal.*")
