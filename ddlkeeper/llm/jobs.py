@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ddlkeeper.llm import (decontaminate, packing, quality, repeats, simhash, token_counts,
-                            token_files, urls)
+from ddlkeeper.llm import (decontaminate, language_model, packing, quality, repeats, simhash,
+                            token_counts, token_files, urls)
 from ddlkeeper.llm.common import table, tokenizer_file
 from ddlkeeper.session import new_run_dir
 
@@ -71,3 +71,13 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many bytes of every document lie in passages that the corpus holds earlier, and what is left."""
     cleaned = repeats.remove_repeats(table(spark, data_dir, "documents").select("doc_id", "text"))
     return cleaned.select("doc_id", "removal.*")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores every document with a model of four fifths of them; the others are held out."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 1, F.lit(False))
+    model = language_model.train(docs.filter(~held_out))
+    return language_model.score(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score", "perplexity")
