@@ -37,21 +37,27 @@ def send(records: np.ndarray, keys: np.ndarray, buckets: int, kind: int = 0) ->
 
 
 def receive(sent: DataFrame, use: Callable[[Iterator[tuple[int, list[bytes]]]], Iterator[pa.RecordBatch]],
-            ddl: str) -> DataFrame:
-    """Runs ``use`` on the buckets of a partition, each with all data sent to it."""
+            ddl: str, by: str = "bucket") -> DataFrame:
+    """Runs ``use`` on the buckets of a partition, each with all data sent to it.
+
+    With ``by="kind"``, a bucket's data comes in one group for each kind, named by the kind.
+    """
+    order = ["bucket"] if by == "bucket" else ["bucket", by]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def groups() -> Iterator[tuple[int, list[bytes]]]:
             now, held = None, []
             for batch in batches:
-                for bucket, data in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                    if bucket != now and held:
-                        yield now, held
+                keys = zip(*(batch.column(i).to_pylist() for i in range(len(order))), strict=True)
+                for key, data in zip(keys, batch.column(len(order)), strict=True):
+                    if key != now and held:
+                        yield now[-1], held
                         held = []
-                    now = bucket
+                    now = key
                     held.append(data.as_py())
             if held:
-                yield now, held
+                yield now[-1], held
         yield from use(groups())
 
-    return sent.select("bucket", "data").repartition("bucket").sortWithinPartitions(
-        "bucket").mapInArrow(run, ddl)
+    return sent.select(*order, "data").repartition("bucket").sortWithinPartitions(
+        *order).mapInArrow(run, ddl)

@@ -121,9 +121,16 @@ def _find_runs(buckets: int):
 
 
 def _match_runs(buckets: int):
-    """Of runs with equal text all but the first are repeats; anchors with several texts go on to the index."""
+    """Of runs with equal text all but the first are repeats; anchors with several texts go on to the index.
+
+    Repeats that were found before pass through.
+    """
     def match(groups: Iterator[tuple[int, list[bytes]]]) -> Iterator[pa.RecordBatch]:
-        for _, data in groups:
+        for kind, data in groups:
+            if kind == SPANS:
+                spans = np.frombuffer(b"".join(data), SPAN)
+                yield exchange.send(spans, spans["doc"], buckets, SPANS)
+                continue
             runs, first = _sorted_classes(np.frombuffer(b"".join(data), RUN))
             if not first.all():
                 spans = _spans_of(runs[~first])
@@ -297,15 +304,15 @@ def _by_document(column: str, kind: np.dtype):
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """``doc`` and ``spans`` (packed) of every document with repeated passages; reads ``doc`` and ``text``."""
     buckets = exchange.buckets_for(docs)
-    found = materialize(docs.mapInArrow(_find_runs(buckets), exchange.DDL), "anchor_runs")
+    found = docs.mapInArrow(_find_runs(buckets), exchange.DDL)
     of = lambda df, kind: df.filter(F.col("kind") == kind)
-    matched = materialize(exchange.receive(of(found, RUNS), _match_runs(buckets), exchange.DDL),
+    matched = materialize(exchange.receive(found, _match_runs(buckets), exchange.DDL, by="kind"),
                           "matched_runs")
     runs = exchange.receive(of(matched, RUNS), _by_document("runs", RUN), "doc long, runs binary")
     indexed = exchange.receive(
         docs.join(runs, "doc").select("text", "runs").mapInArrow(_pack_segments(buckets), exchange.DDL),
         _index_segments(buckets), exchange.DDL)
-    spans = of(found, SPANS).union(of(matched, SPANS)).union(indexed)
+    spans = of(matched, SPANS).union(indexed)
     return exchange.receive(spans, _by_document("spans", SPAN), "doc long, spans binary")
 
 
