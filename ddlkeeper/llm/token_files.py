@@ -38,7 +38,9 @@ BLOCK_DDL = ("part long, first long, doc_ids array<long>, doc_tokens array<long>
 
 def frequencies(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The symbols that occur and their frequencies, each at least 1, scaled to 2**SCALE."""
-    symbols, counts = np.unique(ids, return_counts=True)
+    counts = np.bincount(ids)
+    symbols = np.flatnonzero(counts)
+    counts = counts[symbols]
     total = 1 << SCALE
     scaled = np.maximum(1, counts * (total - len(symbols)) // counts.sum()).astype(np.int64)
     order = np.argsort(-scaled, kind="stable")
@@ -60,9 +62,10 @@ def encode_block(ids: np.ndarray, symbols: np.ndarray, scaled: np.ndarray) -> di
     Short blocks are filled up with their last id to whole steps.
     """
     steps = -(-len(ids) // LANES)
-    place = np.searchsorted(symbols, np.resize(ids, steps * LANES) if len(ids) == steps * LANES
-                            else np.concatenate([ids, np.full(steps * LANES - len(ids), ids[-1])]))
-    place = place.reshape(steps, LANES)
+    place_of = np.zeros(int(symbols[-1]) + 1, np.uint32)
+    place_of[symbols] = np.arange(len(symbols))
+    filled = np.concatenate([ids, np.full(steps * LANES - len(ids), ids[-1], ids.dtype)])
+    place = place_of[filled].reshape(steps, LANES)
     size = scaled.astype(np.uint64)
     start = np.cumsum(size) - size
     state = np.full(LANES, LOW, np.uint64)
