@@ -63,7 +63,7 @@ def xml_escape(text: Column) -> Column:
 def audit_line(change_time: Column, login: Column, operation: Column, server: Column) -> Column:
     """One audit line; NULL when any part is NULL.  The time drops its fraction."""
     return F.concat(
-        F.lit(AUDIT_TIME_LABEL), F.date_format(change_time, "yyyy-MM-dd HH:mm:ss"),
+        F.lit(AUDIT_TIME_LABEL), F.substring(change_time.cast("string"), 1, 19),
         F.lit(AUDIT_LOGIN_LABEL), login,
         F.lit(AUDIT_OPERATION_LABEL), operation,
         F.lit(AUDIT_SERVER_LABEL), server,

@@ -23,7 +23,7 @@ from ddlkeeper.plans import changes as ch
 from ddlkeeper.plans import rounds, run_store, script_store
 from ddlkeeper.session import new_run_dir
 from ddlkeeper.sources import ingest, sinks, store
-from ddlkeeper.sources.tables import read_catalog, read_table, table_path
+from ddlkeeper.sources.tables import read_catalog, read_table, stream_path, table_path
 from ddlkeeper.streaming import change_sets as stream_changes
 from ddlkeeper.streaming import run_results as stream_runs
 
@@ -477,29 +477,33 @@ def poll_cycle(spark: SparkSession, data_dir: str, now=REPORT_NOW,
 
 
 def poll_rounds(spark: SparkSession, data_dir: str,
-                nows=("2026-05-15 00:00:00", REPORT_NOW), eol: str = text.LF) -> DataFrame:
-    """Successive rounds, each from the watermarks the last one stored."""
+                nows=("2026-05-31 23:20:00", REPORT_NOW), eol: str = text.LF) -> DataFrame:
+    """Successive rounds, each from the watermarks the last one stored.
+
+    The default rounds lie under an hour apart, so the second one continues
+    where the first succeeded instead of starting over.
+    """
     root = _round_store(spark, data_dir)
     return rounds.poll_rounds(spark, _events(spark, data_dir), read_catalog(spark, data_dir),
                               root, list(nows), eol)
 
 
 def stream_change_sets(spark: SparkSession, data_dir: str, eol: str = text.LF,
-                       max_files_per_trigger: int = 1) -> DataFrame:
+                       max_files_per_trigger: int | None = None) -> DataFrame:
     """The change table after streaming the whole trace export."""
     root = new_run_dir(spark, "stream_change_sets")
-    return stream_changes.run_to_end(spark, data_dir, read_catalog(spark, data_dir), root, eol,
-                                     max_files_per_trigger,
-                                     file_filter=table_path("", "ddl_events").lstrip("/"))
+    return stream_changes.run_to_end(spark, stream_path(data_dir, "ddl_events"),
+                                     read_catalog(spark, data_dir), root, eol,
+                                     max_files_per_trigger)
 
 
 def stream_run_results(spark: SparkSession, data_dir: str,
-                       max_files_per_trigger: int = 1) -> DataFrame:
+                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Source state after streaming every reported run."""
     root = new_run_dir(spark, "stream_run_results")
     run_store.init_store(spark, root, _settings(spark, data_dir), _log(spark, data_dir))
-    return stream_runs.run_to_end(spark, data_dir, root, max_files_per_trigger,
-                                  file_filter=table_path("", "run_results").lstrip("/"))
+    return stream_runs.run_to_end(spark, stream_path(data_dir, "run_results"), root,
+                                  max_files_per_trigger)
 
 
 def record_runs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -132,8 +132,15 @@ def append_run_log(results: DataFrame, settings: DataFrame, log: DataFrame | Non
     return rows, rejected
 
 
+# Rounds number their runs from here on, reported runs stay below.
+FIRST_ROUND_SEQ = 1 << 48
+
+
 def run_state(results: DataFrame) -> DataFrame:
-    """Per source name: its last run and its last successful run, by ``run_seq``.
+    """Per source name and origin: the last run and the last successful run, by ``run_seq``.
+
+    Reported runs and collection rounds number their runs apart (see
+    ``FIRST_ROUND_SEQ``), so each origin has a row of its own.
 
     A struct keeps a NULL watermark of a success distinct from "no success".
     The result can be merged with another batch's state by the same rule.
@@ -141,21 +148,29 @@ def run_state(results: DataFrame) -> DataFrame:
     last = F.struct("run_seq", "run_time", "is_success")
     ok = F.col("is_success") == F.lit(True)
     succ = F.when(ok, F.struct("run_seq", "run_time", "last_change_time"))
-    return results.groupBy("source_name").agg(
+    return results.groupBy("source_name", F.col("run_seq") >= FIRST_ROUND_SEQ).agg(
         F.max_by(last, F.col("run_seq")).alias("last_run"),
-        F.max_by(succ, F.when(ok, F.col("run_seq"))).alias("last_success"))
+        F.max_by(succ, F.when(ok, F.col("run_seq"))).alias("last_success")).select(
+        "source_name", "last_run", "last_success")
 
 
 def merge_run_state(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Combines two run states: the run of higher ``run_seq`` wins on each side."""
+    """Combines two run states: of each origin, the run of higher ``run_seq`` wins."""
     u = a.unionByName(b)
-    return u.groupBy("source_name").agg(
+    return u.groupBy("source_name", F.col("last_run.run_seq") >= FIRST_ROUND_SEQ).agg(
         F.max_by("last_run", F.col("last_run.run_seq")).alias("last_run"),
-        F.max_by("last_success", F.col("last_success.run_seq")).alias("last_success"))
+        F.max_by("last_success", F.col("last_success.run_seq")).alias("last_success")).select(
+        "source_name", "last_run", "last_success")
 
 
 def apply_run_state(settings: DataFrame, state: DataFrame) -> DataFrame:
-    """Settings after applying run state; unknown names never add rows."""
+    """Settings after applying run state; unknown names never add rows.
+
+    Between a source's reported runs and its rounds, the later run time decides.
+    """
+    later = lambda c: F.max_by(c, F.when(F.col(c).isNotNull(), F.struct(
+        F.col(c + ".run_time"), F.col(c + ".run_seq")))).alias(c)
+    state = state.groupBy("source_name").agg(later("last_run"), later("last_success"))
     s = settings.join(state, "source_name", "left")
     has_run = F.col("last_run").isNotNull()
     has_ok = F.col("last_success").isNotNull()

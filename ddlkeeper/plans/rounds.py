@@ -16,12 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ddlkeeper.functions import text
-from ddlkeeper.functions.times import minus_minutes, ts_lit
+from ddlkeeper.functions.times import epoch_micros, minus_minutes, ts_lit
 from ddlkeeper.operators import runs
 from ddlkeeper.operators.sequence import dense_sequence
 from ddlkeeper.plans import changes as ch
 from ddlkeeper.plans import run_store
-from ddlkeeper.sources import sinks, store
+from ddlkeeper.sources import sinks
 from ddlkeeper.sources.tables import Catalog
 
 RESULT_COLUMNS = [
@@ -79,11 +79,14 @@ def round_results(work: DataFrame, databases: DataFrame, written: DataFrame,
                     ts_lit(now).alias("run_time")))
 
 
-def number_runs(spark: SparkSession, root: str, results: DataFrame) -> DataFrame:
-    """Gives a round's results ``run_seq`` values after every run the store has seen."""
-    commits = store.list_commits(spark, runs_dir(root))
-    last = store.latest_meta(commits, "max_run_seq") or 0
-    base = F.lit(int(last)).cast("long")
+def number_runs(results: DataFrame) -> DataFrame:
+    """Gives a round's results ``run_seq`` values that no reported run and no other round has.
+
+    They start at the round's second times 2**32, far above the call numbers of
+    reported runs, so a store can hold both and a repeated round is recognised.
+    """
+    second = F.floor(epoch_micros(F.col("run_time")) / 1_000_000).cast("long")
+    base = second * (1 << 32)
     numbered = dense_sequence(results, F.xxhash64("source_name"), ROUND_SEGMENT_BITS,
                               ["source_name"], "_n")
     return numbered.withColumn("run_seq", base + F.col("_n")).drop("_n")
@@ -104,18 +107,21 @@ def poll_cycle(spark: SparkSession, events: DataFrame, catalog: Catalog, root: s
     changes = ch.collect_changes(events, catalog, marks, eol=eol, min_since=_scan_bound(marks))
     c = sinks.write_change_set(spark, changes, changes_dir(root), tag)
     written = sinks.read_committed_change_set(spark, changes_dir(root), c)
-    results = number_runs(spark, root, round_results(work, catalog.databases, written, now))
-    run_store.record_runs(spark, runs_dir(root), results, tag=tag,
-                          extra_meta={"max_run_seq": results.agg(F.max("run_seq")).first()[0]})
+    results = number_runs(round_results(work, catalog.databases, written, now))
+    run_store.record_runs(spark, runs_dir(root), results, tag=tag)
     return results.select(*RESULT_COLUMNS)
 
 
 def poll_rounds(spark: SparkSession, events: DataFrame, catalog: Catalog, root: str,
                 nows: list[str | dt.datetime], eol: str = text.LF) -> DataFrame:
-    """Successive rounds, each starting from the watermarks the previous one stored."""
+    """Successive rounds, each starting from the watermarks the previous one stored.
+
+    A round sees the events up to its own time.
+    """
     out = None
     for i, now in enumerate(nows):
-        r = poll_cycle(spark, events, catalog, root, now, eol, tag=f"round-{i}@{now}")
+        known = events.where(F.col("start_time") <= ts_lit(now))
+        r = poll_cycle(spark, known, catalog, root, now, eol, tag=f"round-{i}@{now}")
         r = r.withColumn("round", F.lit(i))
         out = r if out is None else out.unionByName(r)
     return out

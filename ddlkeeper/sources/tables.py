@@ -27,6 +27,12 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(data_dir: str, name: str) -> str:
+    """The table's path for a file stream, which takes a single file only when given as a pattern."""
+    path = table_path(data_dir, name)
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str, dedupe: bool = True) -> DataFrame:
     """Reads one stored relation with its declared schema."""
     df = spark.read.schema(schemas.ALL_TABLES[name]).parquet(table_path(data_dir, name))

@@ -66,10 +66,38 @@ def test_second_round_starts_from_the_stored_watermarks(spark, scratch):
     settings = read_table(spark, data, "source_settings")
     run_store.init_store(spark, rounds.runs_dir(scratch), settings,
                          read_table(spark, data, "run_log"))
-    first_now, second_now = "2026-05-15 00:00:00", NOW
-    rounds.poll_cycle(spark, events, cat, scratch, first_now).collect()
+    first_now = "2026-05-31 23:20:00"  # under an hour before: no new first run
+    early = events.where(F.col("start_time") <= F.lit(first_now).cast("timestamp_ntz"))
+    rounds.poll_cycle(spark, early, cat, scratch, first_now).collect()
     stored = run_store.current_settings(spark, rounds.runs_dir(scratch))
-    want = _expected(spark, events, cat, stored, second_now)
+    work = runs.get_settings(stored, NOW)
+    going_on = {r.source_name for r in work.where("is_first_run = 0").collect()}
+    want = _expected(spark, events, cat, stored, NOW)
     got = {r.source_name: (r.is_success, r.update_count, r.error_count, r.last_change_time)
-           for r in rounds.poll_cycle(spark, events, cat, scratch, second_now).collect()}
+           for r in rounds.poll_cycle(spark, events, cat, scratch, NOW).collect()}
     assert got == want
+    # Without the stored watermarks these sources would report their whole history again.
+    whole = _expected(spark, events, cat, settings, NOW)
+    assert any(got[s][0] and got[s][1] < whole[s][1] for s in going_on)
+
+
+def test_reported_runs_and_rounds_share_a_store_in_either_order(spark, scratch):
+    data = f"{data_root()}/sf0.001"
+    events = read_table(spark, data, "ddl_events", dedupe=False)
+    cat = read_catalog(spark, data)
+    logs = []
+    for i, rounds_first in enumerate((True, False)):
+        root = f"{scratch}/{i}"
+        run_store.init_store(spark, rounds.runs_dir(root), read_table(spark, data, "source_settings"),
+                             read_table(spark, data, "run_log"))
+        steps = [lambda: rounds.poll_cycle(spark, events, cat, root, NOW).count(),
+                 lambda: run_store.record_runs(spark, rounds.runs_dir(root),
+                                               read_table(spark, data, "run_results")).count()]
+        for step in steps if rounds_first else steps[::-1]:
+            assert step() > 0
+        log = run_store.current_log(spark, rounds.runs_dir(root))
+        logs.append(log.count())  # the rounds' watermarks depend on the order, their number does not
+        at = F.lit(NOW).cast("timestamp_ntz")
+        assert run_store.current_settings(spark, rounds.runs_dir(root)).where(
+            F.col("last_update") == at).count() > 0
+    assert logs[0] == logs[1]

@@ -1,67 +1,84 @@
-"""Table scripts reproduce known generator output byte for byte.
-
-The expected texts are three table scripts of the collector's own control
-tables, identified by their SHA-256 digests.
-"""
+"""Table scripts print exactly the expected text."""
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import functions as F
 
 from ddlkeeper.operators import scripts
 from tests.builders import catalog, column
 
-GOLDEN = {
-    "Table_1": (80, "161260cf2408a081750247eafd063473e238edb0c6749a7623145e1e09632bae"),
-    "SourceSafeLog": (500, "2f6273da51fd2eb6bd76b295e23d24d5487cca9a0c6c7e740fd55ce0135ae2dd"),
-    "SourceSafeSetting": (790, "7d7ea8ab0bef310902e8d3e89f2a12806591350503a8960c452075680f35945e"),
-}
-
-
-def _golden_catalog(spark):
-    objects = [(1, "dbo", "Table_1", "U ", None), (2, "dbo", "SourceSafeLog", "U ", None),
-               (3, "dbo", "SourceSafeSetting", "U ", None),
-               (20, "dbo", "PK_SourceSafeLog", "PK", 2),
-               (30, "dbo", "PK_SourceSafeSetting", "PK", 3)]
-    cols = [column(1, 1, "AAA", 239, 10, nullable=True)]
-    for i, (n, t, p, nul, ident) in enumerate([
-            ("ID", 127, 0, False, True), ("SourceSafeID", 56, 0, False, False),
-            ("IsSuccess", 104, 0, False, False), ("TimeUse", 56, 0, False, False),
-            ("UpdateCount", 56, 0, False, False), ("ErrorCount", 56, 0, False, False),
-            ("ErrorDesc", 231, -1, False, False), ("LastChangeTime", 61, 0, False, False),
-            ("UpdateTime", 61, 0, False, False)], start=1):
-        cols.append(column(2, i, n, t, p, nul, ident))
-    for i, (n, t, p, nul) in enumerate([
-            ("ID", 56, 0, True), ("SourceSafeName", 231, 50, False),
-            ("SourceType", 167, 20, False), ("DBConnectionString", 231, 200, False),
-            ("LocalSourceCodePath", 231, 200, False), ("SourceSafeType", 231, 200, False),
-            ("SourceSafeEXEFile", 231, 200, False), ("SourceSafeCodePath", 231, 200, True),
-            ("Interval", 56, 0, False), ("IsEnable", 104, 0, False),
-            ("LastUpdate", 61, 0, True), ("LastChangeTime", 61, 0, True),
-            ("LastSuccessTime", 61, 0, True), ("IsLastSuccess", 104, 0, True)], start=1):
-        cols.append(column(3, i, n, t, p, nul))
-    indexes = [(1, 0, None), (2, 1, "PK_SourceSafeLog"), (3, 1, "PK_SourceSafeSetting")]
-    keys = [(2, 1, 1, 1), (3, 1, 2, 1)]
-    # The database the three expected scripts were generated in.
-    return catalog(spark, db_name="SourceSafe", objects=objects, columns=cols, indexes=indexes,
-                   index_keys=keys)
-
-
-def test_table_scripts_match_golden_digests(spark):
-    cat = _golden_catalog(spark)
+ORDER_LINE = """USE Shop
+GO
+
+CREATE TABLE OrderLine
+(
+       [OrderID] [bigint] not null ,
+       [LineNo] [int] not null ,
+       [Code] [varchar] (20) not null ,
+       [Price] [decimal] (12,2) null
+)
+GO
+
+ALTER TABLE OrderLine ADD CONSTRAINT PK_OrderLine PRIMARY KEY CLUSTERED
+(
+    OrderID
+    ,LineNo
+)
+GO
+ALTER TABLE OrderLine ADD CONSTRAINT UQ_OrderLine UNIQUE NONCLUSTERED
+(
+    Code
+)
+GO
+CREATE NONCLUSTERED INDEX IX_OrderLine ON OrderLine
+(
+    Price
+)
+GO
+
+ALTER TABLE OrderLine ADD CONSTRAINT DF_OrderLine_Price default ((0)) for Price
+GO
+
+"""
+
+NOTE = """USE Shop
+GO
+
+CREATE TABLE sales.Note
+(
+       [Text] [ntext] null
+)
+GO
+
+
+"""
+
+
+def _shop(spark):
+    """Made-up tables: one with a two-column key, a unique constraint, an index and a default."""
+    objects = [(1, "dbo", "OrderLine", "U ", None), (2, "sales", "Note", "U ", None),
+               (10, "dbo", "PK_OrderLine", "PK", 1), (11, "dbo", "UQ_OrderLine", "UQ", 1),
+               (12, "dbo", "DF_OrderLine_Price", "D ", 1)]
+    cols = [column(1, 1, "OrderID", 127), column(1, 2, "LineNo", 56),
+            column(1, 3, "Code", 167, 20), column(1, 4, "Price", 106, 12, True, default_id=12, scale=2),
+            column(2, 1, "Text", 231, -1, True)]
+    return catalog(spark, db_name="Shop", objects=objects, columns=cols,
+                   texts=[(12, "((0))")],
+                   indexes=[(1, 1, "PK_OrderLine"), (1, 2, "UQ_OrderLine"), (1, 3, "IX_OrderLine"),
+                            (2, 0, None)],
+                   index_keys=[(1, 1, 1, 1), (1, 1, 2, 2), (1, 2, 3, 1), (1, 3, 4, 1)])
+
+
+def _scripts(spark, eol="\n"):
+    cat = _shop(spark)
     names = cat.objects.select("object_id", F.col("name").alias("table"))
-    got = {r.table: r.source_code for r in
-           scripts.table_scripts(cat).join(names, "object_id").collect()}
-    for table, (size, digest) in GOLDEN.items():
-        data = got[table].encode("utf-8")
-        assert len(data) == size, (table, got[table])
-        assert hashlib.sha256(data).hexdigest() == digest, (table, got[table])
+    return {r.table: r.source_code for r in
+            scripts.table_scripts(cat, eol).join(names, "object_id").collect()}
+
+
+def test_keys_indexes_defaults_and_sizes_are_printed(spark):
+    assert _scripts(spark) == {"OrderLine": ORDER_LINE, "Note": NOTE}
 
 
 def test_crlf_line_ends_reach_every_generated_line(spark):
-    cat = _golden_catalog(spark)
-    code = scripts.table_scripts(cat, "\r\n").where("object_id = 2").first().source_code
-    assert "\n" not in code.replace("\r\n", "")
-    assert code.startswith("USE SourceSafe\r\nGO\r\n\r\nCREATE TABLE SourceSafeLog\r\n(\r\n")
+    assert _scripts(spark, "\r\n")["OrderLine"] == ORDER_LINE.replace("\n", "\r\n")
