@@ -75,12 +75,9 @@ def _repeated_words(found: Column) -> Column:
             lambda w: let(power(w), lambda low: repeated(w, low))))
 
 
-def measure(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``docs`` with the struct column ``quality`` of counts and ratios of its whole text.
-
-    A null text counts as empty: all counts and ratios are 0.
-    """
-    body = F.coalesce(F.col(text), F.lit(""))
+def measures(text: Column) -> Column:
+    """A struct of counts and ratios of a whole text; a null text counts as empty, with all of them 0."""
+    body = F.coalesce(text, F.lit(""))
     stop_words = [*STOP_WORDS, *(x.capitalize() for x in STOP_WORDS)]
     has_word = f"[^{SPACE_CLASS[1:]}"
     lines = let(F.filter(F.split(body, "\n"), lambda x: x.rlike(has_word)),
@@ -111,18 +108,13 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
             F.coalesce(F.try_divide(lines_["dup"], lines_["all"]), F.lit(0.0)).alias(
                 "dup_line_ratio"))
 
-    return docs.withColumn("quality", let(counts, named))
-
+    return let(counts, named)
 
-def judge(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text: str = "text") -> DataFrame:
-    """``docs`` with its measures (``quality``) and the names of the rules it breaks (``broken``).
 
-    The rules become one array expression over the measures; an empty array
-    means that the document passes.  Every row of ``docs`` is returned, repeated
-    rows included; columns named ``quality`` or ``broken`` are replaced.
-    """
+def broken_rules(quality: Column, rules: tuple[Rule, ...]) -> Column:
+    """The names of the rules that a text with these measures breaks."""
     def breach(r: Rule) -> Column:
-        x = F.col("quality")[r.measure]
+        x = quality[r.measure]
         out = F.lit(False)
         if r.least is not None:
             out = out | (x < r.least)
@@ -130,9 +122,23 @@ def judge(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text: str = "text")
             out = out | (x > r.most)
         return F.when(out, F.lit(r.name))
 
-    return measure(docs, text).withColumn("broken", F.array_compact(F.array(*map(breach, rules))))
+    return F.array_compact(F.array(*map(breach, rules)))
+
+
+def judge(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text: str = "text") -> DataFrame:
+    """``docs`` with its measures (``quality``) and the names of the rules it breaks (``broken``).
+
+    The rules become one array expression over the measures; an empty array
+    means that the document passes.  Every row of ``docs`` is returned, repeated
+    rows included; columns named ``quality`` or ``broken`` are replaced.
+    """
+    return docs.withColumn("quality", measures(F.col(text))).withColumn(
+        "broken", broken_rules(F.col("quality"), rules))
 
 
 def keep_good(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """The documents that break no rule, with their columns as they were."""
-    return judge(docs, rules).filter(F.size("broken") == 0).select(*docs.columns)
+    """The documents that break no rule, with their columns as they were.
+
+    The filter is one expression that measures each text once.
+    """
+    return docs.filter(F.size(let(measures(F.col("text")), lambda q: broken_rules(q, rules))) == 0)
