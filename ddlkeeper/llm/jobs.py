@@ -45,7 +45,7 @@ def written_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     path = new_run_dir(spark, "token_files")
     token_files.write_token_files(table(spark, data_dir, "documents"), path,
                                   tokenizer_file("byte_bpe_50k.json"), end_id=0)
-    return token_files.read_token_files(spark, path).drop("ids")
+    return token_files.read_token_files(spark, path, with_ids=False).drop("ids")
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:

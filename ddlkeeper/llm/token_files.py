@@ -14,9 +14,9 @@ from ddlkeeper.llm.common import slices
 from ddlkeeper.llm.tokens import encoder
 
 #: Coders that take turns over a block's ids; each step moves all of them at once.
-LANES = 512
+LANES = 2048
 #: Steps between checkpoints, from which a block's decoding can also begin.
-CHECKPOINT_STEPS = 256
+CHECKPOINT_STEPS = 64
 #: Ids of one block at least, where documents suffice; a block holds whole documents.
 BLOCK_IDS = 1 << 18
 #: Ids that share one table of frequencies.
@@ -164,10 +164,12 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int,
      .mapInArrow(encode, BLOCK_DDL).write.parquet(path))
 
 
-def read_token_files(spark: SparkSession, path: str, key: str = "doc_id") -> DataFrame:
+def read_token_files(spark: SparkSession, path: str, key: str = "doc_id",
+                     with_ids: bool = True) -> DataFrame:
     """One row per document, decoded from its block: ``key``, ``start``, ``n_tokens``, ``ids_crc32``, ``ids``.
 
-    ``start`` counts the ids of all documents before it.
+    ``start`` counts the ids of all documents before it.  Without ``with_ids``,
+    ``ids`` is null: the ids are decoded and checked, but not passed on.
     """
     blocks = spark.read.parquet(path)
     # One row a file; the files before a part are summed over that small table.
@@ -188,7 +190,8 @@ def read_token_files(spark: SparkSession, path: str, key: str = "doc_id") -> Dat
                     pa.array(block["doc_ids"], pa.int64()),
                     pa.array(ends[:-1] // 4 + block["first"] + block["before"], pa.int64()),
                     pa.array(block["doc_tokens"], pa.int64()),
-                    pa.array(map(zlib.crc32, ids), pa.int64()), pa.array(ids, pa.binary())],
+                    pa.array(map(zlib.crc32, ids), pa.int64()),
+                    pa.array(ids, pa.binary()) if with_ids else pa.nulls(len(ids), pa.binary())],
                     schema=schema)
 
     return blocks.join(parts, "part").mapInArrow(
