@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 
 from ddlkeeper.functions import text
 from ddlkeeper.functions.times import ts_lit
-from ddlkeeper.operators import activity, checks, runs
+from ddlkeeper.operators import activity, checks, publication, runs
 from ddlkeeper.operators import events as ev
 from ddlkeeper.operators import inventory as inv
 from ddlkeeper.operators import scripts
 from ddlkeeper.plans import changes as ch
-from ddlkeeper.plans import rounds, run_store, script_store
+from ddlkeeper.plans import continuing, rounds, run_store, script_store
 from ddlkeeper.session import new_run_dir
 from ddlkeeper.sources import ingest, sinks, store
 from ddlkeeper.sources.tables import read_catalog, read_table, stream_path, table_path
@@ -49,6 +49,12 @@ def _groups(spark, data_dir, since=REPORT_SINCE, init=False):
     return ev.change_groups(ev.changes_since(accepted, since, init))
 
 
+def _facts(spark, data_dir, since=REPORT_SINCE, init=False):
+    """Change groups without their audit trails."""
+    accepted = _accepted(spark, data_dir, keep=[])
+    return ev.change_facts(ev.changes_since(accepted, since, init))
+
+
 # ---- decoding and change detection -------------------------------------------------------
 
 def gate_capture(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +109,7 @@ def format_audit_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def summarize_changes(spark: SparkSession, data_dir: str, since=REPORT_SINCE,
                       init: bool = False) -> DataFrame:
     """Per changed object: highest id, latest time and event count."""
-    return ev.summarize_changes(_groups(spark, data_dir, since, init))
+    return ev.summarize_changes(_facts(spark, data_dir, since, init))
 
 
 def audit_trail(spark: SparkSession, data_dir: str, since=REPORT_SINCE,
@@ -115,7 +121,7 @@ def audit_trail(spark: SparkSession, data_dir: str, since=REPORT_SINCE,
 def last_operation(spark: SparkSession, data_dir: str, since=REPORT_SINCE,
                    init: bool = False) -> DataFrame:
     """Per changed object: the operation and spelling of its latest event."""
-    return ev.last_operation(_groups(spark, data_dir, since, init))
+    return ev.last_operation(_facts(spark, data_dir, since, init))
 
 
 def change_summary(spark: SparkSession, data_dir: str, since=REPORT_SINCE,
@@ -277,7 +283,7 @@ def login_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_changed_objects(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The most changed objects of each source."""
-    return activity.top_changed_objects(_groups(spark, data_dir, None, True), k)
+    return activity.top_changed_objects(_facts(spark, data_dir, None, True), k)
 
 
 def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -526,3 +532,34 @@ def contested_objects(spark: SparkSession, data_dir: str) -> DataFrame:
 def object_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every accepted event per changed object, in order, with the event before it."""
     return activity.object_timeline(_accepted(spark, data_dir, keep=["login_name"]))
+
+
+def deployments(spark: SparkSession, data_dir: str, gap_seconds: int = 600) -> DataFrame:
+    """Each login's uninterrupted runs of changes, as units for commits and release notes."""
+    return publication.deployments(_accepted(spark, data_dir, keep=["login_name"]), gap_seconds)
+
+
+def incomplete_scripts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Objects whose script lacks parts, so that nobody restores from it unawares."""
+    return publication.incomplete_scripts(read_catalog(spark, data_dir))
+
+
+def data_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every column of every captured table, described."""
+    return publication.data_dictionary(read_catalog(spark, data_dir))
+
+
+def continue_collection(spark: SparkSession, data_dir: str, first_now="2026-05-15 00:00:00",
+                        now=REPORT_NOW, eol: str = text.LF, root: str | None = None) -> DataFrame:
+    """Collects what was delivered by ``first_now``, then continues with all events.
+
+    ``root`` is the store that both calls share; a new one by default.
+    """
+    root = root or new_run_dir(spark, "continue_collection")
+    cat, events = read_catalog(spark, data_dir), _events(spark, data_dir)
+    exports = read_table(spark, data_dir, "trace_exports").where(
+        F.col("exported_at") <= ts_lit(first_now))
+    delivered = read_table(spark, data_dir, "export_events").join(exports, "export_id", "left_semi")
+    continuing.collect_next(spark, events.join(delivered, "event_seq", "left_semi"), cat, root,
+                            first_now, eol)
+    return continuing.collect_next(spark, events, cat, root, now, eol)

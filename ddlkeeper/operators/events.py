@@ -233,6 +233,21 @@ def change_groups(accepted: DataFrame, slice_seconds: int = TRAIL_SLICE_SECONDS)
     )
 
 
+def change_facts(accepted: DataFrame) -> DataFrame:
+    """The columns of ``change_groups`` without the audit trail, from a single grouping."""
+    latest = F.struct("change_time", "event_seq")
+    return (accepted
+            .groupBy("source_name", "db_name", text.name_key(F.col("obj_name")).alias("name_key"),
+                     "object_type")
+            .agg(F.max("object_id").alias("object_id"),
+                 F.max("change_time").alias("last_change_time"),
+                 F.count(F.lit(1)).alias("event_count"),
+                 F.max_by(F.struct("operation", "obj_name"), latest).alias("_last"))
+            .select("source_name", "db_name", "name_key", "object_type", "object_id",
+                    "last_change_time", "event_count", F.col("_last.obj_name").alias("obj_name"),
+                    F.col("_last.operation").alias("last_operation")))
+
+
 def summarize_changes(groups: DataFrame) -> DataFrame:
     return groups.select("source_name", "db_name", "name_key", "object_type", "object_id",
                          "last_change_time", "event_count")

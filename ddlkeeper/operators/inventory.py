@@ -45,13 +45,17 @@ def unchanged_objects(inventory: DataFrame, changes: DataFrame) -> DataFrame:
 def add_baseline(changes: DataFrame, inventory: DataFrame) -> DataFrame:
     """Changed rows plus unchanged baseline rows; a changed row always wins.
 
-    Baseline rows that share a key keep the one of highest ``object_id``
-    (a partially aggregated ``max_by``, so a crowded key cannot skew it).
+    Baseline rows that share a key keep the one of highest ``object_id``.  Both
+    kinds meet in one grouping, so the changes are computed once.  A null name
+    matches nothing: there, changed and baseline rows form groups of their own.
     """
-    unchanged = unchanged_objects(inventory, changes)
     rest = [c for c in CHANGE_SUMMARY_COLUMNS if c not in GROUP_KEY]
-    best = (unchanged.groupBy(*GROUP_KEY)
-            .agg(F.max_by(F.struct(*rest), F.col("object_id")).alias("_row"))
-            .select(*GROUP_KEY, *[F.col("_row." + c).alias(c) for c in rest]))
-    return (changes.select(*CHANGE_SUMMARY_COLUMNS)
-            .unionByName(best.select(*CHANGE_SUMMARY_COLUMNS)))
+    changed, row = F.col("_changed"), F.struct(*rest)
+    both = changes.select(*CHANGE_SUMMARY_COLUMNS, F.lit(True).alias("_changed")).unionByName(
+        inventory.select(*CHANGE_SUMMARY_COLUMNS, F.lit(False).alias("_changed")))
+    merged = (both
+              .groupBy(*GROUP_KEY, F.when(F.col("name_key").isNull(), changed).alias("_own"))
+              .agg(F.collect_list(F.when(changed, row)).alias("_rows"),
+                   F.max_by(row, F.when(~changed, F.col("object_id"))).alias("_baseline")))
+    rows = F.when(F.size("_rows") > 0, F.col("_rows")).otherwise(F.array("_baseline"))
+    return merged.select(*GROUP_KEY, F.inline(rows)).select(*CHANGE_SUMMARY_COLUMNS)

@@ -67,6 +67,10 @@ RUN_LOG = _struct(
     ("last_change_time", TS), ("update_time", TS),
 )
 
+# Delivery of trace files: when each could first be read, and the events it holds.
+TRACE_EXPORTS = _struct(("export_id", L), ("exported_at", TS))
+EXPORT_EVENTS = _struct(("event_seq", L), ("export_id", L))
+
 # The published change set: one row per changed object.
 CHANGE_SET = _struct(
     ("source_name", S), ("db_name", S), ("name_key", S), ("obj_name", S),
@@ -91,4 +95,6 @@ ALL_TABLES = {
     "source_settings": SOURCE_SETTINGS,
     "run_results": RUN_RESULTS,
     "run_log": RUN_LOG,
+    "trace_exports": TRACE_EXPORTS,
+    "export_events": EXPORT_EVENTS,
 }

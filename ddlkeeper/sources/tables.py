@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from ddlkeeper import schemas
@@ -89,6 +90,13 @@ def read_catalog(spark: SparkSession, data_dir: str) -> Catalog:
 
 
 def read_control_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Reads the settings table and the run log."""
-    return (read_table(spark, data_dir, "source_settings"),
-            read_table(spark, data_dir, "run_log"))
+    """The settings table and the run log; typed and empty where a store has none yet."""
+    def read(name: str) -> DataFrame:
+        try:
+            return read_table(spark, data_dir, name)
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return spark.createDataFrame([], schemas.ALL_TABLES[name])
+
+    return read("source_settings"), read("run_log")
