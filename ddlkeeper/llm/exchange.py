@@ -23,8 +23,9 @@ def bucket_of(keys: np.ndarray, buckets: int) -> np.ndarray:
     return ((mixed >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int32)
 
 
-def send(records: np.ndarray, keys: np.ndarray, buckets: int, kind: int = 0) -> pa.RecordBatch:
-    """One row for each bucket that gets records."""
+def send(records: np.ndarray, keys: np.ndarray, buckets: int, kind: int = 0,
+         pack: Callable[[np.ndarray], bytes] = np.ndarray.tobytes) -> pa.RecordBatch:
+    """One row for each bucket that gets records; ``pack`` makes its data."""
     to = bucket_of(keys, buckets)
     order = np.argsort(to, kind="stable")
     to, records = to[order], records[order]
@@ -32,7 +33,7 @@ def send(records: np.ndarray, keys: np.ndarray, buckets: int, kind: int = 0) ->
     ends = np.append(starts[1:], len(to))
     return pa.RecordBatch.from_arrays([
         pa.array(np.full(len(starts), kind, np.int32)), pa.array(to[starts]),
-        pa.array([records[a:b].tobytes() for a, b in zip(starts, ends, strict=True)], pa.binary())],
+        pa.array([pack(records[a:b]) for a, b in zip(starts, ends, strict=True)], pa.binary())],
         schema=SCHEMA)
 
 

@@ -1,4 +1,4 @@
-"""An interpolated modified Kneser-Ney bigram model: counted in Spark, stored as sorted hash arrays."""
+"""An interpolated modified Kneser-Ney trigram model: counted in Spark, stored as sorted hash arrays."""
 
 from __future__ import annotations
 
@@ -22,17 +22,24 @@ from ddlkeeper.session import materialize, new_run_dir
 
 #: Distinct words whose hashes a task remembers.
 WORDS = 500_000
-#: Words that make up this share of the corpus have their bigrams spread over all buckets.
+#: Words that make up this share of the corpus have their pairs spread over all buckets, and two of
+#: them in a row the triples that they begin.
 HOT_SHARE = 1 / 200
 
 BEGIN, END = np.uint64(1), np.uint64(2)  # stand before and after each text; no word hashes to them
 COUNTED = np.dtype([("word", "u8"), ("count", "u4")])
 PAIR = np.dtype([("left", "u8"), ("right", "u8"), ("count", "u4")])
-#: What a word adds up to: how often it occurs, after how many different words, and how many
-#: different words follow it once, twice, and more often.
-WORD = np.dtype([("word", "u8"), ("count", "u8"), ("after", "u4"), ("once", "u4"), ("twice", "u4"),
-                 ("more", "u4")])
-SUMS = ("count", "after", "once", "twice", "more")
+TRIPLE = np.dtype([("first", "u8"), ("left", "u8"), ("right", "u8"), ("count", "u4")])
+#: What a word adds up to: how often it occurs, after how many different words, the sum of its pairs'
+#: counts, and how many different words follow it with a count of one, two, and more.
+WORD = np.dtype([("word", "u8"), ("count", "u8"), ("follow", "u8"), ("after", "u4"), ("once", "u4"),
+                 ("twice", "u4"), ("more", "u4")])
+SUMS = ("count", "follow", "after", "once", "twice", "more")
+#: The same of two words in a row, from the triples that they begin.
+CONTEXT = np.dtype([("pair", "u8"), ("follow", "u4"), ("once", "u4"), ("twice", "u4"), ("more", "u4")])
+SINGLE = np.array((0, 1, 1, 0, 0), CONTEXT)  # followed by one word once
+#: What the triples' buckets send on.
+PAIRS, CONTEXTS, SIZES = 0, 1, 2
 
 
 class Model(NamedTuple):
@@ -44,7 +51,9 @@ class Model(NamedTuple):
     tokens: int
     words: int
     pairs: int
-    #: Discounts of pairs, and of words' numbers of different words before them, for 1, 2 and more.
+    #: Discounts of triples, and of pairs' and words' numbers of different words before them, for 1, 2
+    #: and more.
+    triple_discounts: tuple[float, float, float]
     pair_discounts: tuple[float, float, float]
     word_discounts: tuple[float, float, float]
     #: The share of probability that the words' discounts leave to words never seen.
@@ -83,6 +92,17 @@ def _pair_bucket_keys(left: np.ndarray, mixed: np.ndarray, hot: tuple[int, ...])
     return np.where(np.isin(left, np.array(hot, np.uint64)), mixed, left)
 
 
+def _before(found: np.ndarray) -> np.ndarray:
+    """For each word but the first, the word two places before it; BEGIN where the text has none."""
+    return np.where(found[:-1] == BEGIN, BEGIN, np.concatenate([[BEGIN], found[:-2]]))
+
+
+def _spread(first: np.ndarray, left: np.ndarray, hot: tuple[int, ...]) -> np.ndarray:
+    """Whether the triples that begin so are spread; only two frequent words can be a frequent pair."""
+    often = np.array(hot, np.uint64)
+    return np.isin(first, often) & np.isin(left, often)
+
+
 def _summed(records: np.ndarray, keys: np.ndarray, sums: tuple[str, ...]) -> np.ndarray:
     """One record for each key, with the named fields added up."""
     order = np.argsort(keys, kind="stable")
@@ -94,8 +114,43 @@ def _summed(records: np.ndarray, keys: np.ndarray, sums: tuple[str, ...]) -> np.
     return out
 
 
+def _pack(grams: np.ndarray) -> bytes:
+    """Pairs or triples in few bytes: their distinct words once, by frequency, and numbers for them."""
+    *names, count = grams.dtype.names
+    words, numbers, often = np.unique(np.concatenate([grams[name] for name in names]),
+                                      return_inverse=True, return_counts=True)
+    by_count = np.argsort(-often)
+    rank = np.empty(len(words), np.uint32)
+    rank[by_count] = np.arange(len(words))
+    numbers = rank[numbers].reshape(len(names), -1)
+    order = np.argsort(numbers[0], kind="stable")
+    columns = np.concatenate([numbers[:, order], grams[count][None, order]])
+    columns[0] = np.diff(columns[0], prepend=np.uint32(0))
+    planes = np.ascontiguousarray(columns).view(np.uint8).reshape(
+        len(columns), -1, 4).transpose(0, 2, 1)
+    return (np.array([len(words), len(grams)]).tobytes() + words[by_count].tobytes()
+            + pa.Codec("zstd", 1).compress(planes.tobytes(), asbytes=True))
+
+
+def _unpack(rows: list[bytes], kind: np.dtype) -> np.ndarray:
+    held = []
+    for row in rows:
+        n_words, n = np.frombuffer(row, np.int64, 2).tolist()
+        *names, count = kind.names
+        planes = np.frombuffer(pa.Codec("zstd").decompress(
+            row[16 + 8 * n_words:], 4 * n * len(kind.names)), np.uint8)
+        columns = planes.reshape(-1, 4, n).transpose(0, 2, 1).copy().view(np.uint32)[:, :, 0]
+        words = np.frombuffer(row, np.uint64, n_words, 16)
+        grams = np.empty(n, kind)
+        grams[count] = columns[-1]
+        for name, numbers in zip(names, [np.cumsum(columns[0]), *columns[1:-1]], strict=True):
+            grams[name] = words[numbers]
+        held.append(grams)
+    return np.concatenate(held)
+
+
 def _count(buckets: int, hot: tuple[int, ...] | None):
-    """Counts words, or pairs when ``hot`` is given, and sends them to their buckets."""
+    """Counts words, or triples when ``hot`` is given, and sends them to their buckets."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, held, size = _Hashes(), [], 0
 
@@ -104,12 +159,12 @@ def _count(buckets: int, hot: tuple[int, ...] | None):
             if hot is None:
                 records = _summed(records, records["word"], ("count",))
                 return exchange.send(records, records["word"], buckets)
-            mixed = _mixed(records["left"], records["right"])
-            records = _summed(records, mixed, ("count",))
-            mixed = _mixed(records["left"], records["right"])
-            records = records[np.argsort(records["left"], kind="stable")]  # packs better
-            mixed = _mixed(records["left"], records["right"])
-            return exchange.send(records, _pair_bucket_keys(records["left"], mixed, hot), buckets)
+            records = _summed(records, _mixed(_mixed(records["first"], records["left"]),
+                                              records["right"]), ("count",))
+            context = _mixed(records["first"], records["left"])
+            keys = np.where(_spread(records["first"], records["left"], hot),
+                            _mixed(context, records["right"]), context)
+            return exchange.send(records, keys, buckets, pack=_pack)
 
         for batch in slices(batches):
             found, _ = _tokens(batch.column("text").to_pylist(), hashes)
@@ -119,8 +174,9 @@ def _count(buckets: int, hot: tuple[int, ...] | None):
                 records = records[found != BEGIN]
                 records = _summed(records, records["word"], ("count",))
             else:
-                records = np.empty(max(0, len(found) - 1), PAIR)
-                records["left"], records["right"], records["count"] = found[:-1], found[1:], 1
+                records = np.empty(max(0, len(found) - 1), TRIPLE)
+                records["first"], records["count"] = _before(found), 1
+                records["left"], records["right"] = found[:-1], found[1:]
                 records = records[found[:-1] != END]
             held.append(records)
             size += len(records)
@@ -144,7 +200,7 @@ def _store(path: str, name: str, array: np.ndarray) -> None:
     files.move(own, f"{root}/{name}.npy")
 
 
-@lru_cache(4096)
+@lru_cache(1 << 15)
 def _mapped(path: str, name: str) -> np.ndarray | None:
     """A stored array mapped into memory; from a remote store it is copied to this worker's disk first."""
     files, root = fs.FileSystem.from_uri(path)
@@ -164,33 +220,103 @@ def _uri(path: str) -> str:
     return path if ":/" in path else f"file://{path}"
 
 
-def _merge_pairs(path: str, buckets: int):
-    """Stores each bucket's pairs and sends on what they say about their words."""
+def _store_counts(path: str, name: str, bucket: int, mixed: np.ndarray, counts: np.ndarray) -> None:
+    """Stores the hashes, which come in order, apart for counts of one and for others."""
+    often = counts > 1
+    _store(path, f"{name}-once-{bucket}", mixed[~often])
+    _store(path, f"{name}-often-{bucket}", mixed[often])
+    _store(path, f"{name}-counts-{bucket}", counts[often])
+
+
+def _store_contexts(path: str, name: str, bucket: int, contexts: np.ndarray) -> None:
+    _store(path, f"{name}-{bucket}", contexts["pair"].copy())
+    _store(path, f"{name}-facts-{bucket}", contexts)
+
+
+def _followers(out: np.ndarray, counts: np.ndarray) -> None:
+    """Notes for each record what its count adds to the words before it."""
+    out["follow"] = counts
+    for name, has in (("once", counts == 1), ("twice", counts == 2), ("more", counts > 2)):
+        out[name] = has
+
+
+def _sizes(counts: np.ndarray) -> np.ndarray:
+    """How many counts are 1, 2, 3 and 4, and how many there are."""
+    sizes = np.bincount(np.minimum(counts, 5), minlength=6)[1:5].astype(np.int64)
+    return np.append(sizes, len(counts))
+
+
+def _row(kind: int, bucket: int, data: bytes) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([kind], pa.int32()), pa.array([bucket], pa.int32()),
+                                       pa.array([data], pa.binary())], schema=exchange.SCHEMA)
+
+
+def _merge_triples(path: str, buckets: int, hot: tuple[int, ...]):
+    """Stores each bucket's triples and sends on the pairs that end them.
+
+    A pair counts once for each different word before it, and at a text's begin,
+    where no word can stand before it, as often as it occurs.
+    """
     def merge(groups: Iterator[tuple[int, list[bytes]]]) -> Iterator[pa.RecordBatch]:
         for bucket, data in groups:
-            pairs = np.frombuffer(b"".join(data), PAIR)
+            triples = _unpack(data, TRIPLE)
+            triples = _summed(triples, _mixed(_mixed(triples["first"], triples["left"]),
+                                              triples["right"]), ("count",))
+            pairs = np.empty(len(triples), PAIR)
+            pairs["left"], pairs["right"] = triples["left"], triples["right"]
+            begins = triples["left"] == BEGIN
+            pairs["count"] = np.where(begins, triples["count"], 1)
             pairs = _summed(pairs, _mixed(pairs["left"], pairs["right"]), ("count",))
-            mixed, often = _mixed(pairs["left"], pairs["right"]), pairs["count"] > 1
-            _store(path, f"once-{bucket}", mixed[~often])  # both in order of hash
-            _store(path, f"often-{bucket}", mixed[often])
-            _store(path, f"counts-{bucket}", pairs["count"][often])
+            yield exchange.send(pairs, _pair_bucket_keys(
+                pairs["left"], _mixed(pairs["left"], pairs["right"]), hot), buckets, PAIRS, _pack)
+
+            triples = triples[~begins]
+            context = _mixed(triples["first"], triples["left"])
+            _store_counts(path, "triples", bucket, _mixed(context, triples["right"]), triples["count"])
+            contexts = np.empty(len(triples), CONTEXT)
+            contexts["pair"] = context
+            _followers(contexts, triples["count"])
+            spread = _spread(triples["first"], triples["left"], hot)
+            own, shared = (_summed(x, x["pair"], CONTEXT.names[1:]) for x in (
+                contexts[~spread], contexts[spread]))
+            single = own["follow"] == 1  # most; their hash says all
+            _store(path, f"single-{bucket}", own["pair"][single])
+            _store_contexts(path, "contexts", bucket, own[~single])
+            if len(shared):
+                yield exchange.send(shared, shared["pair"], buckets, CONTEXTS)
+            yield _row(SIZES, bucket, _sizes(triples["count"]).tobytes())
+    return merge
+
+
+def _merge_pairs(path: str, buckets: int, hot: tuple[int, ...]):
+    """Stores each bucket's pairs and sends on what they say about their words."""
+    def merge(groups: Iterator[tuple[int, list[bytes]]]) -> Iterator[pa.RecordBatch]:
+        for kind, data in groups:
+            if kind == SIZES:
+                yield _row(4, 0, np.frombuffer(b"".join(data), np.int64).reshape(-1, 5).sum(0).tobytes())
+                continue
+            if kind == CONTEXTS:
+                contexts = np.frombuffer(b"".join(data), CONTEXT)
+                contexts = _summed(contexts, contexts["pair"], CONTEXT.names[1:])
+                bucket = int(exchange.bucket_of(contexts["pair"][:1].copy(), buckets)[0])
+                _store_contexts(path, "spread", bucket, contexts)
+                continue
+            pairs = _unpack(data, PAIR)
+            pairs = _summed(pairs, _mixed(pairs["left"], pairs["right"]), ("count",))
+            mixed = _mixed(pairs["left"], pairs["right"])
+            bucket = int(exchange.bucket_of(
+                _pair_bucket_keys(pairs["left"][:1], mixed[:1], hot), buckets)[0])
+            _store_counts(path, "pairs", bucket, mixed, pairs["count"])
             words = np.zeros(len(pairs), WORD)
             words["word"] = pairs["left"]
-            words["count"] = np.where(pairs["left"] == BEGIN, pairs["count"], 0)  # not among the words
-            for name, has in (("once", pairs["count"] == 1), ("twice", pairs["count"] == 2),
-                              ("more", pairs["count"] > 2)):
-                words[name] = has
+            _followers(words, pairs["count"])
             words = _summed(words, words["word"], SUMS)
             yield exchange.send(words, words["word"], buckets, 1)
             after = np.empty(len(pairs), COUNTED)
             after["word"], after["count"] = pairs["right"], 1
             after = _summed(after, after["word"], ("count",))
             yield exchange.send(after, after["word"], buckets, 2)
-            sizes = np.bincount(np.minimum(pairs["count"], 5), minlength=6)[1:5].astype(np.int64)
-            yield pa.RecordBatch.from_arrays([
-                pa.array([3], pa.int32()), pa.array([bucket], pa.int32()),
-                pa.array([np.append(sizes, len(pairs)).tobytes()], pa.binary())],
-                schema=exchange.SCHEMA)
+            yield _row(3, bucket, _sizes(pairs["count"]).tobytes())
     return merge
 
 
@@ -260,12 +386,13 @@ def train(docs: DataFrame) -> Model:
         F.col("x.counts") > tokens * HOT_SHARE).select("x.top").collect()
     hot = tuple(int(np.int64(r[0]).view(np.uint64)) for r in hot) + (int(BEGIN),)
 
-    merged = materialize(exchange.receive(
-        texts.mapInArrow(_count(buckets, hot), exchange.DDL), _merge_pairs(path, buckets),
-        exchange.DDL), "word_facts")
-    sizes = np.zeros(5, np.int64)
-    for row in merged.filter("kind = 3").select("data").toLocalIterator():  # a few numbers a bucket
-        sizes += np.frombuffer(row[0], np.int64)
+    triples = exchange.receive(texts.mapInArrow(_count(buckets, hot), exchange.DDL),
+                               _merge_triples(path, buckets, hot), exchange.DDL)
+    merged = materialize(exchange.receive(triples, _merge_pairs(path, buckets, hot), exchange.DDL,
+                                          by="kind"), "word_facts")
+    sizes = {3: np.zeros(5, np.int64), 4: np.zeros(5, np.int64)}  # of pairs and of triples
+    for row in merged.filter("kind > 2").select("kind", "data").toLocalIterator():  # a few numbers a bucket
+        sizes[row[0]] += np.frombuffer(row[1], np.int64)
     marked = lambda df, kind: df.select("bucket", F.concat(kind, "data").alias("data"))
     kind = lambda c: F.unhex(F.lpad(F.hex(c), 2, "0"))
     facts = marked(merged.filter("kind < 3"), kind(F.col("kind"))).union(
@@ -275,52 +402,72 @@ def train(docs: DataFrame) -> Model:
     n = [x or 0 for x in after.agg(*map(F.sum, after.columns)).first()]
     word_discounts = _discounts(n)
     many = max(0, words - n[0] - n[1])
-    pairs = int(sizes[4])
+    pairs = int(sizes[3][4])
     left = sum(d * c for d, c in zip(word_discounts, (n[0], n[1], many), strict=True))
-    return Model(path, buckets, hot, tokens, words, pairs, _discounts(sizes[:4].tolist()),
-                 word_discounts, left / pairs if pairs else 1.0)
+    return Model(path, buckets, hot, tokens, words, pairs, _discounts(sizes[4][:4].tolist()),
+                 _discounts(sizes[3][:4].tolist()), word_discounts, left / pairs if pairs else 1.0)
 
 
-def _look_up(keys: np.ndarray, to: np.ndarray, path: str, names: str, values: str | None,
-             out: np.ndarray) -> None:
-    """Sets ``out`` where a bucket's sorted keys hold a key; with no values, to 1."""
+def _look_up(keys: np.ndarray, to: np.ndarray, path: str, out: np.ndarray,
+             *tables: tuple[str, str | int | np.ndarray]) -> np.ndarray:
+    """``out``, set where a bucket's sorted keys hold a key: to the array of values named, or to one value."""
     order = np.lexsort((keys, to))
     heads = np.flatnonzero(np.diff(to[order], prepend=-1))
     for a, b in zip(heads.tolist(), [*heads[1:].tolist(), len(order)], strict=True):
-        bucket = to[order[a]]
-        stored = _mapped(path, f"{names}-{bucket}")
-        if stored is not None and len(stored):
-            wanted = keys[order[a:b]]
-            at = np.minimum(np.searchsorted(stored, wanted), len(stored) - 1)
-            has = stored[at] == wanted
-            out[order[a:b][has]] = _mapped(path, f"{values}-{bucket}")[at[has]] if values else 1
+        bucket, wanted = to[order[a]], keys[order[a:b]]
+        for names, values in tables:
+            stored = _mapped(path, f"{names}-{bucket}")
+            if stored is not None and len(stored):
+                at = np.minimum(np.searchsorted(stored, wanted), len(stored) - 1)
+                has = stored[at] == wanted
+                out[order[a:b][has]] = _mapped(path, f"{values}-{bucket}")[at[has]] if isinstance(
+                    values, str) else values
+    return out
+
+
+def _interpolated(count: np.ndarray, context: np.ndarray, discounts: tuple[float, float, float],
+                  lower: np.ndarray) -> np.ndarray:
+    """Chances from discounted counts; what the discounts spare goes by the ``lower`` chances.
+
+    After a context never seen, the lower chances hold.
+    """
+    follow = context["follow"].astype(np.float64)
+    spare = sum(d * context[name] for d, name in zip(discounts, ("once", "twice", "more"), strict=True))
+    seen = follow > 0
+    return np.where(seen, (count - _discount(count, discounts) + spare * lower)
+                    / np.where(seen, follow, 1), lower)
+
+
+def _discount(count: np.ndarray, discounts: tuple[float, float, float]) -> np.ndarray:
+    return np.array([0.0, *discounts])[np.minimum(count, 3).astype(np.int64)]
 
 
 def _score(model: Model, texts: list[str | None], hashes: _Hashes) -> list[np.ndarray]:
     """Per text: tokens, known tokens, the add-half unigram score and the model's score."""
     found, starts = _tokens(texts, hashes)
+    to_bucket = lambda keys: exchange.bucket_of(keys, model.buckets)
     distinct, place = np.unique(found, return_inverse=True)
-    facts = np.zeros(len(distinct), WORD)
-    _look_up(distinct, exchange.bucket_of(distinct, model.buckets), model.path, "words", "facts", facts)
-    own, context = facts[place[1:]], facts[place[:-1]]
+    facts = _look_up(distinct, to_bucket(distinct), model.path, np.zeros(len(distinct), WORD),
+                     ("words", "facts"))
+    own = facts[place[1:]]
+
+    first, left, right = _before(found), found[:-1], found[1:]
+    counts = lambda name: ((f"{name}-once", 1), (f"{name}-often", f"{name}-counts"))
+    mixed = _mixed(left, right)
+    pairs = _look_up(mixed, to_bucket(_pair_bucket_keys(left, mixed, model.hot)), model.path,
+                     np.zeros(len(mixed)), *counts("pairs"))
+    before = _mixed(first, left)
+    contexts = _look_up(before, to_bucket(before), model.path, np.zeros(len(before), CONTEXT),
+                        ("single", SINGLE), ("contexts", "contexts-facts"), ("spread", "spread-facts"))
+    mixed = _mixed(before, right)
+    triples = _look_up(mixed, to_bucket(np.where(_spread(first, left, model.hot), mixed, before)),
+                       model.path, np.zeros(len(mixed)), *counts("triples"))
 
-    mixed = _mixed(found[:-1], found[1:])
-    to = exchange.bucket_of(_pair_bucket_keys(found[:-1], mixed, model.hot), model.buckets)
-    count = np.zeros(len(mixed), np.float64)
-    _look_up(mixed, to, model.path, "once", None, count)
-    _look_up(mixed, to, model.path, "often", "counts", count)
-
-    discount = lambda c, d: np.choose(np.minimum(c, 3).astype(np.int64), [0.0, *d])
     after = own["after"].astype(np.float64)
-    word = (after - discount(after, model.word_discounts)) / max(1, model.pairs)
+    word = (after - _discount(after, model.word_discounts)) / max(1, model.pairs)
     word += model.unseen / (model.words + 1)
-    d = model.pair_discounts
-    # A word is followed as often as it occurs.
-    follow = context["count"].astype(np.float64)
-    spare = d[0] * context["once"] + d[1] * context["twice"] + d[2] * context["more"]
-    seen = follow > 0
-    follow = np.where(seen, follow, 1)
-    chance = np.where(seen, (count - discount(count, d) + spare * word) / follow, word)
+    chance = _interpolated(pairs, facts[place[:-1]], model.pair_discounts, word)
+    chance = _interpolated(triples, contexts, model.triple_discounts, chance)
 
     base = np.log10((own["count"] + 0.5) / (model.tokens + 0.5 * (model.words + 1)))
     real = found[1:] != BEGIN  # not the step from one text's end to the next one's begin

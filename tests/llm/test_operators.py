@@ -232,6 +232,57 @@ def test_language_model_is_a_distribution_and_beats_single_words(spark):
     assert language_model.score(df.limit(0), model).count() == 0
 
 
+def test_language_model_uses_two_words_of_context(spark):
+    rng = random.Random(6)
+    words = ["the", "of", "a"] * 40 + [f"w{i}" for i in range(400)]
+    texts = [" ".join(rng.choices(words, k=rng.randint(0, 60))) for _ in range(200)]
+    texts += ["we drink tea", "they drink soup"] * 9
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    model = language_model.train(df.repartition(3))
+
+    triples = Counter()
+    for text in texts:
+        marked = ["<", "<", *text.split(), ">"]
+        triples.update(zip(marked, marked[1:], marked[2:], strict=False))
+    pairs, after = Counter(), Counter()
+    for (_, b, c), n in triples.items():
+        pairs[b, c] += n if b == "<" else 1
+    for _, c in pairs:
+        after[c] += 1
+    triples = {k: n for k, n in triples.items() if k[1] != "<"}
+    followers = defaultdict(list)
+    for gram, n in [*triples.items(), *pairs.items()]:
+        followers[gram[:-1]].append(n)
+
+    def discounts(counts):
+        n = [max(1, sum(x == k for x in counts)) for k in range(1, 5)]
+        y = n[0] / (n[0] + 2 * n[1])
+        return [0, *(min(max(k - (k + 1) * y * n[k] / n[k - 1], 0.1), k - 0.1) for k in (1, 2, 3))]
+
+    by_length = {n: discounts(x.values()) for n, x in ((1, after), (2, pairs), (3, triples))}
+    cut = lambda n, size: by_length[size][min(n, 3)]
+
+    def chance(gram):
+        if len(gram) == 1:
+            spare = sum(cut(n, 1) for n in after.values()) / len(pairs)
+            return (after[gram[0]] - cut(after[gram[0]], 1)) / len(pairs) + spare / (len(after) + 1)
+        lower, counts = chance(gram[1:]), followers.get(gram[:-1])
+        if not counts:
+            return lower
+        n = (pairs if len(gram) == 2 else triples).get(gram, 0)
+        return (n - cut(n, len(gram)) + sum(cut(x, len(gram)) for x in counts) * lower) / sum(counts)
+
+    asked = [*texts, "we drink soup", "new drink tea", "the of new a"]
+    got = _by_id(language_model.score(spark.createDataFrame(list(enumerate(asked)), df.schema), model))
+    for i, text in enumerate(asked):
+        marked = ["<", "<", *text.split(), ">"]
+        want = sum(np.log10(chance(g)) for g in zip(marked, marked[1:], marked[2:], strict=False))
+        assert got[i].score == pytest.approx(want)
+    assert got[len(texts) - 2].score > got[len(texts)].score + 0.5  # "we" makes it tea
+    for context in (("the", "of"), ("we", "drink"), ("w1", "the")):
+        assert sum(chance((*context, w)) for w in [*after, "new"]) == pytest.approx(1)
+
+
 def test_urls_follow_the_longest_rule(spark):
     found = [("http://a.com/x", "com/", "allow"), ("https://m.Example.com/en/1?x", "example.com/en/", "block"),
              ("https://www.example.com/en/1", "www.example.com/en/", "allow"), ("http://q.net/fr/", "net/fr/", "block"),
