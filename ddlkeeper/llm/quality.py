@@ -50,29 +50,25 @@ def _occurrences(text: Column, characters: str) -> Column:
 def _repeated_words(found: Column) -> Column:
     """Words inside three-word windows that occur twice or more in the text.
 
-    Each window becomes one long: its position in the low bits, as many as the
-    text needs, below the high bits of its hash.  Sorting makes equal windows
-    neighbours; their positions are sorted again, and each adds the words up to
-    the next one, three at most.
+    Sorting the windows' hashes makes equal windows neighbours; their positions are
+    sorted again, and each adds the words up to the next one, three at most.
     """
     def covered(at: Column) -> Column:
         steps = F.transform(at, lambda p, k: F.least(
             F.lit(3), F.coalesce(F.get(at, k + 1), p + 3) - p))
         return F.aggregate(steps, F.lit(0).cast("long"), lambda a, b: a + b)
 
-    def repeated(w: Column, low: Column) -> Column:
-        """w: the words' hashes; low: a power of two above every position."""
-        keyed = F.transform(F.slice(w, 1, F.size(w) - 2), lambda x, i: F.xxhash64(
-            x, F.get(w, i + 1), F.get(w, i + 2)).bitwiseAND(-low).bitwiseOR(i))
-        equal = lambda a, b: F.coalesce(a.bitwiseXOR(b).bitwiseAND(-low) == 0, F.lit(False))
+    def repeated(w: Column) -> Column:
+        """w: the words' hashes."""
+        keyed = F.transform(F.slice(w, 1, F.size(w) - 2), lambda x, i: F.struct(
+            F.xxhash64(x, F.get(w, i + 1), F.get(w, i + 2)).alias("window"), i.alias("at")))
+        equal = lambda a, b: F.coalesce(a["window"] == b["window"], F.lit(False))
         marked = let(F.sort_array(keyed), lambda s: F.filter(s, lambda x, k: equal(
             x, F.get(s, k + 1)) | equal(x, F.get(s, k - 1))))
-        return let(F.sort_array(F.transform(marked, lambda x: x.bitwiseAND(low - 1))), covered)
+        return let(F.sort_array(F.transform(marked, lambda x: x["at"])), covered)
 
-    power = lambda w: F.call_function("shiftleft", F.lit(1).cast("long"), F.length(F.bin(F.size(w))))
     return F.when(F.size(found) < 4, F.lit(0).cast("long")).otherwise(
-        let(F.transform(found, lambda x: F.xxhash64(x)),
-            lambda w: let(power(w), lambda low: repeated(w, low))))
+        let(F.transform(found, lambda x: F.xxhash64(x)), repeated))
 
 
 def measures(text: Column) -> Column:

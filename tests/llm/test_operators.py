@@ -63,6 +63,13 @@ def test_quality_measures(docs):
     assert quality.keep_good(_empty(docs)).count() == 0
 
 
+def test_different_windows_of_a_long_text_are_no_repeats(spark):
+    # The hashes of the last two windows that begin with "a" differ in their low 21 bits only.
+    text = " ".join([*(f"x{i}" for i in range(1 << 20)), "a3647549 b c a5907866 b c"])
+    row = quality.judge(spark.createDataFrame([(text,)], "text string")).select("quality.*").first()
+    assert (row.n_words, row.n_repeat_words) == ((1 << 20) + 6, 0)
+
+
 def test_fingerprints_and_groups(docs):
     prints = {}
     for i, text in enumerate(_texts()):
