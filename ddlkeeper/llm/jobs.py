@@ -13,7 +13,7 @@ from ddlkeeper.session import new_run_dir
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its quality counts, whether the base rules reject it, and whether it is kept."""
-    judged = quality.judge(table(spark, data_dir, "documents").select("doc_id", "text"))
+    judged = quality.judge(table(spark, data_dir, "documents").select("doc_id", "text", "lang"))
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     return judged.select(
         "doc_id", *(F.col("quality")[c].alias(c) for c in counts),

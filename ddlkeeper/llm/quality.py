@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from ddlkeeper.llm.common import SPACE_CLASS, let, words
 
-#: Frequent function words of English, German, French and Spanish.
+#: Frequent function words of the languages in STOP_WORD_LANGUAGES.
 STOP_WORDS = (
     "the and of to in is that it with for on as by be are was this "
     "der die das und ist von zu mit auf den ein eine nicht für im "
     "le la les de des du et un une que qui en pour dans est par "
     "el los las y es una por con para se del no su").split()
+STOP_WORD_LANGUAGES = ("en", "de", "fr", "es")
 
 
 class Rule(NamedTuple):
@@ -71,8 +72,18 @@ def _repeated_words(found: Column) -> Column:
         let(F.transform(found, lambda x: F.xxhash64(x)), repeated))
 
 
-def measures(text: Column) -> Column:
-    """A struct of counts and ratios of a whole text; a null text counts as empty, with all of them 0."""
+def _has_stop_words(docs: DataFrame, lang: str) -> Column:
+    """Whether the list of function words covers a document's language; region codes are ignored."""
+    if lang not in docs.columns:
+        return F.lit(False)
+    return F.lower(F.regexp_extract(F.col(lang), "^[A-Za-z]*", 0)).isin(*STOP_WORD_LANGUAGES)
+
+
+def measures(text: Column, has_stop_words: Column) -> Column:
+    """A struct of counts and ratios of a whole text; a null text counts as empty, with all of them 0.
+
+    ``stop_word_ratio`` is null unless ``has_stop_words``.
+    """
     body = F.coalesce(text, F.lit(""))
     stop_words = [*STOP_WORDS, *(x.capitalize() for x in STOP_WORDS)]
     has_word = f"[^{SPACE_CLASS[1:]}"
@@ -97,7 +108,7 @@ def measures(text: Column) -> Column:
             c["n_symbols"].cast("long").alias("n_symbols"),
             lines_["dup"].cast("long").alias("n_dup_lines"),
             per_word(w["n_repeat_words"]).alias("repeat_ratio"),
-            per_word(w["n_stop_words"]).alias("stop_word_ratio"),
+            F.when(has_stop_words, per_word(w["n_stop_words"])).alias("stop_word_ratio"),
             per_word(w["word_chars"]).alias("mean_word_length"),
             per_word(c["n_symbols"]).alias("symbol_ratio"),
             per_word(c["n_exclamations"]).alias("exclamation_ratio"),
@@ -108,7 +119,7 @@ def measures(text: Column) -> Column:
 
 
 def broken_rules(quality: Column, rules: tuple[Rule, ...]) -> Column:
-    """The names of the rules that a text with these measures breaks."""
+    """The names of the rules that a text with these measures breaks; a null measure breaks none."""
     def breach(r: Rule) -> Column:
         x = quality[r.measure]
         out = F.lit(False)
@@ -121,20 +132,23 @@ def broken_rules(quality: Column, rules: tuple[Rule, ...]) -> Column:
     return F.array_compact(F.array(*map(breach, rules)))
 
 
-def judge(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text: str = "text") -> DataFrame:
+def judge(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text: str = "text",
+          lang: str = "lang") -> DataFrame:
     """``docs`` with its measures (``quality``) and the names of the rules it breaks (``broken``).
 
     The rules become one array expression over the measures; an empty array
     means that the document passes.  Every row of ``docs`` is returned, repeated
-    rows included; columns named ``quality`` or ``broken`` are replaced.
+    rows included; columns named ``quality`` or ``broken`` are replaced.  Function
+    words are judged only where column ``lang`` names a language of STOP_WORD_LANGUAGES.
     """
-    return docs.withColumn("quality", measures(F.col(text))).withColumn(
+    return docs.withColumn("quality", measures(F.col(text), _has_stop_words(docs, lang))).withColumn(
         "broken", broken_rules(F.col("quality"), rules))
 
 
-def keep_good(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
+def keep_good(docs: DataFrame, rules: tuple[Rule, ...] = RULES, lang: str = "lang") -> DataFrame:
     """The documents that break no rule, with their columns as they were.
 
     The filter is one expression that measures each text once.
     """
-    return docs.filter(F.size(let(measures(F.col("text")), lambda q: broken_rules(q, rules))) == 0)
+    found = measures(F.col("text"), _has_stop_words(docs, lang))
+    return docs.filter(F.size(let(found, lambda q: broken_rules(q, rules))) == 0)

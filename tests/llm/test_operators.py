@@ -63,6 +63,15 @@ def test_quality_measures(docs):
     assert quality.keep_good(_empty(docs)).count() == 0
 
 
+def test_function_words_are_asked_of_known_languages_only(spark):
+    text = " ".join(f"sana{i}" for i in range(60))
+    rows = [(lang, text) for lang in ("fi", "en", "de-AT", None)]
+    df = spark.createDataFrame(rows, "lang string, text string")
+    assert {r.lang: r.broken for r in quality.judge(df).collect()} == {
+        "fi": [], "en": ["no_running_text"], "de-AT": ["no_running_text"], None: []}
+    assert {r.lang for r in quality.keep_good(df).collect()} == {"fi", None}
+
+
 def test_different_windows_of_a_long_text_are_no_repeats(spark):
     # The hashes of the last two windows that begin with "a" differ in their low 21 bits only.
     text = " ".join([*(f"x{i}" for i in range(1 << 20)), "a3647549 b c a5907866 b c"])
