@@ -11,22 +11,33 @@ from ddlkeeper.session import materialize
 MARKS = "^((?:> ?)+)"
 
 
+def _marks(line: Column) -> Column:
+    return F.regexp_extract(line, MARKS, 1)
+
+
+def _body(line: Column) -> Column:
+    """A line without quote marks, in lower case and with single spaces."""
+    return F.btrim(F.regexp_replace(F.lower(F.substring(
+        line, F.length(_marks(line)) + 1, F.length(line))), "\\s+", " "))
+
+
+def _passage(body: Column) -> Column:
+    return F.xxhash64(body, F.length(body))
+
+
 def quoted_lines(messages: DataFrame, thread: str, order: str) -> DataFrame:
     """One row per line with a word: ``level`` of quotation (0: the message's own) and ``passage``.
 
     ``passage`` hashes the line without quote marks, in lower case and with single spaces.
     """
     lines = messages.select(thread, order, F.explode(F.split("text", "\n")).alias("line"))
-    marks = F.regexp_extract("line", MARKS, 1)
-    body = F.btrim(F.regexp_replace(F.lower(F.substring(
-        F.col("line"), F.length(marks) + 1, F.length("line"))), "\\s+", " "))
-    return lines.select(thread, order, F.length(F.translate(marks, " ", "")).alias("level"),
-                        body.alias("body")).filter("body <> ''").select(
-        thread, order, "level", F.xxhash64("body", F.length("body")).alias("passage"))
+    return lines.select(thread, order, F.length(F.translate(_marks(F.col("line")), " ", "")).alias("level"),
+                        _body(F.col("line")).alias("body")).filter("body <> ''").select(
+        thread, order, "level", _passage(F.col("body")).alias("passage"))
 
 
 def reply_links(messages: DataFrame, thread: str, order: str) -> DataFrame:
-    """``reply_to`` of every message that quotes an earlier one of its thread.
+    """``reply_to`` and the passages ``quoted`` of every message that quotes an earlier one of its thread.
 
     Each quoted passage belongs to the first message that has it as its own text,
     so a phrase that many messages share links to one of them only.  A message
@@ -36,9 +47,10 @@ def reply_links(messages: DataFrame, thread: str, order: str) -> DataFrame:
     origins = lines.filter("level = 0").groupBy(thread, "passage").agg(F.min(order).alias("origin"))
     votes = lines.filter("level > 0").join(origins, [thread, "passage"]).filter(
         F.col("origin") < F.col(order)).groupBy(thread, order, "level", "origin").agg(
-        F.count("*").alias("n"))
-    return votes.groupBy(thread, order).agg(F.min(F.struct(
-        "level", -F.col("n"), -F.col("origin"), "origin"))["origin"].alias("reply_to"))
+        F.count("*").alias("n"), F.collect_set("passage").alias("passages"))
+    return votes.groupBy(thread, order).agg(
+        F.min(F.struct("level", -F.col("n"), -F.col("origin"), "origin"))["origin"].alias("reply_to"),
+        F.array_distinct(F.flatten(F.collect_list("passages"))).alias("quoted"))
 
 
 def _roots(links: DataFrame, thread: str, order: str) -> DataFrame:
@@ -55,15 +67,24 @@ def _roots(links: DataFrame, thread: str, order: str) -> DataFrame:
             return up
 
 
-def own_text(text: Column) -> Column:
-    """A message's text without its quoted lines."""
-    return F.btrim(F.array_join(F.filter(F.split(text, "\n"), lambda x: ~x.startswith(">")), "\n"),
-                   F.lit(" \n\r"))
+def own_text(text: Column, quoted: Column) -> Column:
+    """A message's text without the lines that quote the passages ``quoted``.
+
+    Other lines with quote marks stay, as their content stands nowhere else; blank
+    ones go with the quotes around them.  With null for ``quoted``, all lines stay.
+    """
+    def stays(line: Column) -> Column:
+        body = _body(line)
+        return ~line.startswith(">") | ~((body == "") | F.array_contains(quoted, _passage(body)))
+
+    own = F.when(quoted.isNull(), text).otherwise(
+        F.array_join(F.filter(F.split(text, "\n"), stays), "\n"))
+    return F.btrim(own, F.lit(" \n\r"))
 
 
 def conversations(messages: DataFrame, thread: str = "conv_id", order: str = "turn",
                   role: str = "role") -> DataFrame:
-    """Every message without its quotes, and its place among the replies.
+    """Every message without its quotes of earlier ones, and its place among the replies.
 
     Columns: ``thread``, ``root`` (the message that the exchange began with),
     ``depth``, ``order``, ``reply_to``, ``role`` and ``text``.  Sorted by ``thread``,
@@ -77,4 +98,4 @@ def conversations(messages: DataFrame, thread: str = "conv_id", order: str = "tu
     return named.join(placed, [thread, order], "left").select(
         thread, F.coalesce("root", order).alias("root"),
         F.coalesce("depth", F.lit(0)).cast("int").alias("depth"), order, "reply_to", role,
-        own_text(F.col("text")).alias("text"))
+        own_text(F.col("text"), F.col("quoted")).alias("text"))

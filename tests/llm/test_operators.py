@@ -319,11 +319,13 @@ def test_quotes_become_links(spark):
     # Made-up messages.
     rows = [(1, 0, "u", "How do I\nsort a list?"), (1, 1, "a", "> How do I\n> sort a list?\nCall sorted."),
             (1, 2, "u", "> > how do i\n>  Call   sorted.\nThanks"), (1, 3, "u", ">sort a LIST?\nSame question"),
-            (1, 4, "u", "> nobody said this\nHm"), (2, 0, "u", None), (2, 1, "u", ""), (None, 0, "u", "> x")]
+            (1, 4, "u", "> nobody said this\nHm"),
+            (1, 5, "a", "> Thanks\n>\n>>> sorted([2, 1])\n[1, 2]"), (2, 0, "u", None), (2, 1, "u", ""), (None, 0, "u", "> x")]
     df = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
     got = {(r.conv_id, r.turn): (r.root, r.depth, r.reply_to, r.text) for r in quotes.conversations(df).collect()}
     assert got == {
         (1, 0): (0, 0, None, "How do I\nsort a list?"), (1, 1): (0, 1, 0, "Call sorted."),
-        (1, 2): (0, 2, 1, "Thanks"), (1, 3): (0, 1, 0, "Same question"), (1, 4): (4, 0, None, "Hm"),
-        (2, 0): (0, 0, None, None), (2, 1): (1, 0, None, ""), (None, 0): (0, 0, None, "")}
+        (1, 2): (0, 2, 1, "Thanks"), (1, 3): (0, 1, 0, "Same question"), (1, 4): (4, 0, None, "> nobody said this\nHm"),
+        (1, 5): (0, 3, 2, ">>> sorted([2, 1])\n[1, 2]"),
+        (2, 0): (0, 0, None, None), (2, 1): (1, 0, None, ""), (None, 0): (0, 0, None, "> x")}
     assert quotes.conversations(df.union(df)).count() == 2 * len(rows)
