@@ -196,6 +196,14 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", shingle: int = SHINGLE
 
 
 def keep_first(docs: DataFrame, key: str = "doc_id") -> DataFrame:
-    """One document of each near-duplicate group, the one with the smallest key; columns as they were."""
-    kept = near_duplicates(docs, key).filter(F.col(key) == F.col("component_id")).select(key)
-    return docs.join(kept.distinct(), key, "left_semi").dropDuplicates([key]).select(*docs.columns)
+    """One document of each near-duplicate group, the one with the smallest key; columns as they were.
+
+    Rows without a key come after all others.  Rows that share a key are told
+    apart by their texts, so each stays unless its text is a near copy.
+    """
+    own = F.struct(F.col(key).isNull().alias("no_key"), F.col(key).alias("key"),
+                   F.md5(F.coalesce("text", F.lit(""))).alias("digest"))
+    named = docs.withColumn("near_row", own)
+    kept = near_duplicates(named, "near_row").filter("near_row = component_id").select("near_row")
+    return named.join(kept.distinct(), "near_row", "left_semi").dropDuplicates(["near_row"]).select(
+        *docs.columns)

@@ -99,6 +99,15 @@ def test_fingerprints_and_groups(docs):
     assert simhash.near_duplicates(_empty(docs)).count() == 0
 
 
+def test_rows_with_null_or_shared_ids_stay_unless_near_copies(spark):
+    # Made-up texts.
+    rows = [(None, "one two three four"), (None, "red green blue"), (None, "red green  blue"),
+            (7, "up down left right"), (7, "sun moon stars"), (8, "Sun moon stars"), (9, "one two three four")]
+    kept = simhash.keep_first(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.text.split()[0]) for r in kept) == [
+        (0, "red"), (7, "sun"), (7, "up"), (9, "one")]
+
+
 @pytest.mark.parametrize("tile", [8, 4096])
 def test_links_in_tiles_lose_no_group(spark, tile):
     rng = np.random.default_rng(3)
