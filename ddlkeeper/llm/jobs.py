@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ddlkeeper.llm import (decontaminate, language_model, packing, quality, repeats, simhash,
-                            token_counts, token_files, urls)
+from ddlkeeper.llm import (alignment, decontaminate, language_model, languages, packing, phrases,
+                            quality, repeats, simhash, token_counts, token_files, urls)
 from ddlkeeper.llm.common import table, tokenizer_file
 from ddlkeeper.session import new_run_dir
 
@@ -81,3 +81,23 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return language_model.score(docs, model).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
         F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score", "perplexity")
+
+
+def tokenizer_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How two tokenizers' tokens of every document overlap, and how usual each overlap is."""
+    return alignment.link_frequencies(table(spark, data_dir, "documents"),
+                                      tokenizer_file("byte_bpe_50k.json"),
+                                      tokenizer_file("piece_bpe_32k.model"))
+
+
+def common_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words hold together best."""
+    return phrases.collocations(table(spark, data_dir, "documents"))
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document as its text tells it, learnt from two thirds of the documents."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+    model = languages.fit(docs.filter(~held_out))
+    return languages.predict(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
