@@ -15,13 +15,14 @@ from pyspark.sql import functions as F
 
 from ddlkeeper.functions import text
 from ddlkeeper.functions.times import ts_lit
-from ddlkeeper.operators import activity, checks, publication, runs
+from ddlkeeper.operators import activity, checks, deliveries, publication, references, runs
 from ddlkeeper.operators import events as ev
 from ddlkeeper.operators import inventory as inv
 from ddlkeeper.operators import scripts
 from ddlkeeper.plans import changes as ch
 from ddlkeeper.plans import continuing, rounds, run_store, script_store
 from ddlkeeper.session import new_run_dir
+from ddlkeeper.sources import deliveries as exports_store
 from ddlkeeper.sources import ingest, sinks, store
 from ddlkeeper.sources.tables import read_catalog, read_table, stream_path, table_path
 from ddlkeeper.streaming import change_sets as stream_changes
@@ -563,3 +564,34 @@ def continue_collection(spark: SparkSession, data_dir: str, first_now="2026-05-1
     continuing.collect_next(spark, events.join(delivered, "event_seq", "left_semi"), cat, root,
                             first_now, eol)
     return continuing.collect_next(spark, events, cat, root, now, eol)
+
+
+def module_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which modules mention which objects, for impact analysis and to find dangling references."""
+    return references.module_references(
+        catalog_inventory(spark, data_dir), read_table(spark, data_dir, "object_texts"),
+        resolve_table_type_names(spark, data_dir))
+
+
+def watermark_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Changes that past polls skipped, and when a later poll collected them after all."""
+    return deliveries.watermark_loss(
+        _accepted(spark, data_dir, keep=[]), read_table(spark, data_dir, "trace_exports"),
+        read_table(spark, data_dir, "export_events"), read_table(spark, data_dir, "past_polls"))
+
+
+def append_exports(spark: SparkSession, data_dir: str, cuts=(REPORT_SINCE,),
+                   root: str | None = None) -> DataFrame:
+    """Loads the trace exports into one lasting event table and reports what each export added.
+
+    ``cuts`` are the times at which what was delivered so far is loaded; a last
+    load takes the rest.  ``root`` is the store that the loads add to; a new one
+    by default.
+    """
+    root = root or new_run_dir(spark, "append_exports")
+    events, exports = _events(spark, data_dir), read_table(spark, data_dir, "trace_exports")
+    listings = read_table(spark, data_dir, "export_events")
+    for cut in [*cuts, None]:
+        delivered = exports if cut is None else exports.where(F.col("exported_at") <= ts_lit(cut))
+        exports_store.append_exports(spark, events, delivered, listings, root)
+    return exports_store.export_ledger(spark, root)

@@ -34,3 +34,18 @@ def dense_sequence(df: DataFrame, key: Column, segment_bits: int, tie_breakers:
             .join(offsets, "_seg", "inner")
             .withColumn(name, (F.col("_offset") + F.col("_pos")).cast("long"))
             .drop("_key", "_seg", "_pos", "_offset"))
+
+
+def running_total(df: DataFrame, value: str, segment: Column, order: list[str], name: str) -> DataFrame:
+    """Adds ``name``, the sum of ``value`` up to each row in the order given.
+
+    ``segment`` must grow with the order (such as the day of a time); only one
+    segment's rows and one row for each segment meet in a task.
+    """
+    cut = df.withColumn("_seg", segment)
+    before = Window.orderBy("_seg").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (cut.groupBy("_seg").agg(F.sum(value).alias("_sum"))
+               .select("_seg", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_carry")))
+    inside = Window.partitionBy("_seg").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return (cut.withColumn("_inside", F.sum(value).over(inside)).join(carried, "_seg")
+            .withColumn(name, F.col("_carry") + F.col("_inside")).drop("_seg", "_inside", "_carry"))

@@ -70,6 +70,9 @@ RUN_LOG = _struct(
 # Delivery of trace files: when each could first be read, and the events it holds.
 TRACE_EXPORTS = _struct(("export_id", L), ("exported_at", TS))
 EXPORT_EVENTS = _struct(("event_seq", L), ("export_id", L))
+# Completed collections: when, and from which watermark (or all events).
+PAST_POLLS = _struct(("poll_id", L), ("source_name", S), ("polled_at", TS), ("since", TS),
+                     ("is_first_run", B))
 
 # The published change set: one row per changed object.
 CHANGE_SET = _struct(
@@ -97,4 +100,5 @@ ALL_TABLES = {
     "run_log": RUN_LOG,
     "trace_exports": TRACE_EXPORTS,
     "export_events": EXPORT_EVENTS,
+    "past_polls": PAST_POLLS,
 }
