@@ -180,6 +180,37 @@ def format_audit_lines(accepted: DataFrame) -> DataFrame:
 TRAIL_SLICE_SECONDS = 3600
 
 
+def slice_groups(accepted: DataFrame, slice_seconds: int = TRAIL_SLICE_SECONDS) -> DataFrame:
+    """What each time slice adds to each changed object; :func:`change_groups` merges the slices.
+
+    Slices are numbered in ``_slice``.  ``_chunk`` holds the slice's audit lines
+    in order, NULL when every line is NULL.
+    """
+    line = text.audit_line(F.col("change_time"), F.col("login_name"), F.col("operation"),
+                           F.col("server_name"))
+    latest = F.struct("change_time", "event_seq")
+    keyed = (accepted
+             .withColumn("name_key", text.name_key(F.col("obj_name")))
+             .withColumn("_slice", F.floor(epoch_micros(F.col("change_time"))
+                                           / (slice_seconds * 1_000_000))))
+    return (keyed.groupBy("source_name", "db_name", "name_key", "object_type", "_slice")
+            .agg(F.max("object_id").alias("_id"),
+                 F.max("change_time").alias("_time"),
+                 F.count(F.lit(1)).alias("_n"),
+                 F.max(latest).alias("_latest"),
+                 F.max_by(F.struct("operation", "obj_name"), latest).alias("_last"),
+                 F.collect_list(F.when(line.isNotNull(), F.struct(
+                     F.col("change_time"), F.col("event_seq"),
+                     text.xml_escape(line).alias("line")))).alias("_lines"))
+            .withColumn("_chunk", F.when(F.size("_lines") > 0, F.concat(
+                text.ordered_join(F.col("_lines"), "line", text.LF), F.lit(text.LF)))))
+
+
+def joined_chunks(chunks: Column) -> Column:
+    """An object's audit trail from its slices' chunks (structs of slice and chunk)."""
+    return F.when(F.size(chunks) > 0, text.ordered_join(chunks, "_chunk", ""))
+
+
 def change_groups(accepted: DataFrame, slice_seconds: int = TRAIL_SLICE_SECONDS) -> DataFrame:
     """Everything known per changed object, from the accepted events.
 
@@ -197,39 +228,20 @@ def change_groups(accepted: DataFrame, slice_seconds: int = TRAIL_SLICE_SECONDS)
     collects or sorts more than one slice of an object's lines; only the
     finished trail, which is one string by definition, meets in one row.
     """
-    line = text.audit_line(F.col("change_time"), F.col("login_name"), F.col("operation"),
-                           F.col("server_name"))
-    latest = F.struct("change_time", "event_seq")
-    keyed = (accepted
-             .withColumn("name_key", text.name_key(F.col("obj_name")))
-             .withColumn("_slice", F.floor(epoch_micros(F.col("change_time"))
-                                           / (slice_seconds * 1_000_000))))
-    key = ["source_name", "db_name", "name_key", "object_type"]
-    sliced = (keyed.groupBy(*key, "_slice")
-              .agg(F.max("object_id").alias("_id"),
-                   F.max("change_time").alias("_time"),
-                   F.count(F.lit(1)).alias("_n"),
-                   F.max(latest).alias("_latest"),
-                   F.max_by(F.struct("operation", "obj_name"), latest).alias("_last"),
-                   F.collect_list(F.when(line.isNotNull(), F.struct(
-                       F.col("change_time"), F.col("event_seq"),
-                       text.xml_escape(line).alias("line")))).alias("_lines"))
-              .withColumn("_chunk", F.when(F.size("_lines") > 0, F.concat(
-                  text.ordered_join(F.col("_lines"), "line", text.LF), F.lit(text.LF)))))
-    g = (sliced.groupBy(*key)
+    g = (slice_groups(accepted, slice_seconds)
+         .groupBy("source_name", "db_name", "name_key", "object_type")
          .agg(F.max("_id").alias("object_id"),
               F.max("_time").alias("last_change_time"),
               F.sum("_n").alias("event_count"),
               F.max_by("_last", "_latest").alias("_last"),
               F.collect_list(F.when(F.col("_chunk").isNotNull(),
                                     F.struct("_slice", "_chunk"))).alias("_chunks")))
-    trail = F.when(F.size("_chunks") > 0, text.ordered_join(F.col("_chunks"), "_chunk", ""))
     return g.select(
         "source_name", "db_name", "name_key", "object_type", "object_id",
         "last_change_time", "event_count",
         F.col("_last.obj_name").alias("obj_name"),
         F.col("_last.operation").alias("last_operation"),
-        trail.alias("operation_text"),
+        joined_chunks(F.col("_chunks")).alias("operation_text"),
     )
 
 

@@ -8,6 +8,7 @@ map-side, through which Catalyst still pushes later filters to the scan.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -72,23 +73,25 @@ class Catalog:
     index_keys: DataFrame
 
 
-def read_catalog(spark: SparkSession, data_dir: str) -> Catalog:
-    """Reads the eight snapshot relations; repeated object and column rows count once."""
-    def r(name: str) -> DataFrame:
-        return read_table(spark, data_dir, name)
-
+def catalog_of(read: Callable[[str], DataFrame]) -> Catalog:
+    """The catalog whose relations ``read`` gives by name."""
     return Catalog(
-        databases=r("source_databases"),
-        objects=r("catalog_objects"),
-        table_types=r("table_types"),
-        texts=r("object_texts"),
-        types=r("type_names"),
-        columns=r("table_columns"),
-        indexes=r("index_defs"),
-        index_keys=r("index_keys"),
+        databases=read("source_databases"),
+        objects=read("catalog_objects"),
+        table_types=read("table_types"),
+        texts=read("object_texts"),
+        types=read("type_names"),
+        columns=read("table_columns"),
+        indexes=read("index_defs"),
+        index_keys=read("index_keys"),
     )
 
 
+def read_catalog(spark: SparkSession, data_dir: str) -> Catalog:
+    """Reads the eight snapshot relations; repeated object and column rows count once."""
+    return catalog_of(lambda name: read_table(spark, data_dir, name))
+
+
 def read_control_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The settings table and the run log; typed and empty where a store has none yet."""
     def read(name: str) -> DataFrame:

@@ -3,16 +3,19 @@ batching, late files, replays, restarts and interrupted commits."""
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
-from ddlkeeper import jobs, oracle
+from ddlkeeper import jobs, oracle, schemas
 from ddlkeeper.operators import runs
 from ddlkeeper.plans import changes as ch
 from ddlkeeper.plans import run_store, script_store
-from ddlkeeper.sources import store
+from ddlkeeper.sources import ingest, store
 from ddlkeeper.sources.tables import read_catalog, read_table
 from ddlkeeper.streaming import change_sets, run_results
+from tests import builders as b
 from tests.compare import diff, duck, rows_of_spark, rows_of_sql
 from tests.conftest import data_root
 
@@ -71,6 +74,34 @@ def test_replaying_a_stream_batch_changes_nothing(spark, scratch):
         change_sets.stored_events(spark, root).distinct())
 
 
+def test_a_batch_reads_only_the_days_it_touches_and_the_newest_catalog(spark, scratch):
+    root, stored = f"{scratch}/days", f"{scratch}/catalog"
+    objects = [(1, "dbo", "p", "P ", None), (2, "dbo", "q", "P ", None)]
+
+    def publish(text):
+        cat = b.catalog(spark, objects=objects, texts=[(1, text), (2, text)])
+        ingest.commit_catalog(spark, dict(zip(schemas.CATALOG_RELATIONS, (
+            cat.databases, cat.objects, cat.table_types, cat.texts, cat.types, cat.columns, cat.indexes,
+            cat.index_keys), strict=True)), stored)
+
+    def scripts():
+        return {r.obj_name: (r.source_code[-1], r.operation_text.count("\n"), r.last_operation)
+                for r in change_sets.current_change_table(spark, root).collect()}
+
+    publish("1")
+    first = [b.event(1, 1, "p", 8272, 46, "2026-05-01 10:00:00"), b.event(2, 2, "q", 8272, 46, "2026-05-02 10:00:00")]
+    late = [b.event(3, 1, "p", 8272, 164, "2026-05-02 09:00:00"), first[1]]
+    change_sets.process_batch(spark, b.events(spark, first), 0, stored, root)
+    publish("2")
+    change_sets.process_batch(spark, b.events(spark, first), 0, stored, root)  # a replay, under its own catalog
+    assert scripts() == {"p": ("1", 1, "CREATE"), "q": ("1", 1, "CREATE")}
+    for _ in range(2):  # "q" has no new event, so its script stays
+        change_sets.process_batch(spark, b.events(spark, late), 1, stored, root)
+        assert scripts() == {"p": ("2", 2, "ALTER"), "q": ("1", 1, "CREATE")}
+    plan = change_sets.stored_events(spark, root, [20574])._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^]]*slice#\d+L? = 20574", plan), plan
+
+
 def test_run_stream_applies_late_runs_in_call_order_and_logs_each_once(spark, scratch):
     results = read_table(spark, _data(), "run_results", dedupe=False)
     settings = read_table(spark, _data(), "source_settings")
