@@ -22,8 +22,17 @@ def ts_lit(value: str | dt.datetime | None) -> Column:
 
 
 def epoch_micros(ts: Column) -> Column:
-    """Microseconds since 1970-01-01 of a zone-less time."""
-    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts)
+    """Microseconds since 1970-01-01 of a zone-less time, from its parts.
+
+    Spark's own difference passes through the session's zone, where clock
+    changes take hours away or add them.
+    """
+    minutes = (F.unix_date(ts.cast("date")).cast("long") * 24 + F.hour(ts)) * 60 + F.minute(ts)
+    return minutes * 60_000_000 + (F.extract(F.lit("SECOND"), ts) * 1_000_000).cast("long")
+
+
+def micros_between(start: Column, end: Column) -> Column:
+    return epoch_micros(end) - epoch_micros(start)
 
 
 def second_boundaries(start: Column, end: Column) -> Column:

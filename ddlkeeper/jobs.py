@@ -10,6 +10,8 @@ they read back.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -444,9 +446,13 @@ def load_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_change_set(spark: SparkSession, data_dir: str, since=REPORT_SINCE,
-                     eol: str = text.LF) -> DataFrame:
-    """Commits the change set with script file names and reads it back."""
-    root = new_run_dir(spark, "write_change_set")
+                     eol: str = text.LF, root: str | None = None) -> DataFrame:
+    """Commits the change set with script file names and reads it back.
+
+    In a lasting store ``root``, a rerun for the same ``since`` replaces what the
+    one before it delivered.
+    """
+    root = root or new_run_dir(spark, "write_change_set")
     poll_id = f"since@{since}"
     changes = ch.collect_changes(_events(spark, data_dir), read_catalog(spark, data_dir), since,
                                  False, eol)
@@ -513,9 +519,12 @@ def stream_run_results(spark: SparkSession, data_dir: str,
                                   max_files_per_trigger)
 
 
-def record_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records the reported runs in a run store; returns each run's outcome."""
-    root = new_run_dir(spark, "record_runs")
+def record_runs(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Records the reported runs in a run store; returns the outcome of each one not recorded before.
+
+    ``root`` is a lasting store; a new one by default.
+    """
+    root = root or new_run_dir(spark, "record_runs")
     run_store.init_store(spark, root, _settings(spark, data_dir), _log(spark, data_dir))
     return run_store.record_runs(spark, root, _results(spark, data_dir), tag="batch")
 
@@ -595,3 +604,24 @@ def append_exports(spark: SparkSession, data_dir: str, cuts=(REPORT_SINCE,),
         delivered = exports if cut is None else exports.where(F.col("exported_at") <= ts_lit(cut))
         exports_store.append_exports(spark, events, delivered, listings, root)
     return exports_store.export_ledger(spark, root)
+
+
+def continue_run_log(spark: SparkSession, data_dir: str, cuts=("2026-05-17 00:00:00", "2026-05-24 00:00:00"),
+                     root: str | None = None) -> DataFrame:
+    """Source state after each of several calls that report runs, earlier ones again and again.
+
+    Each call is handed all runs before one of ``cuts``, a last one all runs.
+    ``root`` is the store that the calls share; a new one by default.
+    """
+    root, calls = root or new_run_dir(spark, "continue_run_log"), []
+    run_store.init_store(spark, root, _settings(spark, data_dir), _log(spark, data_dir))
+    for call_no, cut in enumerate([*cuts, None], 1):
+        reported = _results(spark, data_dir)
+        run_store.record_runs(spark, root, reported if cut is None else reported.where(
+            F.col("run_time") < ts_lit(cut)), tag=f"call-{call_no}")
+        calls.append(run_store.current_settings(spark, root)
+                     .join(run_store.logged_runs(spark, root), "source_name", "left")
+                     .select(F.lit(call_no).alias("call_no"), "source_name", "last_update", "last_change_time",
+                             "last_success_time", "is_last_success",
+                             F.coalesce("n_logged", F.lit(0)).alias("n_logged")))
+    return reduce(DataFrame.unionByName, calls)

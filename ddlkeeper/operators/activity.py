@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ddlkeeper.functions import codes, text
-from ddlkeeper.functions.times import epoch_micros
+from ddlkeeper.functions.times import epoch_micros, micros_between
 from ddlkeeper.operators.events import GROUP_KEY, TRAIL_SLICE_SECONDS
 from ddlkeeper.operators.scripts import name_index
 
@@ -141,8 +141,7 @@ def out_of_order_events(accepted: DataFrame, segment: int = SEQ_SEGMENT) -> Data
                .withColumn("prior_max", F.greatest("_inside", "_carry")))
     return (scanned.where(F.col("change_time") < F.col("prior_max"))
             .select("source_name", "event_seq", "change_time", "prior_max",
-                    F.floor(F.timestamp_diff("MICROSECOND", F.col("change_time"),
-                                             F.col("prior_max")) / 1000).cast("long")
+                    F.floor(micros_between(F.col("change_time"), F.col("prior_max")) / 1000).cast("long")
                     .alias("lag_ms")))
 
 
@@ -344,6 +343,5 @@ def object_timeline(accepted: DataFrame, slice_seconds: int = TRAIL_SLICE_SECOND
             .select(*GROUP_KEY, "step", "event_seq", "change_time", "operation", "login_name",
                     F.col("_p.operation").alias("prev_operation"),
                     F.col("_p.login_name").alias("prev_login"),
-                    F.floor(F.timestamp_diff("MICROSECOND", F.col("_p.change_time"),
-                                             F.col("change_time")) / 1000).cast("long")
+                    F.floor(micros_between(F.col("_p.change_time"), F.col("change_time")) / 1000).cast("long")
                     .alias("gap_ms")))

@@ -31,9 +31,6 @@ LOG_COLUMNS = [
     "last_change_time", "update_time",
 ]
 
-# Runs numbered per segment of 2**20 consecutive run_seq values.
-RUN_SEQ_SEGMENT_BITS = 20
-
 # A source whose last success is younger than this needs no full first run.
 FIRST_RUN_THRESHOLD_SECONDS = 3600
 
@@ -110,13 +107,13 @@ def assign_log_ids(rows: DataFrame, log: DataFrame | None = None,
 
     ``id = max(stored id) + n`` where ``n`` numbers the new rows 1, 2, … in
     ``run_seq`` (call) order across all sources, as an identity column would.
-    The numbering is a segmented prefix count, not a global ``row_number``,
-    so no task holds all rows.  The stored maximum is ``base_id`` when the
+    The rows are numbered in even ranges of ``run_seq``, so no task holds them
+    all, however far apart their numbers lie.  The stored maximum is ``base_id`` when the
     caller knows it (a store keeps it with each commit), else a scalar
     subquery over ``log``.  Running twice on the same inputs gives the same ids.
     """
     base = F.lit(base_id).cast("long") if base_id is not None else max_log_id(log).scalar()
-    numbered = dense_sequence(rows, F.col("run_seq"), RUN_SEQ_SEGMENT_BITS, [], "_n")
+    numbered = dense_sequence(rows, F.col("run_seq"), [], "_n")
     return numbered.withColumn("id", base + F.col("_n")).drop("_n")
 
 

@@ -31,9 +31,6 @@ RESULT_COLUMNS = [
 NO_SNAPSHOT = "no catalog snapshot for this source"
 CAPTURE_OFF = "change capture is off for this source"
 
-# Hash segments for numbering a round's runs: 2**14 segments over the 64-bit hash.
-ROUND_SEGMENT_BITS = 50
-
 
 def changes_dir(root: str) -> str:
     return f"{root.rstrip('/')}/changes"
@@ -87,8 +84,7 @@ def number_runs(results: DataFrame) -> DataFrame:
     """
     second = F.floor(epoch_micros(F.col("run_time")) / 1_000_000).cast("long")
     base = second * (1 << 32)
-    numbered = dense_sequence(results, F.xxhash64("source_name"), ROUND_SEGMENT_BITS,
-                              ["source_name"], "_n")
+    numbered = dense_sequence(results, F.xxhash64("source_name"), ["source_name"], "_n")
     return numbered.withColumn("run_seq", base + F.col("_n")).drop("_n")
 
 

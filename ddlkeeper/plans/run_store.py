@@ -4,8 +4,8 @@ The store (see :mod:`ddlkeeper.sources.store`) holds, per commit:
 
 * ``log``: the run-log rows appended by that commit (all parts together are the log);
 * ``seen``: the ``run_seq`` of every run the commit processed, so a batch
-  that is recorded again logs nothing twice (partitioned by ``run_seq``
-  range, so a batch reads only the ranges it touches);
+  that is recorded again logs nothing twice (sorted, and its range noted in the
+  commit, so a batch reads only what it can overlap);
 * ``rejected``: runs the log cannot hold, with a reason (quarantine);
 * ``state``: per source, the last run and the last success so far, merged
   across commits by ``run_seq`` so runs that arrive late still apply in call
@@ -36,12 +36,7 @@ RUN_STATE = T.StructType([
         T.StructField("run_seq", T.LongType()), T.StructField("run_time", T.TimestampNTZType()),
         T.StructField("last_change_time", T.TimestampNTZType())])),
 ])
-SEEN = T.StructType([T.StructField("run_seq", T.LongType()),
-                     T.StructField("seq_bucket", T.LongType())])
-
-# ``seen`` is partitioned by run_seq >> SEEN_BUCKET_BITS, so a batch reads only
-# the buckets its own run_seq values fall in, not every run ever recorded.
-SEEN_BUCKET_BITS = 20
+SEEN = T.StructType([T.StructField("run_seq", T.LongType())])
 REJECTED = T.StructType(list(schemas.RUN_RESULTS.fields) + [
     T.StructField("reason", T.StringType())])
 OUTCOME = T.StructType([
@@ -58,10 +53,6 @@ def _max_id_of(spark: SparkSession, root: str):
     return meta
 
 
-def _seq_bucket(col):
-    return F.shiftright(col, SEEN_BUCKET_BITS)
-
-
 def init_store(spark: SparkSession, root: str, settings: DataFrame, log: DataFrame) -> None:
     """Loads the settings and the existing run log as the store's first version.
 
@@ -83,13 +74,25 @@ def base_log_id(commits: list[store.Commit]) -> int:
     return max(ids, default=0)
 
 
-def seen_runs(spark: SparkSession, root: str, commits: list[store.Commit],
-              buckets: list[int] | None = None) -> DataFrame:
-    """``run_seq`` values already recorded, read only from the given buckets when known."""
-    seen = store.read_frame(spark, root, "seen", SEEN, commits)
-    if buckets is not None:
-        seen = seen.where(F.col("seq_bucket").isin(buckets))
-    return seen
+def _fresh_runs(spark: SparkSession, root: str, results: DataFrame,
+                commits: list[store.Commit]) -> tuple[DataFrame, dict]:
+    """The reported runs not recorded yet, and their range of ``run_seq``.
+
+    Commits outside the range are not opened, and of the others Spark reads
+    only the parts of files whose runs lie in it.  Every frame of a commit
+    derives from the fresh runs, so they are kept until it is written (a lost
+    block is recomputed from its lineage).
+    """
+    batch = results.select(*schemas.RUN_RESULTS.fieldNames()).distinct()
+    low, high = batch.agg(F.min("run_seq"), F.max("run_seq")).first()
+    seen = store.read_frame(spark, root, "seen", SEEN, store.overlapping(commits, "seen", low, high))
+    fresh = batch.join(seen.where(F.col("run_seq").between(F.lit(low), F.lit(high))), "run_seq", "left_anti")
+    return (fresh.select(*schemas.RUN_RESULTS.fieldNames()).persist(StorageLevel.MEMORY_AND_DISK),
+            {"low": low, "high": high})
+
+
+def _seen_frame(fresh: DataFrame) -> DataFrame:
+    return fresh.select("run_seq").repartitionByRange("run_seq").sortWithinPartitions("run_seq")
 
 
 def current_settings(spark: SparkSession, root: str) -> DataFrame:
@@ -123,19 +126,14 @@ def append_runs(spark: SparkSession, root: str, results: DataFrame,
     commits = store.list_commits(spark, root)
     settings = store.read_frame(spark, root, "settings", schemas.SOURCE_SETTINGS,
                                 [c for c in commits if "settings" in c.frames][-1:])
-    batch = (results.select(*schemas.RUN_RESULTS.fieldNames()).distinct()
-             .withColumn("seq_bucket", _seq_bucket(F.col("run_seq"))))
-    buckets = [r.seq_bucket for r in batch.select("seq_bucket").distinct().collect()]
-    fresh = (batch.join(seen_runs(spark, root, commits, buckets), ["seq_bucket", "run_seq"],
-                        "left_anti").drop("seq_bucket")
-             .persist(StorageLevel.MEMORY_AND_DISK))
+    fresh, span = _fresh_runs(spark, root, results, commits)
     rows, rejected = runs.append_run_log(fresh, settings, base_id=base_log_id(commits))
     c = store.commit(spark, root, {
         "log": rows.select(*runs.LOG_COLUMNS),
         "appended": rows.select(*APPENDED.fieldNames()),
-        "seen": fresh.select("run_seq", _seq_bucket(F.col("run_seq")).alias("seq_bucket")),
+        "seen": _seen_frame(fresh),
         "rejected": rejected.select(*REJECTED.fieldNames()),
-    }, tag=tag, partition_by={"seen": ["seq_bucket"]}, meta_from_written=_max_id_of(spark, root))
+    }, tag=tag, meta=span, meta_from_written=_max_id_of(spark, root))
     fresh.unpersist()
     return store.read_frame(spark, root, "appended", APPENDED, [c])
 
@@ -156,15 +154,7 @@ def record_runs(spark: SparkSession, root: str, results: DataFrame,
     state = store.read_frame(spark, root, "state", RUN_STATE,
                              [c for c in commits if "state" in c.frames][-1:])
 
-    batch = (results.select(*schemas.RUN_RESULTS.fieldNames()).distinct()
-             .withColumn("seq_bucket", _seq_bucket(F.col("run_seq"))))
-    # The batch's run_seq ranges: a handful of values, used as a partition filter.
-    buckets = [r.seq_bucket for r in batch.select("seq_bucket").distinct().collect()]
-    seen = seen_runs(spark, root, commits, buckets)
-    # Every committed frame derives from the fresh runs; keep them for the
-    # duration of the commit (a lost block is recomputed from its lineage).
-    fresh = (batch.join(seen, ["seq_bucket", "run_seq"], "left_anti").drop("seq_bucket")
-             .persist(StorageLevel.MEMORY_AND_DISK))
+    fresh, span = _fresh_runs(spark, root, results, commits)
     rows, rejected = runs.append_run_log(fresh, settings, base_id=base_log_id(commits))
     new_state = runs.merge_run_state(state, runs.run_state(fresh))
     new_settings = runs.apply_run_state(base, new_state)
@@ -176,12 +166,18 @@ def record_runs(spark: SparkSession, root: str, results: DataFrame,
                        .alias("state_updated")))
     c = store.commit(spark, root, {
         "log": rows.select(*runs.LOG_COLUMNS),
-        "seen": fresh.select("run_seq", _seq_bucket(F.col("run_seq")).alias("seq_bucket")),
+        "seen": _seen_frame(fresh),
         "rejected": rejected.select(*REJECTED.fieldNames()),
         "state": new_state,
         "settings": new_settings,
         "outcome": outcome,
-    }, tag=tag, meta=extra_meta, partition_by={"seen": ["seq_bucket"]},
+    }, tag=tag, meta=span | (extra_meta or {}),
         meta_from_written=_max_id_of(spark, root))
     fresh.unpersist()
     return store.read_frame(spark, root, "outcome", OUTCOME, [c])
+
+
+def logged_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Per source name: how many recorded runs entered the log."""
+    outcomes = store.read_frame(spark, root, "outcome", OUTCOME, store.list_commits(spark, root))
+    return outcomes.where("logged").groupBy("source_name").agg(F.count(F.lit(1)).alias("n_logged"))

@@ -27,17 +27,16 @@ COUNTS = T.StructType([*_EXPORT, T.StructField("n_events", T.LongType()),
                        T.StructField("n_new", T.LongType())])
 
 
-def _credits(spark: SparkSession, root: str, commits: list[store.Commit], low: int,
-             high: int) -> DataFrame:
+def _credits(spark: SparkSession, root: str, commits: list[store.Commit], low: int | None,
+             high: int | None) -> DataFrame:
     """Who is credited with the stored events from ``low`` to ``high``.
 
     Loads outside the range are not opened, and of the others Spark reads only
     the parts of files whose events lie in it.
     """
-    near = [c for c in commits if "credits" in c.frames and c.meta.get("low") is not None
-            and c.meta["low"] <= high and c.meta["high"] >= low]
+    near = store.overlapping(commits, "credits", low, high)
     return (store.read_frame(spark, root, "credits", CREDITS, near)
-            .where(F.col("event_seq").between(low, high))
+            .where(F.col("event_seq").between(F.lit(low), F.lit(high)))
             .groupBy("event_seq").agg(F.min(F.struct("exported_at", "export_id")).alias("_held")))
 
 
@@ -60,10 +59,7 @@ def append_exports(spark: SparkSession, events: DataFrame, exports: DataFrame, l
                          .join(rows.select("event_seq"), "event_seq", "left_semi"), "listed_events")
     low, high = listed.agg(F.min("event_seq"), F.max("event_seq")).first()
     first = listed.groupBy("event_seq").agg(F.min(F.struct("exported_at", "export_id")).alias("_first"))
-    if low is not None:
-        first = first.join(_credits(spark, root, commits, low, high), "event_seq", "left")
-    else:
-        first = first.withColumn("_held", F.lit(None).cast(first.schema["_first"].dataType))
+    first = first.join(_credits(spark, root, commits, low, high), "event_seq", "left")
     moved = materialize(first.where(F.col("_held").isNull() | (F.col("_first") < F.col("_held"))),
                         "moved_credits")
 

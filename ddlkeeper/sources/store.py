@@ -117,6 +117,16 @@ def read_frame(spark: SparkSession, root: str, name: str, schema: T.StructType,
             .parquet(*paths).select(*schema.fieldNames()))
 
 
+def overlapping(commits: list[Commit], name: str, low: int | None, high: int | None) -> list[Commit]:
+    """Commits whose frame ``name`` can hold keys from ``low`` to ``high``.
+
+    They note the range of their keys as ``low`` and ``high`` in their metadata,
+    null when the frame is empty.
+    """
+    return [c for c in commits if name in c.frames and None not in (low, high, c.meta.get("low"))
+            and c.meta["low"] <= high and c.meta["high"] >= low]
+
+
 def latest_meta(commits: list[Commit], key: str):
     """The value of ``key`` in the newest commit whose metadata has it, or None."""
     for c in reversed(commits):

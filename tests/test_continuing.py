@@ -8,6 +8,7 @@ from ddlkeeper import jobs, schemas
 from ddlkeeper.plans import changes as ch
 from ddlkeeper.plans import continuing
 from ddlkeeper.session import new_run_dir
+from ddlkeeper.sources import sinks
 from ddlkeeper.sources.tables import read_control_tables
 from tests import builders as b
 from tests.compare import diff, rows_of_spark
@@ -59,3 +60,12 @@ def test_first_runs_scan_the_events_once(spark):
     rows = jobs.add_baseline(spark, f"{data_root()}/sf0.001")
     plan = rows._jdf.queryExecution().optimizedPlan().toString()
     assert sum("event_class" in line and "Relation" in line for line in plan.splitlines()) == 1
+
+
+def test_jobs_on_a_lasting_store_replace_or_skip(spark):
+    data_dir, root = f"{data_root()}/sf0.001", new_run_dir(spark, "test_lasting")
+    first = rows_of_spark(jobs.write_change_set(spark, data_dir, root=f"{root}/changes"))
+    assert rows_of_spark(jobs.write_change_set(spark, data_dir, root=f"{root}/changes")) == first
+    assert rows_of_spark(sinks.read_change_set(spark, f"{root}/changes")) == first
+    assert jobs.record_runs(spark, data_dir, root=f"{root}/runs").count() > 0
+    assert jobs.record_runs(spark, data_dir, root=f"{root}/runs").count() == 0

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from ddlkeeper import oracle
@@ -24,9 +25,11 @@ def test_out_of_order_scan_carries_across_narrow_segments(spark):
         assert got == want, (segment, diff(got, want))
 
 
-def test_dense_sequence_numbers_every_row_once_in_order(spark):
-    df = spark.range(0, 5000).select((F.col("id") * 37 % 5003 - 2000).alias("k"))
-    for bits in (0, 3, 10, 40):
-        got = [(r.k, r.n) for r in dense_sequence(df, F.col("k"), bits, [], "n").collect()]
-        got.sort()
-        assert [n for _, n in got] == list(range(1, 5001)), bits
+@pytest.mark.parametrize("step", [1, 1 << 40])
+def test_dense_sequence_numbers_close_and_sparse_keys_in_even_ranges(spark, step):
+    df = spark.range(0, 5000).select(((F.col("id") * 37 % 5003 - 2000) * step).alias("k"))
+    for partitions in (1, 7, None):
+        got = [(r.k, r.n) for r in dense_sequence(df, F.col("k"), [], "n", partitions).collect()]
+        assert [n for _, n in sorted(got)] == list(range(1, 5001)), partitions
+    ranges = df.repartitionByRange(7, "k").groupBy(F.spark_partition_id()).count().collect()
+    assert len(ranges) == 7 and max(r["count"] for r in ranges) < 2000
