@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import re
 import sys
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate, chain, count, pairwise
+from itertools import accumulate, chain, count
 
 import numpy as np
 import pyarrow as pa
@@ -19,23 +20,29 @@ from ddlkeeper.llm.common import slices
 from ddlkeeper.llm.tokens import ByteLevelEncoder
 from ddlkeeper.session import materialize
 
-#: Distinct words whose alignment a worker remembers; beyond this it starts afresh.
-WORDS = 400_000
+#: Distinct words whose alignment a worker remembers; beyond this it forgets the half used least.
+WORDS = 500_000
 #: Counted pairs of ids that are sent to the workers at once, 13 bytes each.
 PAIRS_AT_ONCE = 4_000_000
 
 MARK = "▁"  # stands for a space inside a sentencepiece vocabulary
 #: Neither tokenizer joins text across the space before a word, but for texts with such spaces.
 _MIXED_SPACE = re.compile(r"\s \s?| \s| \Z")
+#: A word of Latin letters, marks after it and a next line's word, which A always cuts apart.
+_LATIN = "[A-Za-zÀ-ÖØ-öø-ɏ]"
+_PARTS = re.compile(rf"( ?{_LATIN}+)([.,;:!?]*)(\n?)((?:(?<=\n){_LATIN}+)?)")
+_MARKED_WORD = re.compile(f"{_LATIN}[.,;:!?]")
+#: The alignment of what a tokenizer does not give back byte for byte.
+NOTHING = (None, (0, 0, 0, 0), b"")
 _BYTE = re.compile("<0x([0-9A-F]{2})>")
 
 
 def groups(a_ends: list[int], b_ends: list[int]) -> Iterator[tuple[int, int, int, int]]:
     """Where tokens of both lists end at the same byte: each group's bounds in A and in B."""
     a_index, b_index = dict(zip(a_ends, count(1))), dict(zip(b_ends, count(1)))
-    i = j = 0
-    for end in sorted(a_index.keys() & b_index.keys()):
-        yield i, (i := a_index[end]), j, (j := b_index[end])
+    ends = sorted(a_index.keys() & b_index.keys())
+    a_cuts, b_cuts = [a_index[end] for end in ends], [b_index[end] for end in ends]
+    return zip([0, *a_cuts], a_cuts, [0, *b_cuts], b_cuts)
 
 
 def links(i: int, j: int, a_ends: list[int], b_ends: list[int]) -> Iterator[tuple[int, int]]:
@@ -81,29 +88,47 @@ class Aligner:
         self.a_bytes = [bytes(map(byte.get, x)) if byte.keys() >= set(x) else x.encode() for x in names]
         self.b_bytes = [self._piece_bytes(self.b.id_to_piece(i)) for i in range(self.b.get_piece_size())]
         self.a_sizes, self.b_sizes = list(map(len, self.a_bytes)), list(map(len, self.b_bytes))
+        # B cuts there too, unless its vocabulary joins letters with marks; then words stay whole.
+        joins = any(_MARKED_WORD.search(self.b.id_to_piece(i)) for i in range(len(self.b_bytes)))
+        self.parts = re.compile("(.*)", re.DOTALL) if joins else _PARTS
         #: Pairs of ids are stored as one number, a * base + b.
         self.base = len(self.b_bytes)
         self.pair = np.min_scalar_type(len(names) * self.base)
-        self.forget()
+        self.codes = _Codes()
+        #: The alignment of each part of a word.
+        self.known: dict[str, tuple] = {}
+        self.shown: list[str | None] = []
+        self.sizes = np.zeros((0, 4), np.int64)
+        self.flat, self.ends = np.zeros(0, self.pair), np.zeros(1, np.int64)
+        self.uses = np.zeros(0, np.int64)
 
     @staticmethod
     def _piece_bytes(piece: str) -> bytes:
         byte = _BYTE.fullmatch(piece)
         return bytes.fromhex(byte[1]) if byte else piece.replace(MARK, " ").encode()
 
-    def forget(self) -> None:
-        self.codes = _Codes()
-        self.shown: list[str | None] = []
-        self.sizes = np.zeros((0, 4), np.int64)
-        self.flat, self.ends = np.zeros(0, self.pair), np.zeros(1, np.int64)
-
-    def align(self, data: bytes, a: list[int], b: list[int]) -> tuple[str | None, tuple, list[int]]:
+    def forget_rare(self) -> None:
+        keep = np.sort(np.argsort(-self.uses, kind="stable")[:WORDS // 2])
+        words, self.codes, self.known = list(self.codes), _Codes(), {}
+        for i in keep.tolist():
+            self.codes[words[i]] = len(self.codes)
+        self.shown = [self.shown[i] for i in keep.tolist()]
+        self.flat, steps = self._links_of(keep)
+        self.sizes, self.ends, self.uses = self.sizes[keep], steps, self.uses[keep] // 2
+
+    def _links_of(self, code: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The links of these words one after another, and where each word's begin."""
+        sizes = self.sizes[code, 3]
+        steps = np.concatenate([[0], np.cumsum(sizes)])
+        return self.flat[np.arange(steps[-1]) + np.repeat(self.ends[code] - steps[:-1], sizes)], steps
+
+    def align(self, data: bytes, a: list[int], b: list[int]) -> tuple[str | None, tuple, bytes]:
         """The groups as text, the numbers of tokens, groups and links, and the links; none if bytes differ."""
         if b"".join(map(self.a_bytes.__getitem__, a)) != data or b"".join(
                 map(self.b_bytes.__getitem__, b)) != data:
-            return None, (0, 0, 0, 0), []
-        a_ends = list(accumulate(map(self.a_sizes.__getitem__, a)))
-        b_ends = list(accumulate(map(self.b_sizes.__getitem__, b)))
+            return NOTHING
+        a_ends = list(accumulate([self.a_sizes[x] for x in a]))
+        b_ends = list(accumulate([self.b_sizes[x] for x in b]))
         shown, found, base = [], [], self.base
         for i, k, j, m in groups(a_ends, b_ends):
             if k - i == m - j == 1:
@@ -112,32 +137,41 @@ class Aligner:
             else:
                 shown.append(f"{','.join(map(str, a[i:k]))}|{','.join(map(str, b[j:m]))}")
                 found += [a[x] * base + b[y] for x, y in links(i, j, a_ends, b_ends)]
-        return ";".join(shown), (len(a), len(b), len(shown), len(found)), found
+        return (";".join(shown), (len(a), len(b), len(shown), len(found)),
+                array(self.pair.char, found).tobytes())
 
     def _learn(self) -> None:
         words, self.codes.fresh = self.codes.fresh, []
-        if not words:
-            return
-        ids, bounds = self.a.encode(words)
+        parts = [[x for x in m.groups() if x] if (m := self.parts.fullmatch(w)) else [w] for w in words]
+        fresh = list(dict.fromkeys(x for own in parts for x in own if x not in self.known))
+        ids, bounds = self.a.encode(fresh)
         ids, bounds = ids.tolist(), bounds.tolist()
-        a = [ids[i:j] for i, j in pairwise(bounds)]
+        self.a.forget()  # what it remembers is in the alignments
         # After a line feed, which never joins, the model adds no mark of its own.
-        b = [x[2:] for x in self.b.encode(["\n" + w for w in words], num_threads=1)]
-        found = [self.align(w.encode(), x, y) for w, x, y in zip(words, a, b, strict=True)]
-        self._add(found)
-
-    def _add(self, found: list[tuple]) -> None:
+        b = self.b.encode(["\n" + x for x in fresh], num_threads=1)
+        for i, x in enumerate(fresh):
+            self.known[x] = self.align(x.encode(), ids[bounds[i]:bounds[i + 1]], b[i][2:])
+        found = [self._joined([self.known[x] for x in own]) for own in parts]
         self.shown += [x[0] for x in found]
-        sizes = np.array([x[1] for x in found], np.int64)
+        sizes = np.array([x[1] for x in found], np.int64).reshape(-1, 4)
         self.sizes = np.concatenate([self.sizes, sizes])
-        self.flat = np.concatenate([self.flat, np.fromiter(
-            chain.from_iterable(x[2] for x in found), self.pair, int(sizes[:, 3].sum()))])
+        self.uses = np.concatenate([self.uses, np.zeros(len(sizes), np.int64)])
+        self.flat = np.concatenate([self.flat, np.frombuffer(b"".join([x[2] for x in found]), self.pair)])
         self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes[:, 3])])
 
+    @staticmethod
+    def _joined(parts: list[tuple]) -> tuple:
+        if len(parts) == 1:
+            return parts[0]
+        shown, sizes, found = zip(*parts, strict=True)
+        if None in shown:
+            return NOTHING
+        return ";".join(shown), tuple(map(sum, zip(*sizes, strict=True))), b"".join(found)
+
     def texts(self, texts: list[str | None]) -> list[tuple]:
         """Per text: its groups as text, four numbers as in :meth:`align`, and its links as bytes."""
         if len(self.codes) > WORDS:
-            self.forget()
+            self.forget_rare()
         codes = []
         for text in texts:
             if not text or _MIXED_SPACE.search(" " + text):
@@ -145,6 +179,8 @@ class Aligner:
             else:
                 codes.append(list(map(self.codes.__getitem__, [" " + w for w in text.split(" ")])))
         self._learn()
+        used = np.fromiter(chain.from_iterable(filter(None, codes)), np.int64)
+        self.uses += np.bincount(used, minlength=len(self.uses))
         out = []
         for text, found in zip(texts, codes, strict=True):
             if not text:
@@ -153,17 +189,15 @@ class Aligner:
                 shown, sizes, pairs = self.align(
                     b" " + text.encode(), self.a.encode([" " + text])[0].tolist(),
                     self.b.encode(text))
-                out.append((shown or "", *sizes, np.array(pairs, self.pair).tobytes()))
+                out.append((shown or "", *sizes, pairs))
             else:
                 shown = list(map(self.shown.__getitem__, found))
                 if None in shown:
                     out.append(("", 0, 0, 0, 0, b""))
                     continue
                 code = np.array(found)
-                sizes = self.sizes[code]
-                steps = np.concatenate([[0], np.cumsum(sizes[:, 3])])
-                source = np.arange(steps[-1]) + np.repeat(self.ends[code] - steps[:-1], sizes[:, 3])
-                out.append((";".join(shown), *sizes.sum(0).tolist(), self.flat[source].tobytes()))
+                pairs, _ = self._links_of(code)
+                out.append((";".join(shown), *self.sizes[code].sum(0).tolist(), pairs.tobytes()))
         return out
 
 

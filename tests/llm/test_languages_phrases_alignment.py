@@ -177,3 +177,14 @@ def test_alignment_equals_brute_force(spark, monkeypatch, at_once):
             n_a, n_b, groups.count("|"), len(links), groups and sha256(groups.encode()).hexdigest()), texts[i]
         assert (r.count_sum, r.n_best) == (sum(counts[x] for x in links),
                                            sum(counts[x] == best[x[1]] for x in links))
+
+
+def test_forgotten_words_are_aligned_again(monkeypatch):
+    paths = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
+    rng = random.Random(2)
+    texts = [_prose(rng, "bb", 30) for _ in range(40)]
+    want = alignment.Aligner(*paths).texts(texts)
+    monkeypatch.setattr(alignment, "WORDS", 50)
+    aligner = alignment.Aligner(*paths)
+    assert [x for text in texts for x in aligner.texts([text])] == want
+    assert len(aligner.codes) < 150
