@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ddlkeeper.llm import decontaminate, packing, quality, repeats, simhash
-from ddlkeeper.llm.common import table, tokenizer_file
+from ddlkeeper.llm.common import free_name, table, tokenizer_file
 from ddlkeeper.session import materialize
 
 
@@ -35,7 +35,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without the passages that stand in earlier ones."""
-    return _resized(repeats.remove_repeats(docs).select(*docs.columns))
+    return _resized(repeats.remove_repeats(docs, into=free_name(docs, "removal")).select(*docs.columns))
 
 
 def benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

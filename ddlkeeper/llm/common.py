@@ -23,6 +23,12 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.element_at(F.transform(F.array(value), use), 1)
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, or that with a number if ``df`` has such a column."""
+    taken = {c.lower() for c in df.columns}
+    return next(x for x in (name, *(f"{name}_{i}" for i in range(len(taken)))) if x.lower() not in taken)
+
+
 def words(text: Column) -> Column:
     """The words of a text (runs of non-spaces); null and blank texts have none."""
     trimmed = F.btrim(F.coalesce(text, F.lit("")), F.lit(SPACES))

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from ddlkeeper.llm.common import slices
+from ddlkeeper.llm.common import free_name, slices
 
 #: Words of a phrase; an item of fewer words is one phrase.
 PHRASE = 10
@@ -103,7 +103,7 @@ class Phrases:
         for item, text in items:
             words = [self.numbers.setdefault(w, len(self.numbers) + 1) for w in folded_words(text)]
             for i in range(max(1, len(words) - length + 1) if words else 0):
-                found.setdefault(tuple(words[i:i + length]), set()).add(item)
+                found.setdefault(tuple(words[i:i + length]), set()).update([item] if item is not None else [])
         self.items = [sorted(x) for x in found.values()]
         self.sizes = np.fromiter(map(len, found), np.int64, len(found))
         self.table = np.full((len(found), length), -1)
@@ -163,30 +163,32 @@ def _merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
 
 
 def find_items(docs: DataFrame, items: DataFrame, item: str = "item_id", phrase: int = PHRASE,
-               at_once: int = ITEMS) -> DataFrame:
+               at_once: int = ITEMS, into: str = "contamination") -> DataFrame:
     """``docs`` with what each text shares with the benchmark ``items`` (columns ``item`` and ``text``).
 
-    Adds ``contamination``: ``n_words``, ``items`` (found item ids as strings,
+    Adds the column ``into``: ``n_words``, ``items`` (found item ids as strings,
     sorted) and ``spans`` (merged byte spans of hit words).  The items are
     searched for ``at_once`` at a time, each time in one pass over the
     documents, so what a task holds of them stays bounded.  Null texts have no
-    words; items without words are never found; repeated rows stay.
+    words; items without words are never found; those without an id hit words, but
+    are not named.  Repeated rows stay, and a column that is called ``into`` is replaced.
     """
     marks = "struct<n_words: bigint, n_hit: bigint, items: array<string>, spans: array<struct<start: bigint, end: bigint>>>"
-    out = docs.withColumn("contamination", F.lit(None).cast(marks))
+    out = docs.withColumn(into, F.lit(None).cast(marks))
     rows = items.select(F.col(item).cast("string"), "text").toLocalIterator()
     block: list[Row] = []
     blocks = 0
     for row in rows:
         block.append(tuple(row))
         if len(block) == at_once:
-            out, block, blocks = _search(out, block, phrase), [], blocks + 1
-    return _search(out, block, phrase) if block or not blocks else out
+            out, block, blocks = _search(out, block, phrase, into), [], blocks + 1
+    return _search(out, block, phrase, into) if block or not blocks else out
 
 
-def _search(docs: DataFrame, items: list[tuple[str, str | None]], phrase: int) -> DataFrame:
+def _search(docs: DataFrame, items: list[tuple[str | None, str | None]], phrase: int,
+            into: str) -> DataFrame:
     phrases = Phrases(items, phrase)
-    place = docs.columns.index("contamination")
+    place = docs.columns.index(into)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -195,7 +197,7 @@ def _search(docs: DataFrame, items: list[tuple[str, str | None]], phrase: int) -
             for text, old, (n, hit, found) in zip(texts, before, phrases.search(texts), strict=True):
                 spans = _spans(text, hit) if hit.any() else []
                 n_hit = int(hit.sum())
-                if old and old["items"]:
+                if old and old["spans"]:
                     spans += [(s["start"], s["end"]) for s in old["spans"]]
                     found = found.union(old["items"])
                     n_hit = sum(len((text or "").encode()[a:b].translate(_FOLD).split())
@@ -209,12 +211,16 @@ def _search(docs: DataFrame, items: list[tuple[str, str | None]], phrase: int) -
 
 
 def remove_items(docs: DataFrame, items: DataFrame, item: str = "item_id") -> DataFrame:
-    """The documents without the passages that benchmark items share with them; columns as they were."""
-    found = find_items(docs, items, item)
+    """The documents without the passages that benchmark items share with them; columns as they were.
+
+    Null texts stay null.
+    """
+    into = free_name(docs, "contamination")
+    found = find_items(docs, items, item, into=into)
     data = F.encode("text", "utf-8")
-    ends = F.concat(F.array(F.lit(0).cast("long")), F.col("contamination.spans.end"))
-    starts = F.concat(F.col("contamination.spans.start"), F.array(F.octet_length("text").cast("long")))
+    ends = F.concat(F.array(F.lit(0).cast("long")), F.col(f"{into}.spans.end"))
+    starts = F.concat(F.col(f"{into}.spans.start"), F.array(F.octet_length("text").cast("long")))
     kept = F.transform(F.arrays_zip(ends.alias("a"), starts.alias("b")), lambda s: F.decode(
         F.substring(data, (s["a"] + 1).cast("int"), (s["b"] - s["a"]).cast("int")), "utf-8"))
-    return found.withColumn("text", F.when(F.size("contamination.items") == 0, F.col("text"))
+    return found.withColumn("text", F.when(F.size(f"{into}.spans") == 0, F.col("text"))
                             .otherwise(F.array_join(kept, ""))).select(*docs.columns)

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from ddlkeeper.llm import exchange
-from ddlkeeper.llm.common import slices
+from ddlkeeper.llm.common import free_name, slices
+from ddlkeeper.operators.sequence import dense_sequence
 from ddlkeeper.session import materialize
 
 MIN_BYTES, ANCHOR_BYTES = 100, 32
@@ -331,21 +332,37 @@ def _kept(text: bytes, spans: np.ndarray) -> bytes:
     return b"".join(text[a:b] for a, b in zip(cuts[::2], cuts[1::2], strict=True))
 
 
-def remove_repeats(docs: DataFrame, key: str = "doc_id") -> DataFrame:
-    """``docs`` without the passages that stand earlier in the corpus, and with ``removal``.
+def _numbered(docs: DataFrame, key: str, number: str) -> DataFrame:
+    """``docs`` with ``number``, by which documents are told apart and come before one another.
+
+    It is the key itself, unless rows share one; then they are numbered by key and text.
+    """
+    own = F.coalesce(F.col(key).cast("long"), F.lit(-1 << 63))
+    keyed = docs.withColumn(number, own)
+    if keyed.groupBy(number).count().filter("count > 1").isEmpty():
+        return keyed
+    rows = docs.select(F.struct("*").alias("row"), own.alias("key"), F.md5("text").alias("digest"))
+    dealt = materialize(dense_sequence(rows, F.col("key"), ["digest"], number), "numbered_documents")
+    return dealt.select("row.*", number)
+
+
+def remove_repeats(docs: DataFrame, key: str = "doc_id", into: str = "removal") -> DataFrame:
+    """``docs`` without the passages that stand earlier in the corpus, and with the column ``into``.
 
     Earlier means a smaller ``key``, or an earlier start in the same text.  Each
     byte covered by a repeated passage goes; what is repeated is judged on the
-    texts as given.  ``removal`` holds ``n_bytes``, ``n_removed``, ``n_spans`` and
+    texts as given.  ``into`` holds ``n_bytes``, ``n_removed``, ``n_spans`` and
     ``kept_sha256``, the digest of the bytes left.  In ``text``, characters that
     were cut apart are dropped.  Null texts count as empty and stay null.  Rows
-    that repeat a key are taken for one document; a null key counts as the smallest.
+    that share a key are documents of their own, in an order by their texts' digests; a null
+    key counts as the smallest.  A column that is called ``into`` is replaced.
     """
-    place = docs.columns.index("text")
-    keyed = docs.withColumn("removal_key", F.coalesce(F.col(key).cast("long"), F.lit(-1 << 63)))
-    spans = repeated_spans(keyed.select(F.col("removal_key").alias("doc"), "text"))
-    joined = keyed.join(spans.withColumnsRenamed({"doc": "removal_key", "spans": "removal_spans"}),
-                        "removal_key", "left").select(*docs.columns, "removal_spans")
+    docs = docs.drop(into)
+    place, number, found = docs.columns.index("text"), free_name(docs, "removal_key"), free_name(docs, "removal_spans")
+    keyed = _numbered(docs, key, number)
+    spans = repeated_spans(keyed.select(F.col(number).alias("doc"), "text"))
+    joined = keyed.join(spans.withColumnsRenamed({"doc": number, "spans": found}),
+                        number, "left").select(*docs.columns, found)
     kind = pa.struct([("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()),
                       ("kept_sha256", pa.string())])
 
@@ -361,8 +378,8 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id") -> DataFrame:
                               "n_spans": len(merged), "kept_sha256": hashlib.sha256(left).hexdigest()})
             columns = [*batch.columns[:-1], pa.array(facts, kind)]
             columns[place] = pa.array(texts, batch.schema.field(place).type)
-            yield pa.RecordBatch.from_arrays(columns, names=[*batch.schema.names[:-1], "removal"])
+            yield pa.RecordBatch.from_arrays(columns, names=[*batch.schema.names[:-1], into])
 
     ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    return joined.mapInArrow(remove, f"{ddl}, removal struct<n_bytes: bigint, n_removed: bigint, "
+    return joined.mapInArrow(remove, f"{ddl}, `{into}` struct<n_bytes: bigint, n_removed: bigint, "
                                      "n_spans: bigint, kept_sha256: string>")

@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from ddlkeeper.llm.common import slices
+from ddlkeeper.llm.common import free_name, slices
 from ddlkeeper.llm.graph import components
 from ddlkeeper.session import materialize
 
 SHINGLE, RADIUS = 3, 2
-#: Fingerprints of one tile.
-TILE = 2048
+#: Fingerprints of one block value that go to one task at most, and those compared at once there.
+TILE, SIDE = 2048, 256
 PAIR_SCHEMA = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
 
@@ -63,22 +63,25 @@ def fingerprints(docs: DataFrame, key: str = "doc_id", shingle: int = SHINGLE) -
                                      "fingerprint long")
 
 
-def _tile_pairs(prints: np.ndarray, radius: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Places of fingerprints within ``radius`` bits, by exact comparison of tile with tile.
+def _tile_pairs(group: np.ndarray, prints: np.ndarray, radius: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Places of fingerprints of one group within ``radius`` bits, by exact comparison of tile with tile.
 
-    Fingerprints are ordered by how many bits they have set; two tiles whose
-    counts lie further apart than the radius hold no pair and are skipped.
+    Rows are ordered by group and by how many bits they have set, so small groups
+    share tiles and large ones fill several.  Tiles without a common group, or
+    whose counts of set bits lie further apart than the radius, are skipped.
     """
     ones = np.bitwise_count(prints).astype(np.int64)
-    order = np.argsort(ones, kind="stable")
-    prints, ones = prints[order], ones[order]
-    side = TILE // 4
-    for i in range(0, len(prints), side):
-        for j in range(i, len(prints), side):
-            if ones[j] - ones[min(i + side, len(prints)) - 1] > radius:
+    order = np.lexsort((ones, group))
+    group, prints, ones = group[order], prints[order], ones[order]
+    for i in range(0, len(prints), SIDE):
+        last = min(i + SIDE, len(prints)) - 1
+        for j in range(i, len(prints), SIDE):
+            if group[j] != group[last] and j > last or (
+                    group[j] == group[last] and ones[j] - ones[last] > radius):
                 break
-            near = np.bitwise_count(prints[i:i + side, None] ^ prints[None, j:j + side]) <= radius
-            a, b = np.nonzero(near)
+            own, other = slice(i, i + SIDE), slice(j, j + SIDE)
+            near = np.bitwise_count(prints[own, None] ^ prints[None, other]) <= radius
+            a, b = np.nonzero(near & (group[own, None] == group[None, other]))
             yield order[a + i], order[b + j]
 
 
@@ -99,23 +102,7 @@ def _forest(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
 def _compare(radius: int):
     """Links within each group of rows that stand together, as a spanning forest, not as all pairs."""
     def compare(group: np.ndarray, prints: np.ndarray) -> pa.RecordBatch:
-        edges = np.flatnonzero(np.diff(group)) + 1
-        starts, ends = np.concatenate([[0], edges]), np.concatenate([edges, [len(group)]])
-        sizes = np.repeat(ends - starts, ends - starts)
-        left, right = [], []
-        live, shift = np.flatnonzero(sizes <= 16), 1
-        while len(live):  # small groups: each row with the next, the next but one, ...
-            live = live[live + shift < len(group)]
-            live = live[group[live] == group[live + shift]]
-            near = live[np.bitwise_count(prints[live] ^ prints[live + shift]) <= radius]
-            left.append(near)
-            right.append(near + shift)
-            shift += 1
-        for start, end in zip(starts.tolist(), ends.tolist(), strict=True):
-            if end - start > 16:
-                for a, b in _tile_pairs(prints[start:end], radius):
-                    left.append(a + start)
-                    right.append(b + start)
+        left, right = zip(*_tile_pairs(group, prints, radius), strict=True)
         label = _forest(np.concatenate(left), np.concatenate(right), len(group))
         linked = np.flatnonzero(label != np.arange(len(label)))
         return pa.RecordBatch.from_arrays([
@@ -203,7 +190,8 @@ def keep_first(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     """
     own = F.struct(F.col(key).isNull().alias("no_key"), F.col(key).alias("key"),
                    F.md5(F.coalesce("text", F.lit(""))).alias("digest"))
-    named = docs.withColumn("near_row", own)
-    kept = near_duplicates(named, "near_row").filter("near_row = component_id").select("near_row")
-    return named.join(kept.distinct(), "near_row", "left_semi").dropDuplicates(["near_row"]).select(
+    row = free_name(docs, "near_row")
+    named = docs.withColumn(row, own)
+    kept = near_duplicates(named, row).filter(F.col(row) == F.col("component_id")).select(row)
+    return named.join(kept.distinct(), row, "left_semi").dropDuplicates([row]).select(
         *docs.columns)
