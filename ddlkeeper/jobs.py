@@ -23,7 +23,7 @@ from ddlkeeper.operators import inventory as inv
 from ddlkeeper.operators import scripts
 from ddlkeeper.plans import changes as ch
 from ddlkeeper.plans import continuing, rounds, run_store, script_store
-from ddlkeeper.session import new_run_dir
+from ddlkeeper.session import materialize, new_run_dir
 from ddlkeeper.sources import deliveries as exports_store
 from ddlkeeper.sources import ingest, sinks, store
 from ddlkeeper.sources.tables import read_catalog, read_table, stream_path, table_path
@@ -217,14 +217,15 @@ def module_scripts(spark: SparkSession, data_dir: str, since=REPORT_SINCE,
                    eol: str = text.LF) -> DataFrame:
     """Scripts of changed procedures, functions, views and table types."""
     cat = read_catalog(spark, data_dir)
-    return scripts.module_scripts(change_summary(spark, data_dir, since), cat.texts, eol)
+    changed = materialize(change_summary(spark, data_dir, since), "change_rows")
+    return scripts.module_scripts(changed, cat.texts, eol)
 
 
 def mark_dropped_tables(spark: SparkSession, data_dir: str, since=REPORT_SINCE,
                         eol: str = text.LF) -> DataFrame:
     """Changed tables scripted from their live namesake, or marked dropped."""
-    return scripts.mark_dropped_tables(change_summary(spark, data_dir, since),
-                                       read_catalog(spark, data_dir), eol)
+    changed = materialize(change_summary(spark, data_dir, since), "change_rows")
+    return scripts.mark_dropped_tables(changed, read_catalog(spark, data_dir), eol)
 
 
 def script_all_objects(spark: SparkSession, data_dir: str, eol: str = text.LF) -> DataFrame:

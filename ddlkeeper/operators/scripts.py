@@ -1,31 +1,27 @@
 """Definition scripts of catalog objects, rendered set-wise for all tables at once.
 
-A table script is the fold of its column lines, index blocks and default
-constraints.  Each fold is a grouped, ordered ``collect_list`` of small
-structs, sorted per group and joined: a table's columns and indexes are
-bounded by the database's own limits, so no group grows with the data.
-When only some tables are wanted (an incremental poll), every catalog input
+A table script puts together column lines, index blocks and default
+constraints.  All of a table's parts are gathered in one grouping, as lists of
+small structs: they are bounded by the database's own limits, so no group
+grows with the data.  When only some tables are wanted (an incremental poll), every catalog input
 is semi-joined to them first, so the work follows the change set, not the
 catalog.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ddlkeeper.functions import codes, text
+from ddlkeeper.session import materialize
 from ddlkeeper.sources.tables import Catalog
 
 TABLE_KEY = ["source_name", "object_id"]
 
 
-def _restrict(df: DataFrame, wanted: DataFrame | None, key: list[str]) -> DataFrame:
-    if wanted is None:
-        return df
-    return df.join(wanted.select(*key), key, "left_semi")
-
-
 def column_types(columns: DataFrame, types: DataFrame) -> DataFrame:
     """User-table columns with their type name; columns of unlisted types are left out."""
     tn = types.select("source_name", "type_id", F.col("name").alias("type_name"))
@@ -45,9 +41,8 @@ def render_columns(typed_columns: DataFrame) -> DataFrame:
                          F.col("is_identity")).alias("column_line"))
 
 
-def _column_lists(catalog: Catalog, eol: str, wanted: DataFrame | None = None) -> DataFrame:
-    cols = _restrict(catalog.columns, wanted, TABLE_KEY)
-    lines = render_columns(column_types(cols, catalog.types))
+def _column_lists(catalog: Catalog, eol: str) -> DataFrame:
+    lines = render_columns(column_types(catalog.columns, catalog.types))
     return (lines.groupBy(*TABLE_KEY)
             .agg(F.collect_list(F.struct("column_id", "column_line")).alias("_lines"))
             .select(*TABLE_KEY,
@@ -69,20 +64,20 @@ def _user_tables(objects: DataFrame) -> DataFrame:
 def create_table_ddl(catalog: Catalog, eol: str = text.LF) -> DataFrame:
     """``CREATE TABLE`` of every live user table, columns in column-id order."""
     tables = _user_tables(catalog.objects)
-    return (tables.join(_column_lists(catalog, eol, tables), TABLE_KEY, "left")
+    return (tables.join(_column_lists(catalog, eol), TABLE_KEY, "left")
             .select(*TABLE_KEY, "qualified_name",
                     _create_table(F.col("qualified_name"), F.col("col_list"), eol)
                     .alias("table_ddl")))
 
 
-def index_key_columns(catalog: Catalog, wanted: DataFrame | None = None) -> DataFrame:
+def index_key_columns(catalog: Catalog) -> DataFrame:
     """Every key column of every non-heap index, with its table and column names."""
-    keys = _restrict(catalog.index_keys.where(F.col("index_id") != 0), wanted, TABLE_KEY)
+    keys = catalog.index_keys.where(F.col("index_id") != 0)
     idx = catalog.indexes.where(F.col("index_id") != 0).select(
         "source_name", "object_id", "index_id", F.col("name").alias("index_name"))
-    tables = _restrict(catalog.objects, wanted, TABLE_KEY).select(
+    tables = catalog.objects.select(
         *TABLE_KEY, F.col("name").alias("table_name"))
-    cols = _restrict(catalog.columns, wanted, TABLE_KEY).select(
+    cols = catalog.columns.select(
         *TABLE_KEY, "column_id", F.col("name").alias("column_name"))
     return (keys.join(idx, ["source_name", "object_id", "index_id"], "inner")
             .join(tables, TABLE_KEY, "left")
@@ -91,7 +86,7 @@ def index_key_columns(catalog: Catalog, wanted: DataFrame | None = None) -> Data
                     "index_name", "table_name", "column_name"))
 
 
-def classify_indexes(catalog: Catalog, wanted: DataFrame | None = None) -> DataFrame:
+def classify_indexes(catalog: Catalog) -> DataFrame:
     """Primary key, unique constraint or plain index; clustered for index id 1.
 
     Constraints are matched by name across the whole source.  The constraint
@@ -102,7 +97,7 @@ def classify_indexes(catalog: Catalog, wanted: DataFrame | None = None) -> DataF
              .groupBy("source_name", text.name_key(F.col("name")).alias("_nk"))
              .agg(F.bool_or(F.rtrim("type") == "UQ").alias("_uq"),
                   F.bool_or(F.rtrim("type") == "PK").alias("_pk")))
-    idx = _restrict(catalog.indexes.where(F.col("index_id") > 0), wanted, TABLE_KEY)
+    idx = catalog.indexes.where(F.col("index_id") > 0)
     return (idx.withColumn("_nk", text.name_key(F.col("name")))
             .join(flags, ["source_name", "_nk"], "left")
             .select("source_name", "object_id", "index_id", F.col("name").alias("index_name"),
@@ -120,18 +115,18 @@ def _index_head(kind: Column, table: Column, index: Column, clustering: Column)
     return F.when(kind == "INDEX", plain).otherwise(constraint)
 
 
-def index_ddl(catalog: Catalog, eol: str = text.LF, wanted: DataFrame | None = None) -> DataFrame:
+def index_ddl(catalog: Catalog, eol: str = text.LF) -> DataFrame:
     """All index blocks of each table in index-id order, then one ``eol``.
 
     Keys print in ``key_no`` order, ties by ``column_id``; the first key is
     indented, later ones are prefixed ``,``.
     """
-    keys = index_key_columns(catalog, wanted).where(F.col("column_name").isNotNull())
+    keys = index_key_columns(catalog).where(F.col("column_name").isNotNull())
     per_index = (keys.groupBy("source_name", "object_id", "index_id")
                  .agg(F.collect_list(F.struct("key_no", "column_id", "column_name")).alias("_k"),
                       F.max("table_name").alias("table_name"),
                       F.max("index_name").alias("index_name")))
-    kinds = classify_indexes(catalog, wanted).select("source_name", "object_id", "index_id",
+    kinds = classify_indexes(catalog).select("source_name", "object_id", "index_id",
                                                      "kind", "clustering")
     key_text = F.array_join(F.transform(
         F.array_sort("_k"),
@@ -149,24 +144,19 @@ def index_ddl(catalog: Catalog, eol: str = text.LF, wanted: DataFrame | None = N
                                          F.lit(eol)).alias("index_ddl")))
 
 
-def default_constraints(catalog: Catalog, wanted: DataFrame | None = None) -> DataFrame:
+def default_constraints(catalog: Catalog) -> DataFrame:
     """Each default constraint with its expression and the parent-table column using it."""
     d = catalog.objects.where(F.rtrim("type") == "D").select(
         "source_name", F.col("object_id").alias("constraint_id"),
         F.col("name").alias("constraint_name"), F.col("parent_object_id").alias("table_id"))
     t = catalog.texts.select("source_name", F.col("object_id").alias("constraint_id"),
                              F.col("definition").alias("default_text"))
-    c = _restrict(catalog.columns, wanted, TABLE_KEY).select(
+    c = catalog.columns.select(
         "source_name", F.col("object_id").alias("table_id"),
         F.col("default_object_id").alias("constraint_id"), "column_id",
         F.col("name").alias("column_name"))
-    tn = _restrict(catalog.objects, wanted, TABLE_KEY).select(
+    tn = catalog.objects.select(
         "source_name", F.col("object_id").alias("table_id"), F.col("name").alias("table_name"))
-    if wanted is not None:
-        d = d.join(wanted.select("source_name", F.col("object_id").alias("table_id")),
-                   ["source_name", "table_id"], "left_semi")
-        t = t.join(d.select("source_name", "constraint_id"), ["source_name", "constraint_id"],
-                   "left_semi")
     return (d.join(t, ["source_name", "constraint_id"], "inner")
             .join(c, ["source_name", "table_id", "constraint_id"], "inner")
             .join(tn, ["source_name", "table_id"], "left")
@@ -174,12 +164,17 @@ def default_constraints(catalog: Catalog, wanted: DataFrame | None = None) -> Da
                     "column_name", "table_name", "default_text"))
 
 
-def default_ddl(catalog: Catalog, eol: str = text.LF, wanted: DataFrame | None = None) -> DataFrame:
+def _default_statement(table: Column, constraint: Column, definition: Column, column: Column,
+                       eol: str) -> Column:
+    return F.concat(F.lit("ALTER TABLE "), table, F.lit(" ADD CONSTRAINT "), constraint,
+                    F.lit(" default "), definition, F.lit(" for "), column, F.lit(eol + "GO" + eol))
+
+
+def default_ddl(catalog: Catalog, eol: str = text.LF) -> DataFrame:
     """``ALTER TABLE … default … for …`` per default, in column-id order; NULL ones skipped."""
-    stmt = F.concat(F.lit("ALTER TABLE "), F.col("table_name"), F.lit(" ADD CONSTRAINT "),
-                    F.col("constraint_name"), F.lit(" default "), F.col("default_text"),
-                    F.lit(" for "), F.col("column_name"), F.lit(eol + "GO" + eol))
-    return (default_constraints(catalog, wanted)
+    stmt = _default_statement(F.col("table_name"), F.col("constraint_name"), F.col("default_text"),
+                              F.col("column_name"), eol)
+    return (default_constraints(catalog)
             .groupBy("source_name", "table_id")
             .agg(F.collect_list(F.struct("column_id", "constraint_id", stmt.alias("stmt")))
                  .alias("_s"))
@@ -187,17 +182,72 @@ def default_ddl(catalog: Catalog, eol: str = text.LF, wanted: DataFrame | None =
                     text.ordered_join(F.col("_s"), "stmt", "").alias("default_ddl")))
 
 
+def _table_parts(catalog: Catalog) -> DataFrame:
+    """Columns, indexes, index keys, defaults and names of all tables, one part a row."""
+    types = catalog.types.select("source_name", "type_id", F.col("name").alias("type_name"))
+    kind = text.type_text(F.col("type_id"), F.col("type_name"), F.col("length"), F.col("prec"), F.col("scale"))
+    line = text.column_line(F.col("name"), kind, F.col("is_nullable"), F.col("is_identity"))
+    defaults = catalog.objects.where(F.rtrim("type") == "D").select(
+        "source_name", F.col("parent_object_id").alias("object_id"), F.col("object_id").alias("constraint_id"), "name")
+    texts = catalog.texts.select("source_name", F.col("object_id").alias("constraint_id"), "definition")
+    parts = [
+        catalog.columns.join(types, ["source_name", "type_id"], "left").select(*TABLE_KEY, F.struct(
+            "column_id", "name", "default_object_id",
+            F.when(F.col("type_name").isNotNull(), line).alias("line")).alias("column")),
+        classify_indexes(catalog).select(*TABLE_KEY, F.struct(
+            "index_id", "index_name", "kind", "clustering").alias("index")),
+        catalog.index_keys.select(*TABLE_KEY, F.struct("index_id", "key_no", "column_id").alias("key")),
+        defaults.join(texts, ["source_name", "constraint_id"]).select(*TABLE_KEY, F.struct(
+            "constraint_id", "name", "definition").alias("default")),
+        catalog.objects.select(*TABLE_KEY, F.col("name").alias("table_name")),
+    ]
+    return reduce(lambda x, y: x.unionByName(y, allowMissingColumns=True), parts)
+
+
+def _index_blocks(eol: str) -> Column:
+    """The index text of a table from its gathered parts, by the rules of :func:`index_ddl`."""
+    name_of = lambda k: F.get(F.filter("columns", lambda c: c["column_id"] == k["column_id"]), 0)["name"]
+    keys = F.array_sort(F.transform("keys", lambda k: F.struct(
+        k["index_id"].alias("index_id"), k["key_no"].alias("key_no"), k["column_id"].alias("column_id"),
+        name_of(k).alias("name"))))
+    own = lambda i: F.filter(keys, lambda k: (k["index_id"] == i["index_id"]) & k["name"].isNotNull())
+    listed = lambda i: F.array_join(F.transform(own(i), lambda k, n: F.concat(
+        F.when(n == 0, F.lit(text.KEY_INDENT)).otherwise(F.lit(text.KEY_INDENT + ",")), k["name"], F.lit(eol))), "")
+    blocks = F.transform(F.array_sort("indexes"), lambda i: F.struct(listed(i).alias("keys"), _index_head(
+        i["kind"], F.col("table_name"), i["index_name"], i["clustering"]).alias("head")))
+    filled = F.filter(blocks, lambda x: x["keys"] != "")
+    joined = F.array_join(F.transform(filled, lambda x: F.concat(
+        x["head"], F.lit(eol + "(" + eol), x["keys"], F.lit(")" + eol + "GO" + eol))), "")
+    return F.when(F.size(filled) > 0, F.concat(joined, F.lit(eol)))
+
+
+def _default_statements(eol: str) -> Column:
+    """The defaults of a table from its gathered parts, by the rules of :func:`default_ddl`."""
+    users = lambda d: F.filter("columns", lambda c: c["default_object_id"] == d["constraint_id"])
+    found = F.flatten(F.transform("defaults", lambda d: F.transform(users(d), lambda c: F.struct(
+        c["column_id"].alias("column_id"), d["constraint_id"].alias("constraint_id"),
+        _default_statement(F.col("table_name"), d["name"], d["definition"], c["name"], eol).alias("stmt")))))
+    return text.ordered_join(found, "stmt", "")
+
+
 def table_bodies(catalog: Catalog, wanted: DataFrame, eol: str = text.LF) -> DataFrame:
     """Column list, index block and default block of each wanted ``(source_name, object_id)``.
 
-    Absent parts are NULL.  The wanted ids need not be user tables: a name
-    can resolve to any object, whose parts are then empty.
+    All parts of a table meet in one grouping, and its text is put together
+    there; a table's parts are bounded by the database's own limits.  The wanted
+    ids are written once, since each kind of part is restricted to them where it
+    is scanned.  Absent parts are NULL or empty.  The wanted ids need not be user tables: a name can
+    resolve to any object, whose parts are then empty.
     """
-    w = wanted.select(*TABLE_KEY).distinct()
-    dd = default_ddl(catalog, eol, w).withColumnRenamed("table_id", "object_id")
-    return (w.join(_column_lists(catalog, eol, w), TABLE_KEY, "left")
-            .join(index_ddl(catalog, eol, w), TABLE_KEY, "left")
-            .join(dd, TABLE_KEY, "left"))
+    ids = materialize(wanted.select(*TABLE_KEY).distinct(), "wanted_tables")
+    gathered = (_table_parts(catalog).join(ids, TABLE_KEY, "left_semi")
+                .groupBy(*TABLE_KEY)
+                .agg(F.collect_list("column").alias("columns"), F.collect_list("index").alias("indexes"),
+                     F.collect_list("key").alias("keys"), F.collect_list("default").alias("defaults"),
+                     F.max("table_name").alias("table_name")))
+    return gathered.select(
+        *TABLE_KEY, text.ordered_join(F.col("columns"), "line", "," + eol).alias("col_list"),
+        _index_blocks(eol).alias("index_ddl"), _default_statements(eol).alias("default_ddl"))
 
 
 def table_script(db_name: Column, table_name: Column, col_list: Column, idx: Column,

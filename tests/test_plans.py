@@ -68,3 +68,8 @@ def test_object_timeline_shuffles_the_events_once(spark):
     assert "ReusedExchange" in plan
     scans = [line for line in plan.split("\n") if "FileScan" in line and "ddl_events" in line]
     assert len(scans) == 1, plan
+
+
+def test_tables_are_scripted_in_few_shuffles(spark):
+    rows = jobs.mark_dropped_tables(spark, f"{data_root()}/sf0.01")
+    assert _plan(rows).count("Exchange hashpartitioning") <= 13
