@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import os
 
-from ddlkeeper import jobs
-from ddlkeeper.sources import ingest
+from pyspark.sql import functions as F
+
+from ddlkeeper import jobs, schemas
+from ddlkeeper.sources import ingest, store
 from ddlkeeper.sources.tables import table_path
 from tests.conftest import data_root
 
@@ -35,3 +37,14 @@ def test_a_second_load_adds_to_the_event_table(spark, scratch):
         events.where(part).write.parquet(f"{scratch}/export{i}")
         ingest.ingest_events(spark, [f"{scratch}/export{i}"], f"{scratch}/table")
     assert ingest.read_event_table(spark, f"{scratch}/table").count() == events.count()
+
+
+def test_a_catalog_of_many_sources_takes_few_files(spark, scratch):
+    name = "table_types"
+    schema = schemas.CATALOG_RELATIONS[name]
+    rows = spark.range(60).select(*[
+        (F.concat(F.lit("s"), "id") if f.name == "source_name" else F.lit(1)).cast(f.dataType).alias(f.name)
+        for f in schema])
+    stored = store.read_frame(spark, scratch, name, schema, [ingest.commit_catalog(spark, {name: rows}, scratch)])
+    assert sorted(map(str, stored.collect())) == sorted(map(str, rows.collect()))
+    assert len(stored.inputFiles()) <= spark.sparkContext.defaultParallelism
