@@ -40,7 +40,8 @@ def collect_next(spark: SparkSession, delivered: DataFrame, catalog: Catalog, ro
     ingest.append_events(spark, delivered, events_root)
     since = _starting_points(spark, catalog.databases, polls_root, poll_id)
     oldest = since.agg(F.min("since").alias("oldest"), F.bool_or("init").alias("init")).first()
-    changes = ch.collect_changes(ingest.read_event_table(spark, events_root), catalog, since,
+    # Collecting removes repeats itself, from the few columns and rows that it needs.
+    changes = ch.collect_changes(ingest.read_event_table(spark, events_root, dedupe=False), catalog, since,
                                  eol=eol, min_since=None if oldest.init else oldest.oldest)
     done = sinks.publish_change_set(spark, changes, ch.next_watermark(
         changes, catalog.databases, now), polls_root, poll_id)

@@ -73,3 +73,14 @@ def test_object_timeline_shuffles_the_events_once(spark):
 def test_tables_are_scripted_in_few_shuffles(spark):
     rows = jobs.mark_dropped_tables(spark, f"{data_root()}/sf0.01")
     assert _plan(rows).count("Exchange hashpartitioning") <= 13
+
+
+def test_new_events_are_shuffled_once(spark):
+    events = read_table(spark, f"{data_root()}/sf0.01", "ddl_events", dedupe=False)
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(ingest.new_events(events, events.where("event_seq % 2 = 0")))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    assert plan.count("Exchange hashpartitioning") == 2, plan  # the events and the numbers held
