@@ -12,8 +12,9 @@ marker written after its data:
 Readers only follow markers, so an interrupted commit (data written, no
 marker) stays invisible and the previous version is still the current one.
 Nothing is ever deleted or overwritten: a rerun writes a new attempt and a
-new marker.  All I/O goes through Spark, so the same code runs on HDFS,
-object stores or a local folder.
+new marker.  Spark does all I/O, so the same code runs on HDFS, object
+stores or a local folder; only partition folders on a local file system are
+written by :mod:`ddlkeeper.sources.folders`, which is much faster there.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from ddlkeeper.sources import folders
+
 COMMIT_SCHEMA = T.StructType([
     T.StructField("version", T.LongType()),
     T.StructField("attempt", T.StringType()),
@@ -84,10 +87,11 @@ def commit(spark: SparkSession, root: str, frames: dict[str, DataFrame],
     attempt = uuid.uuid4().hex
     partition_by = partition_by or {}
     for name, df in frames.items():
-        w = df.write.mode("errorifexists")
-        if partition_by.get(name):
-            w = w.partitionBy(*partition_by[name])
-        w.parquet(frame_path(root, name, attempt))
+        path, by = frame_path(root, name, attempt), partition_by.get(name, [])
+        if by and folders.is_local(spark, path):
+            folders.write_folders(df, path, by)
+        else:
+            df.write.mode("errorifexists").partitionBy(*by).parquet(path)
     meta = dict(meta or {})
     if meta_from_written is not None:
         meta.update(meta_from_written(attempt))
