@@ -9,6 +9,7 @@ of its occurrences.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -62,7 +63,7 @@ def _chunks(texts: list[str | None], words: _Words) -> list[list[bytes]]:
     found = [(text or "").encode().translate(_PLAIN).replace(BREAK, b" \xff ").split()
              + [BREAK] * (LONGEST - 1) for text in texts]
     ends = np.cumsum([len(x) for x in found])
-    codes = np.fromiter((words[w] for x in found for w in x), np.int64, ends[-1])
+    codes = np.fromiter(map(words.__getitem__, chain.from_iterable(found)), np.int64, ends[-1])
     hashes = np.array(words.hashes, np.uint64)[codes]
     cuts = np.flatnonzero(_mixed(hashes[:-1], hashes[1:]) % np.uint64(CHUNK) == 0)
     place, out, start = np.searchsorted(cuts, ends), [], 0
@@ -101,9 +102,9 @@ class _Grams:
     """Every phrase of some chunks of one language: numbers of its words, weight and cell."""
 
     def __init__(self, lang: str, chunks: list[bytes], n: np.ndarray, words: _Words, cells: int):
-        self.tokens = [chunk.split(b" ") for chunk in chunks]
-        sizes = np.array([len(x) for x in self.tokens])
-        self.codes = np.fromiter((words[w] for x in self.tokens for w in x), np.int64, sizes.sum())
+        self.text = b" ".join(chunks).split(b" ")
+        sizes = np.array([chunk.count(b" ") for chunk in chunks]) + 1
+        self.codes = np.fromiter(map(words.__getitem__, self.text), np.int64, len(self.text))
         hashes = np.array(words.hashes, np.uint64)[self.codes]
         # The last words of a chunk are also the first of the next, which counts what begins there.
         begins = np.ones(len(self.codes), bool)
@@ -147,14 +148,16 @@ def frequent_cells(dictionary: DataFrame, least: int, cells: int = CELLS) -> np.
     counted = np.dtype([("cell", "u4"), ("n", "u1")])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
+        held, size = [], 0  # cells with the weights, at most 255, in their last byte: one sort adds up all
 
         def sent() -> pa.RecordBatch:
-            found, place = np.unique(np.concatenate([c for c, _ in held]), return_inverse=True)
-            n = np.bincount(place, np.concatenate([w for _, w in held]))
-            records = np.empty(len(found), counted)
-            records["cell"], records["n"] = found, np.minimum(n, cap)
-            to = found // width
+            both = np.concatenate(held)
+            both.sort()
+            firsts = np.flatnonzero(np.diff(both >> 8, prepend=-1))
+            records = np.empty(len(firsts), counted)
+            records["cell"] = both[firsts] >> 8
+            records["n"] = np.minimum(np.add.reduceat(both & 255, firsts), cap)
+            to = records["cell"] // width
             starts = np.flatnonzero(np.diff(to, prepend=-1))
             return pa.RecordBatch.from_arrays([
                 pa.array(np.zeros(len(starts), np.int32)), pa.array(to[starts].astype(np.int32)),
@@ -163,7 +166,7 @@ def frequent_cells(dictionary: DataFrame, least: int, cells: int = CELLS) -> np.
 
         for _, grams in _grams(batches, cells):
             for at, own in grams.of_size:
-                held.append((own.astype(np.int64), np.minimum(grams.weights[at], cap)))
+                held.append(own.astype(np.int64) << 8 | np.minimum(grams.weights[at], cap))
                 size += len(at)
             if size > HELD:
                 yield sent()
@@ -199,7 +202,6 @@ def phrase_counts(dictionary: DataFrame, least: int, cells: int = CELLS) -> Data
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, grams in _grams(batches, cells):
-            text = [w for x in grams.tokens for w in x]
             phrases, sizes, n = [b""], [0], [int(grams.weights[grams.of_size[0][0]].sum())]
             for size, (at, own) in enumerate(grams.of_size, 1):
                 bit = frequent.value[own >> np.uint64(3)] >> (7 - (own & np.uint64(7))).astype(np.uint8)
@@ -210,7 +212,7 @@ def phrase_counts(dictionary: DataFrame, least: int, cells: int = CELLS) -> Data
                 _, first, place = np.unique(key, return_index=True, return_inverse=True)
                 total = np.zeros(len(first), np.int64)
                 np.add.at(total, place, grams.weights[at])
-                phrases += [b" ".join(text[i:i + size]) for i in at[first].tolist()]
+                phrases += [b" ".join(grams.text[i:i + size]) for i in at[first].tolist()]
                 sizes += [size] * len(first)
                 n += total.tolist()
             yield pa.RecordBatch.from_arrays([
