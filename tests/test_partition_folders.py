@@ -7,7 +7,8 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
-from ddlkeeper.sources import folders, store
+from ddlkeeper.sources import folders, ingest, store
+from tests import builders as b
 
 
 def test_folders_match_a_partitioned_write(spark, scratch):
@@ -37,3 +38,14 @@ def test_empty_frame_is_readable(spark, scratch):
     df = spark.range(0).select(F.col("id").cast("string").alias("name"), "id")
     c = store.commit(spark, scratch, {"rows": df}, partition_by={"rows": ["name"]})
     assert store.read_frame(spark, scratch, "rows", df.schema, [c]).isEmpty()
+
+
+def test_loaded_events_lie_by_source_and_day(spark, scratch):
+    b.events(spark, [b.event(i, i, "dbo.t", 8277, 164, f"2026-05-0{1 + i % 2} 10:00:00", source=f"s{i % 3}")
+                     for i in range(12)]).write.parquet(f"{scratch}/export")
+    ingest.ingest_events(spark, [f"{scratch}/export"], f"{scratch}/table")
+    assert ingest.read_event_table(spark, f"{scratch}/table").count() == 12
+    stored = list(Path(scratch, "table", "events").rglob("part-*.parquet"))
+    assert {(p.parent.parent.name, p.parent.name) for p in stored} == {
+        (f"source_name=s{i}", f"event_date=2026-05-0{day}") for i in range(3) for day in (1, 2)}
+    assert not list(Path(scratch, "table", "events").rglob("*.crc"))
