@@ -41,7 +41,7 @@ def _folder(names: list[str], values: tuple[str | None, ...]) -> str:
 def _runs(batch: pa.RecordBatch, keys: list[str]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
     """The parts of a sorted batch whose ``keys`` are equal, with these."""
     columns = [batch.column(k).dictionary_encode("encode") for k in keys]
-    change = pa.array([False] * max(0, batch.num_rows - 1))
+    change = pa.array([False] * (batch.num_rows - 1), pa.bool_())
     for c in columns:
         change = pc.or_(change, pc.not_equal(c.indices[1:], c.indices[:-1]))
     starts = [0, *(i + 1 for i in pc.indices_nonzero(change).to_pylist())]
