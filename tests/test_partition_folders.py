@@ -7,6 +7,7 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
+from ddlkeeper.session import rebalanced
 from ddlkeeper.sources import folders, ingest, store
 from tests import builders as b
 
@@ -49,3 +50,17 @@ def test_loaded_events_lie_by_source_and_day(spark, scratch):
     assert {(p.parent.parent.name, p.parent.name) for p in stored} == {
         (f"source_name=s{i}", f"event_date=2026-05-0{day}") for i in range(3) for day in (1, 2)}
     assert not list(Path(scratch, "table", "events").rglob("*.crc"))
+
+
+def test_a_large_table_takes_few_files_a_folder(spark, scratch):
+    """Only a folder with much of the data may be written by several tasks."""
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "64k")
+    try:
+        df = spark.range(80_000).select((F.col("id") % 200).cast("string").alias("name"),
+                                        F.sha2(F.col("id").cast("string"), 256).alias("body"))
+        folders.write_folders(rebalanced(df, "name"), f"{scratch}/table", ["name"])
+    finally:
+        spark.conf.set(size, before)
+    assert 200 <= len(list(Path(scratch, "table").rglob("part-*.parquet"))) <= 300
