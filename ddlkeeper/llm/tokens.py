@@ -7,6 +7,8 @@ from functools import lru_cache
 from itertools import chain
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
@@ -27,6 +29,9 @@ _SETTLED = "\u0530"
 _PATTERN = re.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?[^\W\d_²³¹¼½¾]+| ?[\d²³¹¼½¾]+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+")
 
+#: Marks that the pattern cuts off a word before them.
+_MARKS = frozenset(",.;:!?")
+
 
 class _Parts(dict):
     """The ids of single pre-tokens, by the library's BPE model."""
@@ -40,10 +45,14 @@ class _Parts(dict):
         for code in range(0x800):
             data = chr(code).encode()
             self.shown.update(zip(data, level.pre_tokenize_str(chr(code))[0][0], strict=True))
+        self.space = self.shown[ord(" ")]
 
     def __missing__(self, part: str) -> list[int]:
-        ids = [t.id for t in self.model.tokenize(
-            part.encode().decode("latin-1").translate(self.shown))]
+        if part.isascii() and part.isprintable():  # only the space is shown as another character
+            shown = part.replace(" ", self.space)
+        else:
+            shown = part.encode().decode("latin-1").translate(self.shown)
+        ids = [t.id for t in self.model.tokenize(shown)]
         if len(self) < PIECES:
             self[part] = ids
         return ids
@@ -100,11 +109,12 @@ class ByteLevelEncoder:
 
     def _piece_ids(self, piece: str) -> list[int]:
         word = piece[1:] if piece[:1] == " " else piece
-        if word.isalpha() and max(word) < _SETTLED:
+        settled = piece.isascii() or max(piece) < _SETTLED
+        if settled and word.isalpha():
             return self.parts[piece]
-        if word[:-1].isalpha() and word[-1] in ",.;:!?" and max(word) < _SETTLED:
+        if settled and word[-1:] in _MARKS and word[:-1].isalpha():
             return self.parts[piece[:-1]] + self.parts[piece[-1]]
-        if (piece.isascii() or max(piece) < _SETTLED) and not _SEPARATORS.search(piece):
+        if settled and not _SEPARATORS.search(piece):
             parts = _PATTERN.findall(piece)
             if len(parts) == 1:
                 return self.parts[piece]
@@ -112,16 +122,40 @@ class ByteLevelEncoder:
                 return list(chain.from_iterable(map(self.parts.__getitem__, parts)))
         return self.library.encode(piece, add_special_tokens=False).ids
 
-    def _codes(self, text: str, out: list[int]) -> None:
-        if any(s in text for s in self.special):
-            out.append(self.whole[text])
-        elif _MIXED_SPACE.search(text):
-            pieces = [text] if _SEPARATORS.search(text) else _PIECE.findall(text)
-            out.extend(map(self.whole.__getitem__, pieces))
-        else:
-            first, *rest = text.split(" ")
-            out.append(self.whole[first])
-            out.extend(map(self.after_space.__getitem__, rest))
+    def _codes(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of all pieces one after another, and where each text's begin.
+
+        Most texts are cut at their spaces, where each distinct word of them all
+        is looked up once.
+        """
+        plain, odd = [], {}
+        for i, text in enumerate(texts):
+            if not text:
+                odd[i] = []
+            elif any(s in text for s in self.special):
+                odd[i] = [self.whole[text]]
+            elif _MIXED_SPACE.search(text):
+                pieces = [text] if _SEPARATORS.search(text) else _PIECE.findall(text)
+                odd[i] = list(map(self.whole.__getitem__, pieces))
+            else:
+                plain.append(text)
+        cut = pc.split_pattern(pa.array(plain, pa.large_string()), " ")
+        first = cut.offsets.to_numpy()
+        words = cut.flatten().dictionary_encode()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False)
+        known = np.fromiter(map(self.after_space.__getitem__, distinct), np.int64, len(distinct))
+        codes = known[words.indices.to_numpy()]
+        codes[first[:-1]] = [self.whole[text.partition(" ")[0]] for text in plain]
+        sizes = np.zeros(len(texts), np.int64)
+        sizes[[i for i in range(len(texts)) if i not in odd]] = np.diff(first)
+        if odd:
+            sizes[list(odd)] = list(map(len, odd.values()))
+            places = np.repeat(np.isin(np.arange(len(texts)), list(odd)), sizes)
+            every = np.empty(len(places), np.int64)
+            every[places] = list(chain.from_iterable(odd.values()))
+            every[~places] = codes
+            codes = every
+        return codes, np.concatenate([[0], np.cumsum(sizes)])
 
     def encode(self, texts: list[str | None], end: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """All ids one after another, and where each text's begin (with the total at the end).
@@ -130,14 +164,8 @@ class ByteLevelEncoder:
         """
         if self.known > PIECES:
             self.forget()
-        codes: list[int] = []
-        counts = [0]
-        for text in texts:
-            if text:
-                self._codes(text, codes)
-            counts.append(len(codes))
+        code, counts = self._codes(texts)
         self._learn()
-        code = np.array(codes, np.int64)
         sizes = self.ends[code + 1] - self.ends[code]
         done = np.concatenate([[0], np.cumsum(sizes)])
         source = np.arange(done[-1]) + np.repeat(self.ends[code] - done[:-1], sizes)
