@@ -26,11 +26,16 @@ def bucket_of(keys: np.ndarray, buckets: int) -> np.ndarray:
 def send(records: np.ndarray, keys: np.ndarray, buckets: int, kind: int = 0,
          pack: Callable[[np.ndarray], bytes] = np.ndarray.tobytes) -> pa.RecordBatch:
     """One row for each bucket that gets records; ``pack`` makes its data."""
-    to = bucket_of(keys, buckets)
+    return deal(records, bucket_of(keys, buckets), kind, pack)
+
+
+def deal(records: np.ndarray, to: np.ndarray, kind: int = 0,
+         pack: Callable[[np.ndarray], bytes] = np.ndarray.tobytes) -> pa.RecordBatch:
+    """The same for records whose buckets are known; they keep their order."""
     order = np.argsort(to, kind="stable")
     to, records = to[order], records[order]
     starts = np.flatnonzero(np.diff(to, prepend=-1))
-    ends = np.append(starts[1:], len(to))
+    ends = np.append(starts, len(to))[1:]
     return pa.RecordBatch.from_arrays([
         pa.array(np.full(len(starts), kind, np.int32)), pa.array(to[starts]),
         pa.array([pack(records[a:b]) for a, b in zip(starts, ends, strict=True)], pa.binary())],

@@ -6,6 +6,7 @@ import random
 import re
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -338,3 +339,23 @@ def test_quotes_become_links(spark):
         (1, 5): (0, 3, 2, ">>> sorted([2, 1])\n[1, 2]"),
         (2, 0): (0, 0, None, None), (2, 1): (1, 0, None, ""), (None, 0): (0, 0, None, "> x")}
     assert quotes.conversations(df.union(df)).count() == 2 * len(rows)
+
+
+def test_language_model_is_stored_in_little_room(spark):
+    rng = random.Random(8)
+    words = [f"w{i}" for i in range(600)]
+    texts = [" ".join(rng.choices(words, k=500)) for _ in range(1200)]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    model = language_model.train(df.repartition(2))
+    stored = sum(f.stat().st_size for f in Path(model.path.removeprefix("file://")).iterdir())
+    assert stored < 3.5 * sum(map(len, texts))
+
+
+def test_language_model_tells_words_of_any_length_apart():
+    long = "x" * 70
+    texts = [f"a A\x1fb a\x00 a\vb {long} {long}y {long[:64]} {long[:63]} {long[:8]} {long[:9]}\r\n", None, "é É a", " "]
+    found, starts = language_model._tokens(texts, language_model._Hashes())
+    words = [w for t in texts for w in ("<", *(t or "").encode().lower().split(), ">")]
+    assert len(found) == len(words) and len(set(zip(found.tolist(), words, strict=True))) == len(
+        set(found.tolist())) == len(set(words))
+    assert [words[i] for i in starts[:-1]] == ["<"] * 4 and starts[-1] == len(words)
