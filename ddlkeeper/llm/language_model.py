@@ -475,7 +475,7 @@ def train(docs: DataFrame) -> Model:
 
     Words are runs of non-spaces, A-Z in lower case; an end mark follows each
     text.  The arrays grow with the corpus and stay in the shared work folder;
-    the driver sees only sums and the few most frequent words.
+    the driver sees only sums, the few most frequent words, and what follows two of them in a row.
     """
     spark, buckets = docs.sparkSession, exchange.buckets_for(docs)
     path = _uri(new_run_dir(spark, "language_model"))
